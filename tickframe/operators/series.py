@@ -26,9 +26,24 @@ SYMBOL = "company_symbol"
 TIME = "tx_ts"
 
 
+def series_order(time_col: str = TIME) -> list[Column]:
+    """Series order: time (nulls first), then ``_id``, then price and name.
+
+    Price and name only matter for rows that share time and ``_id`` but
+    differ (an appended document can reuse an id); they make the order total,
+    so rows that still tie are identical in every output column.
+    """
+    return [
+        F.col(time_col).asc_nulls_first(),
+        F.col("_id").asc_nulls_first(),
+        F.col("price").asc_nulls_first(),
+        F.col("company_name").asc_nulls_first(),
+    ]
+
+
 def series_window(key: str = SYMBOL, time_col: str = TIME) -> WindowSpec:
-    """Window over one series: by ``key``, ordered by time (nulls first), then ``_id``."""
-    return Window.partitionBy(key).orderBy(F.col(time_col).asc_nulls_first(), F.col("_id").asc())
+    """Window over one series: by ``key``, in :func:`series_order`."""
+    return Window.partitionBy(key).orderBy(*series_order(time_col))
 
 
 def with_parsed_time(df: DataFrame, source: str = "tx_time", target: str = TIME) -> DataFrame:
