@@ -30,35 +30,17 @@ def parse_tx_time(text: Column | str) -> Column:
 
     Text without a zone is read as UTC; an offset is applied; a fraction is
     kept to the microsecond (further digits are dropped).  Malformed text,
-    impossible dates such as February 30 and null all give null, and no input
-    makes the job fail.  Runs as built-in expressions inside whole-stage codegen.
+    impossible dates or times (February 30, 24:00, second 60) and null all
+    give null, and no input makes the job fail.
+
+    The shape is checked with one regular expression; the value then goes
+    through Spark's own string-to-timestamp cast, with ``Z`` appended when
+    the text names no zone so that the session zone never applies.
     """
     s = _col(text)
-    year = F.substring(s, 1, 4).cast("int")
-    month = F.substring(s, 6, 2).cast("int")
-    day = F.substring(s, 9, 2).cast("int")
-    hour = F.substring(s, 12, 2).cast("int")
-    minute = F.substring(s, 15, 2).cast("int")
-    second = F.substring(s, 18, 2)
-    fraction = F.regexp_extract(s, r"^.{19}\.(\d+)", 1)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    seconds = F.concat(second, F.lit("."), micros).cast("decimal(8,6)")
-    offset = F.regexp_extract(s, r"([+-]\d{2}:\d{2})\z", 1)
-    zone = F.when(offset == "", F.lit("UTC")).otherwise(offset)
-    offset_ok = (offset == "") | (
-        (F.substring(offset, 2, 2).cast("int") <= 18)
-        & (F.substring(offset, 5, 2).cast("int") <= 59)
-    )
-    valid = (
-        s.rlike(TX_TIME_PATTERN)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (F.substring(s, 18, 2).cast("int") <= 59)
-        & offset_ok
-    )
-    return F.when(
-        valid, F.try_make_timestamp(year, month, day, hour, minute, seconds, zone)
-    )
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    absolute = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(TX_TIME_PATTERN), absolute.try_cast("timestamp"))
 
 
 def epoch_micros(ts: Column | str) -> Column:
