@@ -51,9 +51,12 @@ def parse_document(doc: Column) -> Column:
 
 def is_malformed(doc: Column, parsed: Column) -> Column:
     """Blank lines, invalid JSON and JSON that is not an object."""
+    # The JSON reader stops after the first complete value, so text after the
+    # closing brace is checked here: a document line must end with it.
     return (
         doc.isNull()
         | (F.trim(doc) == "")
+        | ~doc.rlike(r"\}\s*\z")
         | parsed.isNull()
         | parsed[CORRUPT].isNotNull()
     )
