@@ -1,20 +1,32 @@
 """Per-symbol series operators: moving averages and other ordered windows.
 
-A *series* is the ticks of one ``company_symbol`` ordered by parsed
-observation time (nulls first), then by ``_id``.  The ``_id`` tie-break makes
-every result independent of input order and partitioning: without it, two
-ticks of the same second could swap neighbours between runs.
-
-All operators here are built-in window functions, so they run inside the JVM
-with one hash exchange on the symbol and one sort; operators that follow the
-same window spec reuse that exchange and sort.  Only the exponential average,
-a true recurrence, runs Python (Arrow batches over a sorted partition, with
-its state carried from batch to batch so a long series never sits in memory).
+A *series* is the ticks of one ``company_symbol`` in :func:`series_order`:
+parsed observation time (nulls first), then ``_id``, then price and name.
+The order is total, so every result is independent of input order and
+partitioning.
+
+Layout
+------
+Ordered windows need the rows of a series together and sorted.  For
+ordinary series that is one hash exchange on the symbol and one sort, shared
+by every window expression of a job.  A *hot* series (one symbol can hold a
+large share of all ticks) would then be one long task, so when a series is
+larger than :data:`HOT_SERIES_ROWS` the rows are laid out in *chunks*
+instead: time buckets of the series (rows without a time are bucketed by the
+first characters of ``_id``, which is their order).  A window frame that
+looks ``k`` rows back or ahead only needs the last ``k`` rows of the
+preceding chunks or the first ``k`` of the following ones, so those *halo*
+rows are copied into each chunk, the windows run per (symbol, chunk) in
+parallel, and only each chunk's own rows are kept.  Running quantities
+(session numbers, running peaks) combine a per-chunk local scan with a
+prefix over the small per-chunk table.  Both layouts give the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,6 +37,17 @@ from tickframe.functions.times import epoch_micros, parse_tx_time, seconds_betwe
 SYMBOL = "company_symbol"
 TIME = "tx_ts"
 
+# A series with more rows than this is split into time chunks.
+HOT_SERIES_ROWS = 4_000_000
+# Rows aimed at per chunk when a hot series is split.
+TARGET_CHUNK_ROWS = 1_000_000
+MIN_CHUNK_SECONDS = 60
+
+HELPERS = ["_kn", "_kv", "_chunk", "_target", "_core"]
+KEY_COLUMNS = ["_kn", "_kv"]
+# Chunks of rows without a time sort before every time bucket.
+_NULL_TIME_BASE = -(1 << 52)
+
 
 def series_order(time_col: str = TIME) -> list[Column]:
     """Series order: time (nulls first), then ``_id``, then price and name.
@@ -41,11 +64,163 @@ def series_order(time_col: str = TIME) -> list[Column]:
     ]
 
 
+def _reverse_series_order(time_col: str = TIME) -> list[Column]:
+    return [
+        F.col(time_col).desc_nulls_last(),
+        F.col("_id").desc_nulls_last(),
+        F.col("price").desc_nulls_last(),
+        F.col("company_name").desc_nulls_last(),
+    ]
+
+
 def series_window(key: str = SYMBOL, time_col: str = TIME) -> WindowSpec:
-    """Window over one series: by ``key``, in :func:`series_order`."""
+    """Window over whole series: by ``key``, in :func:`series_order`."""
     return Window.partitionBy(key).orderBy(*series_order(time_col))
 
 
+def chunk_id(time_col: str, chunk_seconds: int) -> Column:
+    """Chunk of a row: a long that never decreases along series order.
+
+    Rows with a time fall in buckets of ``chunk_seconds``; rows without one
+    (they sort first) are bucketed by the code points of the first two
+    characters of ``_id``, their next order key.
+    """
+    micros = epoch_micros(time_col)
+    width = chunk_seconds * 1_000_000
+    timed = ((micros - F.pmod(micros, F.lit(width))) / width).cast("long")
+    first = F.coalesce(F.ascii(F.substring("_id", 1, 1)), F.lit(0)).cast("long")
+    second = F.coalesce(F.ascii(F.substring("_id", 2, 1)), F.lit(0)).cast("long")
+    untimed = F.when(F.col("_id").isNull(), F.lit(_NULL_TIME_BASE - 1)).otherwise(
+        F.lit(_NULL_TIME_BASE) + first * (1 << 21) + second
+    )
+    return F.when(F.col(time_col).isNull(), untimed).otherwise(timed)
+
+
+@dataclass
+class SeriesLayout:
+    """Rows of many series arranged for ordered windows.
+
+    ``frame`` holds the rows (plus halo copies when ``chunked``);
+    :meth:`window` is the window to use on it; :meth:`finish` keeps each
+    row once, without helper columns.
+    """
+
+    frame: DataFrame
+    key: str = SYMBOL
+    time_col: str = TIME
+    chunked: bool = False
+
+    @property
+    def partition(self) -> list[str]:
+        return [*KEY_COLUMNS, "_target"] if self.chunked else [self.key]
+
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*series_order(self.time_col))
+
+    def core(self, df: DataFrame) -> DataFrame:
+        """Only the rows each chunk owns, helper columns kept."""
+        return df.where(F.col("_core")) if self.chunked else df
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        return self.core(df).drop(*HELPERS) if self.chunked else df
+
+    def with_chunk_prefix(self, core: DataFrame, column: str, combine: str, out: str) -> DataFrame:
+        """Add ``out``: ``combine`` ("sum" or "max") of ``column`` over all
+        earlier chunks of the row's series (null for the first chunk).
+
+        The per-chunk table is small; joining it back on the window's own
+        partitioning columns moves only that table.
+        """
+        agg = F.sum if combine == "sum" else F.max
+        per_chunk = core.groupBy(*KEY_COLUMNS, "_target").agg(agg(column).alias("_c"))
+        earlier = Window.partitionBy(*KEY_COLUMNS).orderBy("_target").rowsBetween(Window.unboundedPreceding, -1)
+        prefix = per_chunk.select(*KEY_COLUMNS, "_target", agg("_c").over(earlier).alias(out))
+        return core.join(prefix, [*KEY_COLUMNS, "_target"])
+
+
+def choose_chunk_seconds(
+    df: DataFrame,
+    key: str = SYMBOL,
+    time_col: str = TIME,
+    hot_rows: int = HOT_SERIES_ROWS,
+    target_rows: int = TARGET_CHUNK_ROWS,
+) -> int | None:
+    """Chunk width for the largest series, or None when no series is hot.
+
+    One aggregate over the key and time columns: rows of the largest series
+    and the overall time span.  The width aims at ``target_rows`` per chunk.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(epoch_micros(time_col)).alias("lo"),
+        F.max(epoch_micros(time_col)).alias("hi"),
+    )
+    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if stats is None or stats["n"] is None or stats["n"] <= hot_rows:
+        return None
+    if stats["lo"] is None:
+        return MIN_CHUNK_SECONDS
+    span = max(1.0, (stats["hi"] - stats["lo"]) / 1_000_000)
+    return max(MIN_CHUNK_SECONDS, int(span * target_rows / stats["n"]))
+
+
+def layout(
+    df: DataFrame,
+    before: int = 0,
+    after: int = 0,
+    time_range_seconds: int = 0,
+    key: str = SYMBOL,
+    time_col: str = TIME,
+    chunk_seconds: int | None = None,
+    auto: bool = True,
+) -> SeriesLayout:
+    """Arrange ``df`` for windows reaching ``before`` rows back, ``after`` rows
+    ahead or ``time_range_seconds`` back in time.
+
+    With ``chunk_seconds`` the series are split into chunks of that width;
+    without it, :func:`choose_chunk_seconds` decides (``auto``), and series
+    that are not hot keep the plain layout.
+    """
+    if chunk_seconds is None and auto:
+        chunk_seconds = choose_chunk_seconds(df, key, time_col)
+    if not chunk_seconds:
+        return SeriesLayout(df, key, time_col, False)
+    chunk_seconds = max(chunk_seconds, time_range_seconds, 1)
+    rows = (
+        df.withColumn("_kn", F.col(key).isNull())
+        .withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
+        .withColumn("_chunk", chunk_id(time_col, chunk_seconds))
+    )
+    chunks = rows.select(*KEY_COLUMNS, "_chunk").distinct()
+    chunks = chunks.withColumn("_ci", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy("_chunk")))
+    targets = chunks.select(*KEY_COLUMNS, F.col("_ci").alias("_ti"), F.col("_chunk").alias("_target"))
+
+    def halo(edge: DataFrame, steps: list[int]) -> DataFrame:
+        indexed = edge.join(chunks, [*KEY_COLUMNS, "_chunk"])
+        fanned = indexed.withColumn("_step", F.explode(F.array(*[F.lit(s) for s in steps])))
+        fanned = fanned.withColumn("_ti", F.col("_ci") + F.col("_step")).drop("_ci", "_step")
+        return fanned.join(targets, [*KEY_COLUMNS, "_ti"]).drop("_ti").withColumn("_core", F.lit(False))
+
+    within = Window.partitionBy(*KEY_COLUMNS, "_chunk")
+    pieces = [rows.withColumn("_target", F.col("_chunk")).withColumn("_core", F.lit(True))]
+    if before:
+        # dense_rank keeps exact copies together; "<= before" is planned as a
+        # per-task group limit ahead of the exchange.
+        tail = rows.withColumn("_r", F.dense_rank().over(within.orderBy(*_reverse_series_order(time_col))))
+        pieces.append(halo(tail.where(F.col("_r") <= before).drop("_r"), list(range(1, before + 1))))
+    if after:
+        head = rows.withColumn("_r", F.dense_rank().over(within.orderBy(*series_order(time_col))))
+        pieces.append(halo(head.where(F.col("_r") <= after).drop("_r"), list(range(-after, 0))))
+    if time_range_seconds:
+        micros = epoch_micros(time_col)
+        width = chunk_seconds * 1_000_000
+        bucket_end = micros - F.pmod(micros, F.lit(width)) + width
+        recent = rows.where(micros >= bucket_end - time_range_seconds * 1_000_000)
+        pieces.append(halo(recent, [1]))
+    frame = reduce(lambda a, b: a.unionByName(b), [p.select(*pieces[0].columns) for p in pieces])
+    return SeriesLayout(frame, key, time_col, True)
+
+
 def with_parsed_time(df: DataFrame, source: str = "tx_time", target: str = TIME) -> DataFrame:
     """Add ``target``, the parsed form of the ISO text column ``source``."""
     return df.withColumn(target, parse_tx_time(source))
@@ -68,22 +243,29 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
     return valid_ticks(ticks).dropDuplicates(["_id"])
 
 
-def ordered_series(ticks: DataFrame) -> DataFrame:
-    """Clean ticks, one row per ``_id``, de-duplicated inside the series window.
-
-    Copies of a document share ``_id`` and time, so they sit next to each other
-    in series order; dropping a row whose predecessor has the same ``_id``
-    removes them without the extra shuffle a ``dropDuplicates`` would cost.
-    Windows applied afterwards with :func:`series_window` reuse the exchange
-    and the sort.
+def ordered_series(
+    valid: DataFrame,
+    before: int = 0,
+    after: int = 0,
+    time_range_seconds: int = 0,
+    chunk_seconds: int | None = None,
+) -> SeriesLayout:
+    """Lay out valid ticks for series windows, one row per ``_id``.
+
+    Copies of a document share ``_id`` and time, so they sit next to each
+    other in series order (and in one chunk); dropping a row whose predecessor
+    has the same ``_id`` removes them without the extra shuffle a
+    ``dropDuplicates`` would cost.  Later windows on :meth:`SeriesLayout.window`
+    reuse the exchange and the sort.
     """
-    w = series_window()
-    return (
-        valid_ticks(ticks)
-        .withColumn("_same_as_prev", F.lag("_id").over(w) == F.col("_id"))
+    lay = layout(valid, before, after, time_range_seconds, chunk_seconds=chunk_seconds)
+    w = lay.window()
+    deduped = (
+        lay.frame.withColumn("_same_as_prev", F.lag("_id").over(w) == F.col("_id"))
         .where(~F.coalesce(F.col("_same_as_prev"), F.lit(False)))
         .drop("_same_as_prev")
     )
+    return SeriesLayout(deduped, lay.key, lay.time_col, lay.chunked)
 
 
 def moving_average(
@@ -94,6 +276,7 @@ def moving_average(
     key: str = SYMBOL,
     time_col: str = TIME,
     out: str = "movingAverage",
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Mean of ``value`` over the ``before`` previous, the current and the ``after``
     next rows of each series.
@@ -101,17 +284,18 @@ def moving_average(
     Frames shrink at the ends of a series, nulls are skipped and an all-null
     frame gives null.  Null keys form one series, as ``partitionBy`` groups them.
     """
-    w = series_window(key, time_col).rowsBetween(-before, after)
-    return df.withColumn(out, F.avg(value).over(w))
+    lay = layout(df, before, after, key=key, time_col=time_col, chunk_seconds=chunk_seconds)
+    w = lay.window().rowsBetween(-before, after)
+    return lay.finish(lay.frame.withColumn(out, F.avg(value).over(w)))
 
 
-def enrich_ticks(ticks: DataFrame, before: int = 1, after: int = 1) -> DataFrame:
+def enrich_ticks(ticks: DataFrame, before: int = 1, after: int = 1, chunk_seconds: int | None = None) -> DataFrame:
     """Replace ``tx_time`` by its parsed timestamp and add ``movingAverage``.
 
     Keeps every row (repeats included) and every other column as it is.
     """
     parsed = with_parsed_time(ticks)
-    averaged = moving_average(parsed, before=before, after=after)
+    averaged = moving_average(parsed, before=before, after=after, chunk_seconds=chunk_seconds)
     return averaged.withColumn("tx_time", F.col(TIME)).drop(TIME)
 
 
@@ -124,59 +308,66 @@ def average_above(enriched: DataFrame, threshold: float = 43.0, column: str = "m
     return enriched.where(F.col(column) > F.lit(threshold))
 
 
-def tick_returns(series: DataFrame) -> DataFrame:
-    """Add ``prev_price`` and ``ret = price / prev_price - 1`` (null when
-    ``prev_price`` is null or 0)."""
-    w = series_window()
-    prev = F.lag("price").over(w)
-    return series.withColumn("prev_price", prev).withColumn(
+def _with_returns(frame: DataFrame, w: WindowSpec) -> DataFrame:
+    return frame.withColumn("prev_price", F.lag("price").over(w)).withColumn(
         "ret",
         F.when(F.col("prev_price") != 0, F.col("price") / F.col("prev_price") - 1),
     )
 
 
-def rolling_volatility(series: DataFrame, ticks: int = 20) -> DataFrame:
+def tick_returns(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
+    """One row per tick with ``prev_price`` and ``ret = price / prev_price - 1``
+    (null when ``prev_price`` is null or 0)."""
+    lay = ordered_series(valid, before=1, chunk_seconds=chunk_seconds)
+    return lay.finish(_with_returns(lay.frame, lay.window()))
+
+
+def rolling_volatility(valid: DataFrame, ticks: int = 20, chunk_seconds: int | None = None) -> DataFrame:
     """Sample standard deviation of the returns of the last ``ticks`` ticks."""
-    w = series_window().rowsBetween(-(ticks - 1), 0)
-    with_ret = tick_returns(series)
-    n = F.count("ret").over(w)
-    return with_ret.withColumn(
-        "volatility", F.when(n >= 2, F.stddev_samp("ret").over(w))
-    )
+    lay = ordered_series(valid, before=ticks, chunk_seconds=chunk_seconds)
+    w = lay.window()
+    frame = _with_returns(lay.frame, w)
+    last = w.rowsBetween(-(ticks - 1), 0)
+    n = F.count("ret").over(last)
+    return lay.finish(frame.withColumn("volatility", F.when(n >= 2, F.stddev_samp("ret").over(last))))
 
 
-def bollinger_bands(series: DataFrame, ticks: int = 20, width: float = 2.0) -> DataFrame:
+def bollinger_bands(valid: DataFrame, ticks: int = 20, width: float = 2.0, chunk_seconds: int | None = None) -> DataFrame:
     """Mean price of the last ``ticks`` ticks with bands ``width`` population
     standard deviations above and below."""
-    w = series_window().rowsBetween(-(ticks - 1), 0)
-    sd = F.stddev_pop("price").over(w)
-    return (
-        series.withColumn("mid", F.avg("price").over(w))
-        .withColumn("_sd", sd)
+    lay = ordered_series(valid, before=ticks - 1, chunk_seconds=chunk_seconds)
+    w = lay.window().rowsBetween(-(ticks - 1), 0)
+    out = (
+        lay.frame.withColumn("mid", F.avg("price").over(w))
+        .withColumn("_sd", F.stddev_pop("price").over(w))
         .withColumn("upper", F.col("mid") + F.lit(width) * F.col("_sd"))
         .withColumn("lower", F.col("mid") - F.lit(width) * F.col("_sd"))
         .drop("_sd")
     )
+    return lay.finish(out)
 
 
-def moving_average_crossover(series: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
+def moving_average_crossover(
+    valid: DataFrame, short: int = 5, long: int = 20, chunk_seconds: int | None = None
+) -> DataFrame:
     """Ticks where the ``short``-tick mean crosses the ``long``-tick mean.
 
     The sign of ``short_avg - long_avg`` is decided in exact decimal arithmetic
     (``long * sum_short - short * sum_long``), so a flat stretch of equal prices
     never shows a crossing caused by rounding.  Only ticks from position
-    ``long + 1`` on are considered, where both means and the previous ones are
-    full.
+    ``long + 1`` on are considered (the frame of ``long + 1`` rows ending at
+    the tick is full), where both means and the previous ones are complete.
     """
-    w = series_window()
+    lay = ordered_series(valid, before=long, chunk_seconds=chunk_seconds)
+    w = lay.window()
     ws = w.rowsBetween(-(short - 1), 0)
     wl = w.rowsBetween(-(long - 1), 0)
     exact = F.col("price").cast("decimal(24,8)")
     sign = F.signum(F.lit(long) * F.sum(exact).over(ws) - F.lit(short) * F.sum(exact).over(wl))
     marked = (
-        series.withColumn("short_avg", F.avg("price").over(ws))
+        lay.frame.withColumn("short_avg", F.avg("price").over(ws))
         .withColumn("long_avg", F.avg("price").over(wl))
-        .withColumn("_k", F.row_number().over(w))
+        .withColumn("_full", F.count(F.lit(1)).over(w.rowsBetween(-long, 0)) > long)
         .withColumn("_sign", sign)
         .withColumn("_prev_sign", F.lag("_sign").over(w))
     )
@@ -184,40 +375,40 @@ def moving_average_crossover(series: DataFrame, short: int = 5, long: int = 20)
         F.when((F.col("_prev_sign") <= 0) & (F.col("_sign") > 0), F.lit("up"))
         .when((F.col("_prev_sign") >= 0) & (F.col("_sign") < 0), F.lit("down"))
     )
-    return (
-        marked.withColumn("direction", direction)
-        .where((F.col("_k") > long) & F.col("direction").isNotNull())
-        .drop("_k", "_sign", "_prev_sign")
-    )
+    out = marked.withColumn("direction", direction).where(F.col("_full") & F.col("direction").isNotNull())
+    return lay.finish(out.drop("_full", "_sign", "_prev_sign"))
 
 
-def time_range_average(series: DataFrame, seconds: int = 60) -> DataFrame:
+def time_range_average(valid: DataFrame, seconds: int = 60, chunk_seconds: int | None = None) -> DataFrame:
     """Mean price and count of the symbol's ticks in ``[t - seconds, t]``.
 
     A range frame on the time itself, so every tick at exactly ``t`` counts.
     """
+    lay = ordered_series(valid, time_range_seconds=seconds, chunk_seconds=chunk_seconds)
     w = (
-        Window.partitionBy(SYMBOL)
+        Window.partitionBy(*lay.partition)
         .orderBy(epoch_micros(TIME))
         .rangeBetween(-seconds * 1_000_000, 0)
     )
-    return series.withColumn("avg_60s", F.avg("price").over(w)).withColumn(
-        "n_60s", F.count("price").over(w)
-    )
+    out = lay.frame.withColumn("avg_60s", F.avg("price").over(w)).withColumn("n_60s", F.count("price").over(w))
+    return lay.finish(out)
 
 
-def max_drawdown(series: DataFrame) -> DataFrame:
+def max_drawdown(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Largest fall from the running peak price, one row per symbol.
 
     Ticks with a price of 0 or less are left out.  Among ticks reaching the
     largest drawdown the earliest one names ``trough_price`` and ``peak_price``.
-    The grouping reuses the window's partitioning, so it adds no shuffle.
+    The running peak of a chunked series is the larger of the chunk's own
+    running maximum and the maximum of all earlier chunks.
     """
-    positive = series.where(F.col("price") > 0)
-    w = series_window().rowsBetween(Window.unboundedPreceding, 0)
-    dd = positive.withColumn("_peak", F.max("price").over(w)).withColumn(
-        "_dd", (F.col("_peak") - F.col("price")) / F.col("_peak")
-    )
+    lay = ordered_series(valid.where(F.col("price") > 0), chunk_seconds=chunk_seconds)
+    running = lay.window().rowsBetween(Window.unboundedPreceding, 0)
+    rows = lay.core(lay.frame).withColumn("_peak", F.max("price").over(running))
+    if lay.chunked:
+        rows = lay.with_chunk_prefix(rows, "price", "max", "_before")
+        rows = rows.withColumn("_peak", F.greatest("_peak", F.coalesce("_before", "_peak")))
+    dd = rows.withColumn("_dd", (F.col("_peak") - F.col("price")) / F.col("_peak"))
     first_worst = F.min_by(
         F.struct(F.col("_dd"), F.col("_peak"), F.col("price")),
         F.struct((-F.col("_dd")).alias("d"), F.col(TIME), F.col("_id")),
@@ -234,25 +425,34 @@ def max_drawdown(series: DataFrame) -> DataFrame:
     )
 
 
-def tick_gaps(series: DataFrame, seconds: int = 300) -> DataFrame:
+def tick_gaps(valid: DataFrame, seconds: int = 300, chunk_seconds: int | None = None) -> DataFrame:
     """Silences longer than ``seconds`` between consecutive ticks of a symbol."""
-    w = series_window()
-    return (
-        series.withColumn("prev_id", F.lag("_id").over(w))
+    lay = ordered_series(valid, before=1, chunk_seconds=chunk_seconds)
+    w = lay.window()
+    out = (
+        lay.frame.withColumn("prev_id", F.lag("_id").over(w))
         .withColumn("gap_start", F.lag(TIME).over(w))
         .withColumn("gap_end", F.col(TIME))
         .withColumn("gap_seconds", seconds_between("gap_end", "gap_start"))
-        .where(F.col("gap_seconds") > seconds)
-        .select(SYMBOL, "prev_id", "_id", "gap_start", "gap_end", "gap_seconds")
+    )
+    return lay.finish(out).where(F.col("gap_seconds") > seconds).select(
+        SYMBOL, "prev_id", "_id", "gap_start", "gap_end", "gap_seconds"
     )
 
 
-def _run_ids(series: DataFrame, starts_run: Column) -> DataFrame:
-    """Number the runs of each series: a run begins where ``starts_run`` holds."""
-    w = series_window()
-    return series.withColumn("_start", starts_run.cast("int")).withColumn(
-        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+def _numbered_runs(lay: SeriesLayout, starts_run: Column) -> DataFrame:
+    """Number the runs of each series: a run begins where ``starts_run`` holds.
+
+    Run numbers count run starts from the beginning of the series; a chunk
+    adds the starts of all earlier chunks to its own running count.
+    """
+    w = lay.window()
+    flagged = lay.core(lay.frame.withColumn("_start", starts_run.cast("long")))
+    numbered = flagged.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if lay.chunked:
+        numbered = lay.with_chunk_prefix(numbered, "_start", "sum", "_before")
+        numbered = numbered.withColumn("_run", F.col("_run") + F.coalesce(F.col("_before"), F.lit(0)))
+    return numbered
 
 
 def _first_last(value: str) -> tuple[Column, Column]:
@@ -260,11 +460,11 @@ def _first_last(value: str) -> tuple[Column, Column]:
     return F.min_by(value, order), F.max_by(value, order)
 
 
-def tick_sessions(series: DataFrame, seconds: int = 300) -> DataFrame:
+def tick_sessions(valid: DataFrame, seconds: int = 300, chunk_seconds: int | None = None) -> DataFrame:
     """Split each series into sessions at silences longer than ``seconds``."""
-    w = series_window()
-    gap = seconds_between(F.col(TIME), F.lag(TIME).over(w))
-    runs = _run_ids(series, F.coalesce(gap > seconds, F.lit(True)))
+    lay = ordered_series(valid, before=1, chunk_seconds=chunk_seconds)
+    gap = seconds_between(F.col(TIME), F.lag(TIME).over(lay.window()))
+    runs = _numbered_runs(lay, F.coalesce(gap > seconds, F.lit(True)))
     first_price, last_price = _first_last("price")
     return runs.groupBy(SYMBOL, "_run").agg(
         F.min(TIME).alias("session_start"),
@@ -275,11 +475,11 @@ def tick_sessions(series: DataFrame, seconds: int = 300) -> DataFrame:
     ).drop("_run")
 
 
-def frozen_price_runs(series: DataFrame, min_ticks: int = 10) -> DataFrame:
+def frozen_price_runs(valid: DataFrame, min_ticks: int = 10, chunk_seconds: int | None = None) -> DataFrame:
     """Maximal runs of at least ``min_ticks`` consecutive ticks at one price."""
-    w = series_window()
-    changed = F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True))
-    runs = _run_ids(series, changed)
+    lay = ordered_series(valid, before=1, chunk_seconds=chunk_seconds)
+    changed = F.coalesce(F.lag("price").over(lay.window()) != F.col("price"), F.lit(True))
+    runs = _numbered_runs(lay, changed)
     first_id, last_id = _first_last("_id")
     return (
         runs.groupBy(SYMBOL, "_run")

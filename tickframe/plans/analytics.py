@@ -27,21 +27,23 @@ def _ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ticks")
 
 
-def centred_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+def centred_moving_average(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Three-row centred mean price per symbol, for every tick."""
     parsed = series.with_parsed_time(_ticks(spark, folder))
-    return series.moving_average(parsed, 1, 1).select(*SERIES_COLUMNS[:3], "price", "movingAverage")
+    averaged = series.moving_average(parsed, 1, 1, chunk_seconds=chunk_seconds)
+    return averaged.select(*SERIES_COLUMNS[:3], "price", "movingAverage")
 
 
-def trailing_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_moving_average(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Two-row trailing mean price per symbol (previous and current tick)."""
     parsed = series.with_parsed_time(_ticks(spark, folder))
-    return series.moving_average(parsed, 1, 0).select(*SERIES_COLUMNS[:3], "price", "movingAverage")
+    averaged = series.moving_average(parsed, 1, 0, chunk_seconds=chunk_seconds)
+    return averaged.select(*SERIES_COLUMNS[:3], "price", "movingAverage")
 
 
-def enriched_ticks(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_ticks(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """All ticks with ``tx_time`` parsed and the centred moving average."""
-    return series.enrich_ticks(_ticks(spark, folder))
+    return series.enrich_ticks(_ticks(spark, folder), chunk_seconds=chunk_seconds)
 
 
 def ticks_above_threshold(spark: SparkSession, folder: str, threshold: float = 43.0) -> DataFrame:
@@ -130,27 +132,31 @@ def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return agg.company_symbol_conflicts(_ticks(spark, folder))
 
 
-def tick_return_series(spark: SparkSession, folder: str) -> DataFrame:
+def _valid(spark: SparkSession, folder: str) -> DataFrame:
+    return series.valid_ticks(_ticks(spark, folder))
+
+
+def tick_return_series(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Return of every tick against the previous tick of its symbol."""
-    s = series.tick_returns(series.ordered_series(_ticks(spark, folder)))
+    s = series.tick_returns(_valid(spark, folder), chunk_seconds)
     return s.select(*SERIES_COLUMNS, "prev_price", "ret")
 
 
-def volatility_series(spark: SparkSession, folder: str) -> DataFrame:
+def volatility_series(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Twenty-tick rolling standard deviation of returns."""
-    s = series.rolling_volatility(series.ordered_series(_ticks(spark, folder)), 20)
+    s = series.rolling_volatility(_valid(spark, folder), 20, chunk_seconds)
     return s.select("_id", "company_symbol", "tx_ts", "volatility")
 
 
-def bollinger_series(spark: SparkSession, folder: str) -> DataFrame:
+def bollinger_series(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Twenty-tick mean price with two-sigma bands."""
-    s = series.bollinger_bands(series.ordered_series(_ticks(spark, folder)), 20, 2.0)
+    s = series.bollinger_bands(_valid(spark, folder), 20, 2.0, chunk_seconds)
     return s.select(*SERIES_COLUMNS, "mid", "upper", "lower")
 
 
-def crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
+def crossover_signals(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Ticks where the five-tick mean crosses the twenty-tick mean."""
-    s = series.moving_average_crossover(series.ordered_series(_ticks(spark, folder)), 5, 20)
+    s = series.moving_average_crossover(_valid(spark, folder), 5, 20, chunk_seconds)
     return s.select("_id", "company_symbol", "tx_ts", "short_avg", "long_avg", "direction")
 
 
@@ -159,30 +165,30 @@ def ema_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.exponential_moving_average(series.valid_ticks(_ticks(spark, folder)), 10)
 
 
-def sixty_second_average(spark: SparkSession, folder: str) -> DataFrame:
+def sixty_second_average(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Mean price and count over the last sixty seconds of each tick's symbol."""
-    s = series.time_range_average(series.ordered_series(_ticks(spark, folder)), 60)
+    s = series.time_range_average(_valid(spark, folder), 60, chunk_seconds)
     return s.select(*SERIES_COLUMNS, "avg_60s", "n_60s")
 
 
-def drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+def drawdowns(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Largest fall from a running peak per symbol."""
-    return series.max_drawdown(series.ordered_series(_ticks(spark, folder)))
+    return series.max_drawdown(_valid(spark, folder), chunk_seconds)
 
 
-def silences(spark: SparkSession, folder: str) -> DataFrame:
+def silences(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Gaps of more than five minutes between consecutive ticks of a symbol."""
-    return series.tick_gaps(series.ordered_series(_ticks(spark, folder)), 300)
+    return series.tick_gaps(_valid(spark, folder), 300, chunk_seconds)
 
 
-def sessions(spark: SparkSession, folder: str) -> DataFrame:
+def sessions(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Active sessions per symbol, split at silences of more than five minutes."""
-    return series.tick_sessions(series.ordered_series(_ticks(spark, folder)), 300)
+    return series.tick_sessions(_valid(spark, folder), 300, chunk_seconds)
 
 
-def frozen_runs(spark: SparkSession, folder: str) -> DataFrame:
+def frozen_runs(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Runs of ten or more consecutive ticks at one price."""
-    return series.frozen_price_runs(series.ordered_series(_ticks(spark, folder)), 10)
+    return series.frozen_price_runs(_valid(spark, folder), 10, chunk_seconds)
 
 
 def return_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,7 +120,12 @@ def replace_by_id(spark: SparkSession, folder: str) -> DataFrame:
     written to a new path and read back.
     """
     out = work_dir(spark, "upsert_replace")
-    target = series.enrich_ticks(_ticks(spark, folder)).withColumn("movingAverage", F.lit(None).cast("double"))
+    target = (
+        series.with_parsed_time(_ticks(spark, folder))
+        .withColumn("tx_time", F.col("tx_ts"))
+        .drop("tx_ts")
+        .withColumn("movingAverage", F.lit(None).cast("double"))
+    )
     good, bad = sinks.split_updates(read_table(spark, folder, "tick_updates"))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     sinks.require_new_path(f"{out}/collection", table_path(folder, "ticks"))
