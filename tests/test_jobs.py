@@ -36,8 +36,9 @@ def _clean_series(folder: str) -> pd.DataFrame:
     return frame.sort_values(["company_symbol", "tx_ts", "_id"])
 
 
-def test_ema_matches_the_recurrence(spark, folder):
-    got = analytics.ema_series(spark, folder).toPandas().set_index("_id")["ema"]
+@pytest.mark.parametrize("chunk_seconds", [None, 600])
+def test_ema_matches_the_recurrence(spark, folder, chunk_seconds):
+    got = analytics.ema_series(spark, folder, chunk_seconds).toPandas().set_index("_id")["ema"]
     rows = _clean_series(folder)
     alpha = 2.0 / 11.0
     expected = {}

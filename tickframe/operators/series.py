@@ -532,20 +532,51 @@ def _ema_partitions(alpha: float):
     return scan
 
 
-def exponential_moving_average(valid: DataFrame, span: int = 10) -> DataFrame:
+# Rows of history a chunk starts its exponential average from: the weight
+# of anything older, (1 - alpha) ** 400 for span 10, is below 1e-34.
+EMA_WARMUP_ROWS = 400
+
+
+def _ema_chunk(alpha: float):
+    """EMA of one chunk group: warm up over its halo rows, emit its own rows."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([TIME, "_id"], kind="mergesort")
+        prices = pdf["price"].tolist()
+        out = []
+        ema = None
+        for p in prices:
+            ema = p if ema is None else alpha * p + (1.0 - alpha) * ema
+            out.append(ema)
+        pdf = pdf.assign(ema=out)
+        return pdf[pdf["_core"]][["_id", SYMBOL, TIME, "price", "ema"]]
+
+    return run
+
+
+def exponential_moving_average(valid: DataFrame, span: int = 10, chunk_seconds: int | None = None) -> DataFrame:
     """Exponentially weighted mean with ``alpha = 2 / (span + 1)``.
 
-    Input: :func:`valid_ticks` rows (copies allowed; they are skipped here).
-    The first tick of a series starts the average at its own price.  The
-    recurrence runs in Arrow batches over partitions clustered by symbol and
-    sorted by time, carrying the state across batches.
+    Input: :func:`valid_ticks` rows (copies allowed; they are dropped).  The
+    first tick of a series starts the average at its own price.
+
+    Ordinary series: the recurrence runs in Arrow batches over partitions
+    clustered by symbol and sorted by time, carrying its state across batches.
+    Hot series: each chunk runs the recurrence from :data:`EMA_WARMUP_ROWS`
+    halo rows before it (or from the series start when that is nearer), which
+    equals the sequential result to double precision, so chunks run in
+    parallel.
     """
     alpha = 2.0 / (span + 1)
+    schema = "_id string, company_symbol string, tx_ts timestamp, price double, ema double"
+    lay = ordered_series(valid, before=EMA_WARMUP_ROWS, chunk_seconds=chunk_seconds)
+    if lay.chunked:
+        rows = lay.frame.select("_id", SYMBOL, TIME, "price", *KEY_COLUMNS, "_target", "_core")
+        return rows.groupBy(*KEY_COLUMNS, "_target").applyInPandas(_ema_chunk(alpha), schema)
     cols = ["_id", SYMBOL, TIME, "price"]
     ordered = (
         valid.select(*cols)
         .repartition(SYMBOL)
         .sortWithinPartitions(SYMBOL, TIME, "_id")
     )
-    schema = "_id string, company_symbol string, tx_ts timestamp, price double, ema double"
     return ordered.mapInPandas(_ema_partitions(alpha), schema)

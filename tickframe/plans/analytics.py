@@ -160,9 +160,9 @@ def crossover_signals(spark: SparkSession, folder: str, chunk_seconds: int | Non
     return s.select("_id", "company_symbol", "tx_ts", "short_avg", "long_avg", "direction")
 
 
-def ema_series(spark: SparkSession, folder: str) -> DataFrame:
+def ema_series(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Exponential moving average of price, span ten ticks."""
-    return series.exponential_moving_average(series.valid_ticks(_ticks(spark, folder)), 10)
+    return series.exponential_moving_average(_valid(spark, folder), 10, chunk_seconds)
 
 
 def sixty_second_average(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
