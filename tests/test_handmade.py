@@ -195,3 +195,29 @@ def test_crossover_ignores_flat_prices(spark):
     df = series.valid_ticks(spark.createDataFrame(rows, SCHEMA))
     out = series.moving_average_crossover(df).orderBy("_id").collect()
     assert [(r["_id"], r["direction"]) for r in out] == [("025", "up"), ("028", "down")]
+
+
+def test_update_moving_average_equals_full_recompute(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+
+    # Made-up ticks: three symbols plus null ones, some without a time.
+    def tick(i):
+        symbol = rng.choice(["AA", "BB", "CC", None])
+        when = None if rng.random() < 0.05 else base + dt.timedelta(seconds=rng.randint(0, 4 * 3600))
+        price = None if rng.random() < 0.05 else round(rng.uniform(1, 100), 2)
+        return (f"{i:06x}", symbol, "NAME", price, when)
+
+    schema = "_id string, company_symbol string, company_name string, price double, tx_ts timestamp"
+    old = spark.createDataFrame([tick(i) for i in range(400)], schema)
+    new = spark.createDataFrame([tick(i) for i in range(400, 406)], schema)
+    current = series.moving_average(old, chunk_seconds=None)
+    updated = series.update_moving_average(current, new, chunk_seconds=600)
+    full = series.moving_average(old.unionByName(new), chunk_seconds=None)
+
+    def rows(df):
+        return sorted((r["_id"], r["movingAverage"]) for r in df.collect())
+
+    assert rows(updated) == rows(full)

@@ -580,3 +580,54 @@ def exponential_moving_average(valid: DataFrame, span: int = 10, chunk_seconds:
         .sortWithinPartitions(SYMBOL, TIME, "_id")
     )
     return ordered.mapInPandas(_ema_partitions(alpha), schema)
+
+
+def _with_chunk_keys(df: DataFrame, key: str, time_col: str, chunk_seconds: int) -> DataFrame:
+    return (
+        df.withColumn("_kn", F.col(key).isNull())
+        .withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
+        .withColumn("_chunk", chunk_id(time_col, chunk_seconds))
+    )
+
+
+def update_moving_average(
+    current: DataFrame,
+    added: DataFrame,
+    before: int = 1,
+    after: int = 1,
+    chunk_seconds: int = 3600,
+    out: str = "movingAverage",
+) -> DataFrame:
+    """Moving averages of ``current`` plus ``added`` rows, recomputing only
+    what the new rows can change.
+
+    ``current`` holds rows with their averages in ``out``; ``added`` holds new
+    rows without.  Both carry ``tx_ts``.  Series are cut into time chunks; a
+    new row can only change rows of its own chunk and of the nearest non-empty
+    chunk on either side (a row's neighbours lie in its chunk or the adjacent
+    non-empty ones), so those *affected* chunks are recomputed, with one more
+    chunk on each side as context, and every other row is carried over as it
+    is.  The result equals a full recomputation over both tables.
+    """
+    keyed_current = _with_chunk_keys(current, SYMBOL, TIME, chunk_seconds)
+    keyed_added = _with_chunk_keys(added, SYMBOL, TIME, chunk_seconds)
+    chunk_cols = [*KEY_COLUMNS, "_chunk"]
+    chunks = keyed_current.select(*chunk_cols).unionByName(keyed_added.select(*chunk_cols)).distinct()
+    chunks = chunks.withColumn("_ci", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy("_chunk")))
+    touched = keyed_added.select(*chunk_cols).distinct().join(chunks, chunk_cols)
+
+    def around(reach: int) -> DataFrame:
+        shifted = touched.withColumn("_d", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        shifted = shifted.select(*KEY_COLUMNS, (F.col("_ci") + F.col("_d")).alias("_ci")).distinct()
+        return shifted.join(chunks, [*KEY_COLUMNS, "_ci"]).select(*chunk_cols)
+
+    affected = around(max(before, after))
+    context = around(max(before, after) + 1)
+    kept = keyed_current.join(affected, chunk_cols, "left_anti")
+    context_rows = keyed_current.join(context, chunk_cols, "left_semi").drop(out).unionByName(
+        keyed_added, allowMissingColumns=True
+    )
+    w = Window.partitionBy(*KEY_COLUMNS).orderBy(*series_order()).rowsBetween(-before, after)
+    recomputed = context_rows.withColumn(out, F.avg("price").over(w)).join(affected, chunk_cols, "left_semi")
+    columns = current.columns
+    return kept.select(*columns).unionByName(recomputed.select(*columns))

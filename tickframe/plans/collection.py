@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from tickframe.functions.times import format_utc
 from tickframe.operators import quality, series
-from tickframe.operators.joins import broadcast_if_small
 from tickframe.session import work_dir
 from tickframe.sources import documents, sinks
 from tickframe.sources.tables import ENRICHED_SCHEMA, TICK_FIELDS, TICK_SCHEMA, read_table, table_path
@@ -186,23 +185,18 @@ def ticks_joined_to_securities(spark: SparkSession, folder: str) -> DataFrame:
 def apply_enrichment_batch(table: sinks.VersionedTable, batch: DataFrame, batch_id: str) -> int | None:
     """Bring an enriched table up to date with a batch of new tick rows.
 
-    Only the series the batch touches are recomputed (a new tick changes the
-    averages of its neighbours only, and those are in its own series); the
-    rows of all other symbols are carried over unchanged.  The new table is
-    committed as a new version and the batch is logged, so applying the same
-    batch again does nothing.  Returns the new version, or None when skipped.
+    Only the time chunks the batch can change are recomputed (see
+    :func:`tickframe.operators.series.update_moving_average`); all other rows
+    are carried over.  The new table is committed as a new version and the
+    batch is logged, so applying the same batch again does nothing.  Returns
+    the new version, or None when skipped.
     """
     if table.applied(batch_id):
         return None
-    current = table.read(schema=ENRICHED_SCHEMA)
-    touched = broadcast_if_small(batch.select("company_symbol").distinct().withColumnRenamed("company_symbol", "_sym"))
-    in_touched = F.col("company_symbol").eqNullSafe(F.col("_sym"))
-    unchanged = current.join(touched, in_touched, "left_anti")
-    affected = current.join(touched, in_touched, "left_semi").drop("movingAverage").withColumnRenamed("tx_time", "tx_ts")
+    current = table.read(schema=ENRICHED_SCHEMA).withColumnRenamed("tx_time", "tx_ts")
     added = series.with_parsed_time(batch.select(*TICK_FIELDS)).drop("tx_time")
-    recomputed = series.moving_average(affected.unionByName(added)).withColumnRenamed("tx_ts", "tx_time")
-    new = unchanged.unionByName(recomputed.select(*ENRICHED_SCHEMA.fieldNames()))
-    return table.commit(new, batch_id)
+    new = series.update_moving_average(current, added).withColumnRenamed("tx_ts", "tx_time")
+    return table.commit(new.select(*ENRICHED_SCHEMA.fieldNames()), batch_id)
 
 
 def enrich_incrementally(spark: SparkSession, folder: str) -> DataFrame:
