@@ -18,6 +18,7 @@ from tickframe.operators import generator
 from tickframe.plans import analytics, collection, feeds, market
 from tickframe.plans.reference_sql import reference_sql
 from tickframe.session import work_dir
+from tickframe.sources.state import DocumentState
 from tickframe.sources.tables import read_table
 from tickframe.streaming import feeds as streams
 
@@ -237,20 +238,22 @@ def test_insert_stream_resumes_without_loss_or_repeats(spark, folder):
 def test_state_upserts_over_several_batches(spark, folder):
     changes = read_table(spark, folder, "tick_changes")
     base = work_dir(spark, "test_state")
-    source, state, ckpt = f"{base}/feed", f"{base}/state", f"{base}/checkpoint"
+    source, state_path, ckpt = f"{base}/feed", f"{base}/state", f"{base}/checkpoint"
     changes.repartition(4).write.parquet(source)
-    streams.start_state_upserts(spark, source, state, ckpt, max_files_per_trigger=1).awaitTermination()
-    streams.start_state_upserts(spark, source, state, ckpt, max_files_per_trigger=1).awaitTermination()
-    from tickframe.operators.changes import current_documents
-    from tickframe.sources.sinks import VersionedTable
-
-    table = VersionedTable(spark, state)
-    assert len(table.commits()) >= 2
-    got = current_documents(table.read(schema=streams.STATE_SCHEMA)).toPandas()
+    streams.start_state_upserts(spark, source, state_path, ckpt, max_files_per_trigger=1).awaitTermination()
+    streams.start_state_upserts(spark, source, state_path, ckpt, max_files_per_trigger=1).awaitTermination()
+    state = DocumentState(spark, state_path)
     expected = duckdb_frame(Path(folder), reference_sql("apply_change_feed"))
-    assert len(got) == len(expected)
-    assert set(got["_id"]) == set(expected["_id"])
-    assert dict(zip(got["_id"], got["last_seq"])) == dict(zip(expected["_id"], expected["last_seq"]))
+
+    def check() -> None:
+        got = state.documents().toPandas()
+        assert len(got) == len(expected)
+        assert dict(zip(got["_id"], got["last_seq"])) == dict(zip(expected["_id"], expected["last_seq"]))
+
+    check()
+    # Replaying part of the feed (an older portion) changes nothing.
+    state.merge(changes.where(F.col("event_seq") <= 4000))
+    check()
 
 
 def test_enrich_write_back_is_idempotent(spark, folder):

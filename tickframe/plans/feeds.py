@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import changes as ops
 from tickframe.session import work_dir
-from tickframe.sources.sinks import VersionedTable
+from tickframe.sources.state import DocumentState
 from tickframe.sources.tables import TICK_SCHEMA, read_table, table_path
 from tickframe.streaming import feeds
 
@@ -34,9 +34,9 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 def current_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the feed into the current state of the documents it touches, write
     the state table (with tombstones) and return its live documents."""
-    table = VersionedTable(spark, work_dir(spark, "apply_change_feed"))
-    table.commit(ops.latest_events(_changes(spark, folder)), "feed")
-    return ops.current_documents(table.read(schema=feeds.STATE_SCHEMA))
+    state = DocumentState(spark, work_dir(spark, "apply_change_feed"))
+    state.merge(_changes(spark, folder))
+    return state.documents()
 
 
 def operation_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def streamed_state(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed to a state table batch by batch as it streams."""
     base = work_dir(spark, "stream_upsert_changes")
     _drain(feeds.start_state_upserts(spark, stream_source(folder, "tick_changes"), f"{base}/state", f"{base}/checkpoint"))
-    return ops.current_documents(VersionedTable(spark, f"{base}/state").read(schema=feeds.STATE_SCHEMA))
+    return DocumentState(spark, f"{base}/state").documents()
 
 
 def ingested_ticks(spark: SparkSession, folder: str) -> DataFrame:
