@@ -282,3 +282,14 @@ def test_plan_shapes(spark, folder):
     maxima = _plan(analytics.company_maxima(spark, folder))
     assert "ReadSchema: struct<company_name:string,price:double>" in maxima
     assert "partial_max" in maxima
+
+
+def test_insert_stream_with_bounded_dedupe_state(spark, folder):
+    base = work_dir(spark, "test_bounded_dedupe")
+    source = f"{folder}/tick_changes.parque[t]"
+    streams.start_insert_stream(
+        spark, source, f"{base}/sink", f"{base}/checkpoint", redelivery_window="3650 days"
+    ).awaitTermination()
+    got = spark.read.parquet(f"{base}/sink")
+    expected = duckdb_frame(Path(folder), reference_sql("stream_inserts"))
+    assert got.count() == len(expected) == got.select("event_seq").distinct().count()
