@@ -214,7 +214,7 @@ def test_update_moving_average_equals_full_recompute(spark):
     old = spark.createDataFrame([tick(i) for i in range(400)], schema)
     new = spark.createDataFrame([tick(i) for i in range(400, 406)], schema)
     current = series.moving_average(old, chunk_seconds=None)
-    updated = series.update_moving_average(current, new, chunk_seconds=600)
+    updated = series.update_moving_average(current, new, chunk_seconds=600, full_fraction=None)
     full = series.moving_average(old.unionByName(new), chunk_seconds=None)
 
     def rows(df):

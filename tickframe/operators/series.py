@@ -149,7 +149,23 @@ def choose_chunk_seconds(
 
     One aggregate over the key and time columns: rows of the largest series
     and the overall time span.  The width aims at ``target_rows`` per chunk.
+    The answer is remembered per input plan for the session, so jobs over the
+    same input decide once; a stale answer only changes speed, never results,
+    because both layouts give the same rows.
     """
+    probe = df.select(key, time_col)
+    memo_key = (probe.semanticHash(), hot_rows, target_rows)
+    if memo_key in _CHUNK_DECISIONS:
+        return _CHUNK_DECISIONS[memo_key]
+    decision = _decide_chunk_seconds(probe, key, time_col, hot_rows, target_rows)
+    _CHUNK_DECISIONS[memo_key] = decision
+    return decision
+
+
+_CHUNK_DECISIONS: dict[tuple, int | None] = {}
+
+
+def _decide_chunk_seconds(df: DataFrame, key: str, time_col: str, hot_rows: int, target_rows: int) -> int | None:
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(epoch_micros(time_col)).alias("lo"),
@@ -597,6 +613,7 @@ def update_moving_average(
     after: int = 1,
     chunk_seconds: int = 3600,
     out: str = "movingAverage",
+    full_fraction: float | None = None,
 ) -> DataFrame:
     """Moving averages of ``current`` plus ``added`` rows, recomputing only
     what the new rows can change.
@@ -608,12 +625,20 @@ def update_moving_average(
     non-empty ones), so those *affected* chunks are recomputed, with one more
     chunk on each side as context, and every other row is carried over as it
     is.  The result equals a full recomputation over both tables.
+
+    With ``full_fraction``, a batch that reaches more than that share of all
+    chunks (one aggregate over the small chunk table decides) is applied by a
+    single full pass instead, which is then cheaper than the bookkeeping.
     """
     keyed_current = _with_chunk_keys(current, SYMBOL, TIME, chunk_seconds)
-    keyed_added = _with_chunk_keys(added, SYMBOL, TIME, chunk_seconds)
+    # The batch and the chunk table are small and read several times below:
+    # checkpoint them once to the shared checkpoint folder.
+    keyed_added = _with_chunk_keys(added, SYMBOL, TIME, chunk_seconds).checkpoint(eager=True)
     chunk_cols = [*KEY_COLUMNS, "_chunk"]
     chunks = keyed_current.select(*chunk_cols).unionByName(keyed_added.select(*chunk_cols)).distinct()
-    chunks = chunks.withColumn("_ci", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy("_chunk")))
+    chunks = chunks.withColumn(
+        "_ci", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy("_chunk"))
+    ).checkpoint(eager=True)
     touched = keyed_added.select(*chunk_cols).distinct().join(chunks, chunk_cols)
 
     def around(reach: int) -> DataFrame:
@@ -622,6 +647,14 @@ def update_moving_average(
         return shifted.join(chunks, [*KEY_COLUMNS, "_ci"]).select(*chunk_cols)
 
     affected = around(max(before, after))
+    if full_fraction is not None:
+        counts = chunks.join(affected.withColumn("_a", F.lit(1)), chunk_cols, "left").agg(
+            F.count(F.lit(1)).alias("all"), F.count("_a").alias("hit")
+        ).first()
+        if counts["hit"] > full_fraction * counts["all"]:
+            both = current.drop(out).unionByName(added, allowMissingColumns=True)
+            full = moving_average(both, before, after, out=out, chunk_seconds=None)
+            return full.select(*current.columns)
     context = around(max(before, after) + 1)
     kept = keyed_current.join(affected, chunk_cols, "left_anti")
     context_rows = keyed_current.join(context, chunk_cols, "left_semi").drop(out).unionByName(
