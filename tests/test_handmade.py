@@ -221,3 +221,50 @@ def test_update_moving_average_equals_full_recompute(spark):
         return sorted((r["_id"], r["movingAverage"]) for r in df.collect())
 
     assert rows(updated) == rows(full)
+
+
+def test_pairwise_correlation_against_brute_force(spark):
+    import math
+    import random
+
+    from tickframe.operators.correlation import pairwise_return_correlation
+
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    # Made-up minute returns: eleven symbols, missing minutes, one flat series.
+    for s in range(11):
+        for m in range(80):
+            if rng.random() < 0.3:
+                continue
+            value = 0.001 if s == 10 else rng.gauss(0, 0.01)
+            rows.append((f"S{s:02d}", base + dt.timedelta(minutes=m), value))
+    returns = spark.createDataFrame(rows, "company_symbol string, minute_start timestamp, ret double")
+    got = {
+        (r["symbol_a"], r["symbol_b"]): (r["n"], r["corr"])
+        for r in pairwise_return_correlation(returns, 30, block_size=3).collect()
+    }
+    series_of = {}
+    for sym, minute, value in rows:
+        series_of.setdefault(sym, {})[minute] = value
+    expected = {}
+    symbols = sorted(series_of)
+    for i, a in enumerate(symbols):
+        for b in symbols[i + 1 :]:
+            common = sorted(set(series_of[a]) & set(series_of[b]))
+            if len(common) < 30:
+                continue
+            xs = [series_of[a][m] for m in common]
+            ys = [series_of[b][m] for m in common]
+            mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+            vx = sum((x - mx) ** 2 for x in xs)
+            vy = sum((y - my) ** 2 for y in ys)
+            if vx <= 1e-30 or vy <= 1e-30:
+                continue
+            cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+            expected[(a, b)] = (len(common), cov / math.sqrt(vx * vy))
+    assert set(got) == set(expected)
+    assert len(expected) > 20
+    for pair, (n, corr) in expected.items():
+        assert got[pair][0] == n
+        assert math.isclose(got[pair][1], corr, rel_tol=1e-9, abs_tol=1e-12)

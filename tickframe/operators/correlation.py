@@ -105,6 +105,9 @@ def pairwise_return_correlation(returns: DataFrame, min_n: int = 30, block_size:
     ``n`` counts the minutes where both have a return; pairs with ``n`` below
     ``min_n`` or a constant series are left out.
     """
+    # Returns (one row per symbol and minute) are far smaller than ticks and
+    # are read twice, to size the blocks and to fill them: checkpoint them.
+    returns = returns.checkpoint(eager=True)
     n_symbols = returns.select(SYMBOL).distinct().count()
     n_blocks = max(1, math.ceil(n_symbols / block_size))
     blocked = returns.withColumn("_block", F.pmod(F.xxhash64(SYMBOL), F.lit(n_blocks)).cast("int"))
