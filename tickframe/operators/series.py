@@ -338,6 +338,19 @@ def tick_returns(valid: DataFrame, chunk_seconds: int | None = None) -> DataFram
     return lay.finish(_with_returns(lay.frame, lay.window()))
 
 
+def price_spikes(valid: DataFrame, share: float = 0.1, chunk_seconds: int | None = None) -> DataFrame:
+    """Ticks whose price moves more than ``share`` away from the previous tick
+    of the symbol: likely bad prints to check before analytics.
+
+    Output: ``_id``, symbol, time, ``prev_price``, ``price`` and ``move``
+    (``price / prev_price - 1``); ticks after a zero price are not judged.
+    """
+    returns = tick_returns(valid, chunk_seconds)
+    return returns.where(F.abs(F.col("ret")) > share).select(
+        "_id", SYMBOL, TIME, "prev_price", "price", F.col("ret").alias("move")
+    )
+
+
 def rolling_volatility(valid: DataFrame, ticks: int = 20, chunk_seconds: int | None = None) -> DataFrame:
     """Sample standard deviation of the returns of the last ``ticks`` ticks."""
     lay = ordered_series(valid, before=ticks, chunk_seconds=chunk_seconds)

@@ -142,6 +142,11 @@ def tick_return_series(spark: SparkSession, folder: str, chunk_seconds: int | No
     return s.select(*SERIES_COLUMNS, "prev_price", "ret")
 
 
+def spikes(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
+    """Ticks moving more than ten percent from the previous tick of their symbol."""
+    return series.price_spikes(_valid(spark, folder), 0.1, chunk_seconds)
+
+
 def volatility_series(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
     """Twenty-tick rolling standard deviation of returns."""
     s = series.rolling_volatility(_valid(spark, folder), 20, chunk_seconds)
