@@ -23,6 +23,23 @@ SESSION_SETTINGS = {
 }
 
 
+# Additional settings for large clusters.  Shuffles start wide and adaptive
+# execution merges small partitions towards the advisory size, so a stage
+# over 100 TB and one over a few gigabytes both get sensible task sizes;
+# streaming state lives in RocksDB (off-heap, spills to local disk, snapshots
+# to the checkpoint) instead of the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`SESSION_SETTINGS` to an existing session."""
     for key, value in SESSION_SETTINGS.items():
@@ -30,12 +47,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str = "tickframe", master: str | None = None) -> SparkSession:
-    """Create or fetch a session with the settings above (for scripts)."""
+def build_session(app_name: str = "tickframe", master: str | None = None, cluster: bool = False) -> SparkSession:
+    """Create or fetch a session with the settings above (for scripts).
+
+    ``cluster=True`` adds :data:`CLUSTER_SETTINGS`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_SETTINGS.items():
+    settings = {**SESSION_SETTINGS, **(CLUSTER_SETTINGS if cluster else {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
