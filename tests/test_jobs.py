@@ -293,3 +293,74 @@ def test_insert_stream_with_bounded_dedupe_state(spark, folder):
     got = spark.read.parquet(f"{base}/sink")
     expected = duckdb_frame(Path(folder), reference_sql("stream_inserts"))
     assert got.count() == len(expected) == got.select("event_seq").distinct().count()
+
+
+def test_format_then_parse_truncates_to_the_second(spark, folder):
+    from tickframe.functions.times import format_utc, parse_tx_time
+
+    updates = read_table(spark, folder, "tick_updates").where(F.col("tx_time").isNotNull())
+    trip = updates.select(
+        F.unix_micros("tx_time").alias("m"),
+        F.unix_micros(parse_tx_time(format_utc("tx_time"))).alias("back"),
+    )
+    bad = trip.where(F.col("back") != F.col("m") - F.pmod("m", F.lit(1_000_000)))
+    assert trip.count() > 0 and bad.count() == 0
+
+
+def test_tick_ingest_survives_restarts(spark, folder):
+    ticks = read_table(spark, folder, "ticks")
+    base = work_dir(spark, "test_ingest")
+    source, sink, ckpt = f"{base}/incoming", f"{base}/collection", f"{base}/checkpoint"
+    ticks.repartition(3).write.parquet(f"{source}/part1")
+    streams.start_tick_ingest(spark, f"{source}/*", sink, ckpt).awaitTermination()
+    ticks.limit(500).write.parquet(f"{source}/part2")
+    streams.start_tick_ingest(spark, f"{source}/*", sink, ckpt).awaitTermination()
+    streams.start_tick_ingest(spark, f"{source}/*", sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink)
+    assert got.count() == ticks.count() + 500
+    assert got.exceptAll(ticks.unionByName(ticks.limit(500))).count() == 0
+
+
+def test_reload_twice_equals_once(spark, folder):
+    from tickframe.sources.sinks import reload_collection
+
+    target = work_dir(spark, "test_reload")
+    lines = read_table(spark, folder, "tick_docs")
+    first = reload_collection(lines, target)
+    n1 = spark.read.parquet(target).count()
+    second = reload_collection(lines, target)
+    assert first == second and first["malformed"] > 0
+    assert spark.read.parquet(target).count() == n1 == first["loaded"]
+
+
+def test_upsert_is_idempotent(spark, folder):
+    from tickframe.sources.sinks import split_updates, upsert_replace
+
+    target = read_table(spark, folder, "ticks").select("_id", "price")
+    good, _ = split_updates(read_table(spark, folder, "tick_updates").select("_id", "price"))
+    once = upsert_replace(target, good)
+    twice = upsert_replace(once, good)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_archive_rerun_replaces_only_present_days(spark, folder):
+    from tickframe.operators import series
+    from tickframe.sources.sinks import archive_by_day
+
+    archive = work_dir(spark, "test_archive")
+    parsed = series.with_parsed_time(read_table(spark, folder, "ticks").dropDuplicates(["_id"]))
+    archive_by_day(parsed, archive)
+    before = spark.read.parquet(archive)
+    one_day = before.where(F.col("trade_day") == F.lit("2026-03-10").cast("date")).drop("trade_day")
+    archive_by_day(one_day.limit(5), archive)
+    after = spark.read.parquet(archive)
+    assert after.where(F.col("trade_day") == F.lit("2026-03-10").cast("date")).count() == 5
+    assert after.where(F.col("trade_day") != F.lit("2026-03-10").cast("date")).count() == before.where(
+        F.col("trade_day") != F.lit("2026-03-10").cast("date")
+    ).count()
+
+
+def test_chunked_plan_limits_edge_rows_before_the_exchange(spark, folder):
+    plan = _plan(analytics.tick_return_series(spark, folder, chunk_seconds=3600))
+    assert "WindowGroupLimit" in plan
+    assert "hashpartitioning(_kn" in plan
