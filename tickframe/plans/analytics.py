@@ -8,7 +8,6 @@ defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.operators import aggregates as agg
 from tickframe.operators import series
