@@ -54,15 +54,18 @@ def late_ticks(ticks: DataFrame, seconds: int = 60) -> DataFrame:
     """Ticks stored more than ``seconds`` after their observation time.
 
     The insert time is read from the object id, so no extra column is needed.
+    Lateness is decided per row before copies are dropped, so only the late
+    rows reach the de-duplication shuffle.
     """
-    parsed = with_parsed_time(ticks).where(F.col("tx_ts").isNotNull())
-    return (
-        dedupe_ticks(parsed)
+    late = (
+        with_parsed_time(ticks)
+        .where(F.col("tx_ts").isNotNull())
         .withColumn("inserted_at", inserted_at())
         .withColumn("lag_seconds", seconds_between("inserted_at", "tx_ts"))
         .where(F.col("lag_seconds") > seconds)
         .select("_id", SYMBOL, "tx_ts", "inserted_at", "lag_seconds")
     )
+    return dedupe_ticks(late)
 
 
 def orphan_ticks(ticks: DataFrame, securities: DataFrame) -> DataFrame:

@@ -77,8 +77,12 @@ def company_top20(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Most recent price of every symbol."""
-    return agg.latest_price(series.clean_ticks(_ticks(spark, folder)))
+    """Most recent price of every symbol.
+
+    Copies of a tick share every value, so ``max_by`` needs no
+    de-duplication shuffle first.
+    """
+    return agg.latest_price(series.valid_ticks(_ticks(spark, folder)))
 
 
 def minute_price_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,13 +96,16 @@ def daily_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_close_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily close per symbol and its change against the previous trading day."""
-    return agg.daily_close_change(series.clean_ticks(_ticks(spark, folder)))
+    """Daily close per symbol and its change against the previous trading day.
+
+    The close is a ``max_by``, which copies cannot change: no de-duplication.
+    """
+    return agg.daily_close_change(series.valid_ticks(_ticks(spark, folder)))
 
 
 def daily_top_gainers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten symbols with the largest close-to-close gain per day."""
-    return agg.top_gainers(agg.daily_close_change(series.clean_ticks(_ticks(spark, folder))), 10)
+    return agg.top_gainers(agg.daily_close_change(series.valid_ticks(_ticks(spark, folder))), 10)
 
 
 def price_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +124,9 @@ def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_symbols_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of active symbols per UTC hour."""
-    return agg.approx_distinct_symbols_per_hour(series.clean_ticks(_ticks(spark, folder)))
+    """Estimated number of active symbols per UTC hour (copies cannot change a
+    distinct count, so no de-duplication shuffle)."""
+    return agg.approx_distinct_symbols_per_hour(series.valid_ticks(_ticks(spark, folder)))
 
 
 def heavy_hitter_symbols(spark: SparkSession, folder: str) -> DataFrame:
