@@ -22,6 +22,17 @@ def _series_order() -> Column:
     return F.struct(F.col(TIME), F.col("_id"))
 
 
+def sql_view(df: DataFrame, name: str, text: str, args: dict | None = None) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and answer ``text`` over it.
+
+    ``args`` binds named parameters (``:threshold``) as literals, so values
+    never need to be formatted into the SQL text.  The result is planned by
+    Catalyst together with the view's own plan.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(text, args=args)
+
+
 def max_price(ticks: DataFrame, by: str = "company_name", key_alias: str = "_id") -> DataFrame:
     """Highest non-null price per exact value of ``by``; null keys form one row.
 

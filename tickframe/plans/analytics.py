@@ -52,8 +52,8 @@ def ticks_above_threshold(spark: SparkSession, folder: str, threshold: float = 4
 
 def ticks_above_threshold_sql(spark: SparkSession, folder: str, threshold: float = 43.0) -> DataFrame:
     """The same filter, asked as SQL over a named view of the enriched ticks."""
-    series.enrich_ticks(_ticks(spark, folder)).createOrReplaceTempView(ENRICHED_VIEW)
-    return spark.sql(AVERAGE_ABOVE_SQL, args={"threshold": float(threshold)})
+    enriched = series.enrich_ticks(_ticks(spark, folder))
+    return agg.sql_view(enriched, ENRICHED_VIEW, AVERAGE_ABOVE_SQL, {"threshold": float(threshold)})
 
 
 def company_maxima(spark: SparkSession, folder: str) -> DataFrame:
