@@ -37,8 +37,14 @@ def _clean_series(folder: str) -> pd.DataFrame:
     return frame.sort_values(["company_symbol", "tx_ts", "_id"])
 
 
-@pytest.mark.parametrize("chunk_seconds", [None, 600])
-def test_ema_matches_the_recurrence(spark, folder, chunk_seconds):
+@pytest.mark.parametrize("chunk_seconds", [None, 600, "hot"])
+def test_ema_matches_the_recurrence(spark, folder, chunk_seconds, monkeypatch):
+    if chunk_seconds == "hot":
+        from tickframe.operators import series
+
+        monkeypatch.setattr(series, "HOT_SERIES_ROWS", 400)
+        monkeypatch.setattr(series, "TARGET_CHUNK_ROWS", 50)
+        chunk_seconds = None
     got = analytics.ema_series(spark, folder, chunk_seconds).toPandas().set_index("_id")["ema"]
     rows = _clean_series(folder)
     alpha = 2.0 / 11.0

@@ -43,7 +43,7 @@ HOT_SERIES_ROWS = 4_000_000
 TARGET_CHUNK_ROWS = 1_000_000
 MIN_CHUNK_SECONDS = 60
 
-HELPERS = ["_kn", "_kv", "_chunk", "_target", "_core"]
+HELPERS = ["_kn", "_kv", "_width", "_chunk", "_target", "_core"]
 KEY_COLUMNS = ["_kn", "_kv"]
 # Chunks of rows without a time sort before every time bucket.
 _NULL_TIME_BASE = -(1 << 52)
@@ -78,22 +78,25 @@ def series_window(key: str = SYMBOL, time_col: str = TIME) -> WindowSpec:
     return Window.partitionBy(key).orderBy(*series_order(time_col))
 
 
-def chunk_id(time_col: str, chunk_seconds: int) -> Column:
+def chunk_id(time_col: str, chunk_seconds: int | Column) -> Column:
     """Chunk of a row: a long that never decreases along series order.
 
-    Rows with a time fall in buckets of ``chunk_seconds``; rows without one
-    (they sort first) are bucketed by the code points of the first two
-    characters of ``_id``, their next order key.
+    Rows with a time fall in buckets of ``chunk_seconds`` (a number, or a
+    column giving each row's width; a null width puts the whole series in
+    chunk 0).  Rows without a time (they sort first) are bucketed by the code
+    points of the first two characters of ``_id``, their next order key.
     """
+    seconds = chunk_seconds if isinstance(chunk_seconds, Column) else F.lit(chunk_seconds)
     micros = epoch_micros(time_col)
-    width = chunk_seconds * 1_000_000
-    timed = ((micros - F.pmod(micros, F.lit(width))) / width).cast("long")
+    width = seconds.cast("long") * 1_000_000
+    timed = ((micros - F.pmod(micros, width)) / width).cast("long")
     first = F.coalesce(F.ascii(F.substring("_id", 1, 1)), F.lit(0)).cast("long")
     second = F.coalesce(F.ascii(F.substring("_id", 2, 1)), F.lit(0)).cast("long")
     untimed = F.when(F.col("_id").isNull(), F.lit(_NULL_TIME_BASE - 1)).otherwise(
         F.lit(_NULL_TIME_BASE) + first * (1 << 21) + second
     )
-    return F.when(F.col(time_col).isNull(), untimed).otherwise(timed)
+    chunk = F.when(F.col(time_col).isNull(), untimed).otherwise(timed)
+    return F.when(seconds.isNull(), F.lit(0).cast("long")).otherwise(chunk)
 
 
 @dataclass
@@ -138,46 +141,77 @@ class SeriesLayout:
         return core.join(prefix, [*KEY_COLUMNS, "_target"])
 
 
-def choose_chunk_seconds(
+def hot_series(
     df: DataFrame,
     key: str = SYMBOL,
     time_col: str = TIME,
-    hot_rows: int = HOT_SERIES_ROWS,
-    target_rows: int = TARGET_CHUNK_ROWS,
-) -> int | None:
-    """Chunk width for the largest series, or None when no series is hot.
-
-    One aggregate over the key and time columns: rows of the largest series
-    and the overall time span.  The width aims at ``target_rows`` per chunk.
+    hot_rows: int | None = None,
+    target_rows: int | None = None,
+) -> list[tuple[bool, str, int]]:
+    """The series with more than ``hot_rows`` rows, each with a chunk width.
+
+    One aggregate over the key and time columns gives every series' row count
+    and time span; the width of a hot series aims at ``target_rows`` per
+    chunk (defaults: :data:`HOT_SERIES_ROWS`, :data:`TARGET_CHUNK_ROWS`).
+    Returned as ``(key is null, key or "", width in seconds)``; at
+    most ``rows / hot_rows`` entries, so the list is small whatever the data.
     The answer is remembered per input plan for the session, so jobs over the
     same input decide once; a stale answer only changes speed, never results,
-    because both layouts give the same rows.
+    because every layout gives the same rows.
     """
+    hot_rows = HOT_SERIES_ROWS if hot_rows is None else hot_rows
+    target_rows = TARGET_CHUNK_ROWS if target_rows is None else target_rows
     probe = df.select(key, time_col)
-    memo_key = (probe.semanticHash(), hot_rows, target_rows)
-    if memo_key in _CHUNK_DECISIONS:
-        return _CHUNK_DECISIONS[memo_key]
-    decision = _decide_chunk_seconds(probe, key, time_col, hot_rows, target_rows)
-    _CHUNK_DECISIONS[memo_key] = decision
-    return decision
+    memo_key = (probe.semanticHash(), key, hot_rows, target_rows)
+    if memo_key not in _HOT_SERIES:
+        _HOT_SERIES[memo_key] = _find_hot_series(probe, key, time_col, hot_rows, target_rows)
+    return _HOT_SERIES[memo_key]
 
 
-_CHUNK_DECISIONS: dict[tuple, int | None] = {}
+_HOT_SERIES: dict[tuple, list[tuple[bool, str, int]]] = {}
 
 
-def _decide_chunk_seconds(df: DataFrame, key: str, time_col: str, hot_rows: int, target_rows: int) -> int | None:
+def _find_hot_series(df: DataFrame, key: str, time_col: str, hot_rows: int, target_rows: int) -> list:
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(epoch_micros(time_col)).alias("lo"),
         F.max(epoch_micros(time_col)).alias("hi"),
     )
-    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if stats is None or stats["n"] is None or stats["n"] <= hot_rows:
+    hot = []
+    for row in per_key.where(F.col("n") > hot_rows).collect():
+        span = 1.0 if row["lo"] is None else max(1.0, (row["hi"] - row["lo"]) / 1_000_000)
+        width = max(MIN_CHUNK_SECONDS, int(span * target_rows / row["n"]))
+        hot.append((row[key] is None, row[key] or "", width))
+    return hot
+
+
+def with_chunk_widths(
+    df: DataFrame,
+    key: str = SYMBOL,
+    time_col: str = TIME,
+    chunk_seconds: int | None = None,
+    auto: bool = True,
+    min_seconds: int = 1,
+) -> DataFrame | None:
+    """Add ``_kn``, ``_kv`` (null-safe series key) and ``_width``, the chunk
+    width of the row's series, or return None when nothing is to be chunked.
+
+    With ``chunk_seconds`` every series gets that width.  Otherwise only hot
+    series (:func:`hot_series`) get one, through a broadcast of the small hot
+    list; all other series keep a null width, that is a single chunk.
+    """
+    keyed = df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
+    if chunk_seconds:
+        return keyed.withColumn("_width", F.lit(max(chunk_seconds, min_seconds)).cast("long"))
+    if not auto:
+        return None
+    hot = hot_series(df, key, time_col)
+    if not hot:
         return None
-    if stats["lo"] is None:
-        return MIN_CHUNK_SECONDS
-    span = max(1.0, (stats["hi"] - stats["lo"]) / 1_000_000)
-    return max(MIN_CHUNK_SECONDS, int(span * target_rows / stats["n"]))
+    widths = df.sparkSession.createDataFrame(hot, "_kn boolean, _kv string, _width long").withColumn(
+        "_width", F.greatest(F.col("_width"), F.lit(min_seconds).cast("long"))
+    )
+    return keyed.join(F.broadcast(widths), KEY_COLUMNS, "left")
 
 
 def layout(
@@ -193,20 +227,15 @@ def layout(
     """Arrange ``df`` for windows reaching ``before`` rows back, ``after`` rows
     ahead or ``time_range_seconds`` back in time.
 
-    With ``chunk_seconds`` the series are split into chunks of that width;
-    without it, :func:`choose_chunk_seconds` decides (``auto``), and series
-    that are not hot keep the plain layout.
+    With ``chunk_seconds`` every series is split into chunks of that width.
+    Without it (``auto``) only the hot series (:func:`hot_series`) are split,
+    each with its own width, and when no series is hot the plain layout is
+    used.
     """
-    if chunk_seconds is None and auto:
-        chunk_seconds = choose_chunk_seconds(df, key, time_col)
-    if not chunk_seconds:
+    keyed = with_chunk_widths(df, key, time_col, chunk_seconds, auto, max(time_range_seconds, 1))
+    if keyed is None:
         return SeriesLayout(df, key, time_col, False)
-    chunk_seconds = max(chunk_seconds, time_range_seconds, 1)
-    rows = (
-        df.withColumn("_kn", F.col(key).isNull())
-        .withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
-        .withColumn("_chunk", chunk_id(time_col, chunk_seconds))
-    )
+    rows = keyed.withColumn("_chunk", chunk_id(time_col, F.col("_width")))
     chunks = rows.select(*KEY_COLUMNS, "_chunk").distinct()
     chunks = chunks.withColumn("_ci", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy("_chunk")))
     targets = chunks.select(*KEY_COLUMNS, F.col("_ci").alias("_ti"), F.col("_chunk").alias("_target"))
@@ -229,9 +258,9 @@ def layout(
         pieces.append(halo(head.where(F.col("_r") <= after).drop("_r"), list(range(-after, 0))))
     if time_range_seconds:
         micros = epoch_micros(time_col)
-        width = chunk_seconds * 1_000_000
-        bucket_end = micros - F.pmod(micros, F.lit(width)) + width
-        recent = rows.where(micros >= bucket_end - time_range_seconds * 1_000_000)
+        width = F.col("_width") * 1_000_000
+        bucket_end = micros - F.pmod(micros, width) + width
+        recent = rows.where(F.col("_width").isNotNull() & (micros >= bucket_end - time_range_seconds * 1_000_000))
         pieces.append(halo(recent, [1]))
     frame = reduce(lambda a, b: a.unionByName(b), [p.select(*pieces[0].columns) for p in pieces])
     return SeriesLayout(frame, key, time_col, True)
@@ -611,12 +640,8 @@ def exponential_moving_average(valid: DataFrame, span: int = 10, chunk_seconds:
     return ordered.mapInPandas(_ema_partitions(alpha), schema)
 
 
-def _with_chunk_keys(df: DataFrame, key: str, time_col: str, chunk_seconds: int) -> DataFrame:
-    return (
-        df.withColumn("_kn", F.col(key).isNull())
-        .withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
-        .withColumn("_chunk", chunk_id(time_col, chunk_seconds))
-    )
+def _keyed(df: DataFrame, key: str = SYMBOL) -> DataFrame:
+    return df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
 
 
 def update_moving_average(
@@ -624,7 +649,7 @@ def update_moving_average(
     added: DataFrame,
     before: int = 1,
     after: int = 1,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int | None = None,
     out: str = "movingAverage",
     full_fraction: float | None = None,
 ) -> DataFrame:
@@ -632,8 +657,10 @@ def update_moving_average(
     what the new rows can change.
 
     ``current`` holds rows with their averages in ``out``; ``added`` holds new
-    rows without.  Both carry ``tx_ts``.  Series are cut into time chunks; a
-    new row can only change rows of its own chunk and of the nearest non-empty
+    rows without.  Both carry ``tx_ts``.  Hot series of ``current`` are cut
+    into time chunks (every series, with ``chunk_seconds``); other series are
+    one chunk each.  A new row can only change rows of its own chunk and of
+    the nearest non-empty
     chunk on either side (a row's neighbours lie in its chunk or the adjacent
     non-empty ones), so those *affected* chunks are recomputed, with one more
     chunk on each side as context, and every other row is carried over as it
@@ -643,10 +670,19 @@ def update_moving_average(
     chunks (one aggregate over the small chunk table decides) is applied by a
     single full pass instead, which is then cheaper than the bookkeeping.
     """
-    keyed_current = _with_chunk_keys(current, SYMBOL, TIME, chunk_seconds)
+    if chunk_seconds:
+        keyed_current = with_chunk_widths(current, chunk_seconds=chunk_seconds)
+        keyed_added = with_chunk_widths(added, chunk_seconds=chunk_seconds)
+    else:
+        hot = hot_series(current)
+        widths = current.sparkSession.createDataFrame(hot, "_kn boolean, _kv string, _width long")
+        keyed_current = _keyed(current).join(F.broadcast(widths), KEY_COLUMNS, "left")
+        keyed_added = _keyed(added).join(F.broadcast(widths), KEY_COLUMNS, "left")
+    keyed_current = keyed_current.withColumn("_chunk", chunk_id(TIME, F.col("_width"))).drop("_width")
     # The batch and the chunk table are small and read several times below:
     # checkpoint them once to the shared checkpoint folder.
-    keyed_added = _with_chunk_keys(added, SYMBOL, TIME, chunk_seconds).checkpoint(eager=True)
+    keyed_added = keyed_added.withColumn("_chunk", chunk_id(TIME, F.col("_width"))).drop("_width")
+    keyed_added = keyed_added.checkpoint(eager=True)
     chunk_cols = [*KEY_COLUMNS, "_chunk"]
     chunks = keyed_current.select(*chunk_cols).unionByName(keyed_added.select(*chunk_cols)).distinct()
     chunks = chunks.withColumn(
