@@ -328,15 +328,30 @@ def test_tick_ingest_survives_restarts(spark, folder):
 
 
 def test_reload_twice_equals_once(spark, folder):
-    from tickframe.sources.sinks import reload_collection
+    from tickframe.sources.sinks import VersionedTable, reload_collection
 
     target = work_dir(spark, "test_reload")
     lines = read_table(spark, folder, "tick_docs")
     first = reload_collection(lines, target)
-    n1 = spark.read.parquet(target).count()
+    once = VersionedTable(spark, target).read()
+    rows_once = once.collect()
     second = reload_collection(lines, target)
-    assert first == second and first["malformed"] > 0
-    assert spark.read.parquet(target).count() == n1 == first["loaded"]
+    twice = VersionedTable(spark, target).read()
+    assert (first["loaded"], first["malformed"]) == (second["loaded"], second["malformed"])
+    assert first["malformed"] > 0 and second["version"] == first["version"] + 1
+    assert len(rows_once) == twice.count() == first["loaded"]
+    assert twice.exceptAll(once).count() == 0
+
+
+def test_writers_refuse_foreign_paths(spark, folder):
+    from tickframe.sources.sinks import archive_by_day
+
+    foreign = work_dir(spark, "test_foreign")
+    spark.createDataFrame([("not ours",)], "value string").write.text(foreign)
+    parsed = read_table(spark, folder, "ticks").limit(5).withColumn("tx_ts", F.current_timestamp())
+    with pytest.raises(ValueError):
+        archive_by_day(parsed, foreign)
+    assert spark.read.text(foreign).count() == 1
 
 
 def test_upsert_is_idempotent(spark, folder):

@@ -65,7 +65,7 @@ def symbol_ticks(spark: SparkSession, folder: str, symbol: str | None = None) ->
 def deduplicated_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Write the collection with one row per ``_id`` and read it back."""
     out = work_dir(spark, "dedupe_ticks")
-    quality.dedupe_ticks(_ticks(spark, folder)).write.mode("overwrite").parquet(out)
+    quality.dedupe_ticks(_ticks(spark, folder)).write.parquet(out)
     return spark.read.schema(TICK_SCHEMA).parquet(out)
 
 
@@ -78,7 +78,7 @@ def validated_ticks(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "validate_ticks")
     checked = quality.validate_ticks(_ticks(spark, folder))
     table = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(out)
+    checked.withColumn("table", table).write.partitionBy("table").parquet(out)
     return spark.read.parquet(out).drop("table").select(
         "_id", "company_symbol", "company_name", "price", "tx_ts", "reason"
     )
@@ -92,7 +92,7 @@ def parsed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = work_dir(spark, "parse_tick_documents")
     parsed = documents.parse_tick_documents(read_table(spark, folder, "tick_docs"), keep_text=True)
-    parsed.write.mode("overwrite").partitionBy("status").parquet(out)
+    parsed.write.partitionBy("status").parquet(out)
     return spark.read.parquet(out).select(
         "line_no", "status", "_id", "company_symbol", "company_name", "price", "tx_time"
     )
@@ -103,7 +103,7 @@ def reload_from_dump(spark: SparkSession, folder: str) -> DataFrame:
     target = work_dir(spark, "reload_collection")
     lines = read_table(spark, folder, "tick_docs")
     sinks.reload_collection(lines, target)
-    return spark.read.schema(TICK_SCHEMA).parquet(target)
+    return sinks.VersionedTable(spark, target).read(schema=TICK_SCHEMA)
 
 
 def document_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +126,9 @@ def replace_by_id(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("movingAverage", F.lit(None).cast("double"))
     )
     good, bad = sinks.split_updates(read_table(spark, folder, "tick_updates"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.parquet(f"{out}/quarantine")
     sinks.require_new_path(f"{out}/collection", table_path(folder, "ticks"))
-    sinks.upsert_replace(target, good).write.mode("overwrite").parquet(f"{out}/collection")
+    sinks.upsert_replace(target, good).write.parquet(f"{out}/collection")
     return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/collection")
 
 

@@ -78,7 +78,7 @@ def streamed_company_maxima(spark: SparkSession, folder: str) -> DataFrame:
     """Highest inserted price per company name, kept current by a stream."""
     base = work_dir(spark, "stream_company_max_price")
     _drain(feeds.start_company_max_price(spark, stream_source(folder, "tick_changes"), f"{base}/result", f"{base}/checkpoint"))
-    return spark.read.schema("_id string, maxprice double").parquet(f"{base}/result")
+    return spark.read.schema("_id string, maxprice double, bucket long").parquet(f"{base}/result").drop("bucket")
 
 
 def streamed_late_inserts(spark: SparkSession, folder: str) -> DataFrame:

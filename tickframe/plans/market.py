@@ -55,5 +55,5 @@ def generated_stock_data(spark: SparkSession, folder: str) -> DataFrame:
     words = read_table(spark, folder, "name_words")
     out = work_dir(spark, "generate_stock_data")
     ticks = generator.generate_stock_data(spark, words, _securities_per_word_list(words), GENERATED_STEPS, START, SEED)
-    ticks.write.mode("overwrite").parquet(out)
+    ticks.write.parquet(out)
     return spark.read.schema("_id string, company_symbol string, company_name string, price double, tx_time string").parquet(out)

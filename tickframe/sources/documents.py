@@ -56,14 +56,15 @@ def loaded_ticks(lines: DataFrame) -> DataFrame:
 def infer_document_schema(spark: SparkSession, lines: DataFrame, staging_path: str) -> DataFrame:
     """Merged schema of schemaless documents, one row per top-level field.
 
-    The lines are written once as text to ``staging_path`` and read back with
+    The lines are written once as text to ``staging_path`` (a new folder)
+    and read back with
     Spark's JSON reader at a sampling ratio of 1, so schema inference is a
     distributed job over every document.  Malformed lines are dropped from the
     inference.  Types merge as the JSON reader merges them: whole numbers give
     ``bigint``, any fraction ``double``, mixed kinds ``string``, objects
     ``struct`` with fields sorted by name.
     """
-    lines.select("doc").where(F.trim("doc") != "").write.mode("overwrite").text(staging_path)
+    lines.select("doc").where(F.trim("doc") != "").write.text(staging_path)
     schema = (
         spark.read.option("samplingRatio", "1.0")
         .option("mode", "DROPMALFORMED")

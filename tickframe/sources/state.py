@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.changes import current_documents, latest_events, merge_state
+from tickframe.sources.sinks import claim_table
 
 STATE_SCHEMA = (
     "_id string, company_symbol string, company_name string, price double, tx_time string, "
@@ -72,6 +73,7 @@ class DocumentState:
                 in_touched = in_touched | F.col("id_day").isNull()
             merged = merge_state(stored.where(in_touched).select(*STATE_COLUMNS), events)
         staged = merged.select(*STATE_COLUMNS).withColumn("id_day", id_day(F.col("_id"))).checkpoint(eager=True)
+        claim_table(self.spark, self.path)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
