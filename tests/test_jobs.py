@@ -385,3 +385,14 @@ def test_chunked_plan_limits_edge_rows_before_the_exchange(spark, folder):
     plan = _plan(analytics.tick_return_series(spark, folder, chunk_seconds=3600))
     assert "WindowGroupLimit" in plan
     assert "hashpartitioning(_kn" in plan
+
+
+@pytest.mark.parametrize("chunk_seconds", [None, 60])
+def test_dedupe_inside_the_window_equals_drop_duplicates(spark, folder, chunk_seconds):
+    from tickframe.operators import series
+
+    ticks = read_table(spark, folder, "ticks")
+    inside = series.enrich_ticks(ticks, chunk_seconds=chunk_seconds, dedupe=True)
+    separate = series.enrich_ticks(ticks.dropDuplicates(["_id"]), chunk_seconds=chunk_seconds)
+    assert inside.count() == ticks.select("_id").distinct().count()
+    assert inside.exceptAll(separate).count() == 0 and separate.exceptAll(inside).count() == 0

@@ -322,25 +322,41 @@ def moving_average(
     time_col: str = TIME,
     out: str = "movingAverage",
     chunk_seconds: int | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Mean of ``value`` over the ``before`` previous, the current and the ``after``
     next rows of each series.
 
     Frames shrink at the ends of a series, nulls are skipped and an all-null
     frame gives null.  Null keys form one series, as ``partitionBy`` groups them.
+    With ``dedupe``, copies of a document (same ``_id``, hence same values) are
+    dropped first, inside the same exchange and sort.
     """
     lay = layout(df, before, after, key=key, time_col=time_col, chunk_seconds=chunk_seconds)
+    frame = lay.frame
+    if dedupe:
+        same = F.lag("_id").over(lay.window()) == F.col("_id")
+        frame = frame.withColumn("_same_as_prev", same).where(
+            ~F.coalesce(F.col("_same_as_prev"), F.lit(False))
+        ).drop("_same_as_prev")
     w = lay.window().rowsBetween(-before, after)
-    return lay.finish(lay.frame.withColumn(out, F.avg(value).over(w)))
+    return lay.finish(frame.withColumn(out, F.avg(value).over(w)))
 
 
-def enrich_ticks(ticks: DataFrame, before: int = 1, after: int = 1, chunk_seconds: int | None = None) -> DataFrame:
+def enrich_ticks(
+    ticks: DataFrame,
+    before: int = 1,
+    after: int = 1,
+    chunk_seconds: int | None = None,
+    dedupe: bool = False,
+) -> DataFrame:
     """Replace ``tx_time`` by its parsed timestamp and add ``movingAverage``.
 
-    Keeps every row (repeats included) and every other column as it is.
+    Keeps every row (repeats included, unless ``dedupe``) and every other
+    column as it is.
     """
     parsed = with_parsed_time(ticks)
-    averaged = moving_average(parsed, before=before, after=after, chunk_seconds=chunk_seconds)
+    averaged = moving_average(parsed, before=before, after=after, chunk_seconds=chunk_seconds, dedupe=dedupe)
     return averaged.withColumn("tx_time", F.col(TIME)).drop(TIME)
 
 

@@ -141,7 +141,7 @@ def enrich_and_write_back(spark: SparkSession, folder: str, target: str | None =
     source = table_path(folder, "ticks")
     target = target or work_dir(spark, "enrich_write_back")
     sinks.require_new_path(target, source)
-    enriched = series.enrich_ticks(quality.dedupe_ticks(_ticks(spark, folder)))
+    enriched = series.enrich_ticks(_ticks(spark, folder), dedupe=True)
     table = sinks.VersionedTable(spark, target)
     current = table.read(schema=ENRICHED_SCHEMA)
     new = enriched if current is None else sinks.upsert_replace(current, enriched)
