@@ -394,5 +394,9 @@ def test_dedupe_inside_the_window_equals_drop_duplicates(spark, folder, chunk_se
     ticks = read_table(spark, folder, "ticks")
     inside = series.enrich_ticks(ticks, chunk_seconds=chunk_seconds, dedupe=True)
     separate = series.enrich_ticks(ticks.dropDuplicates(["_id"]), chunk_seconds=chunk_seconds)
-    assert inside.count() == ticks.select("_id").distinct().count()
-    assert inside.exceptAll(separate).count() == 0 and separate.exceptAll(inside).count() == 0
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    got = rows(inside)
+    assert len(got) == ticks.select("_id").distinct().count()
+    assert got == rows(separate)
