@@ -3,7 +3,7 @@
 The package is a set of plain functions from DataFrame to DataFrame, grouped as
 
 * ``tickframe.functions``  column expressions (time parsing and formatting, JSON
-  document fields, seeded random draws);
+  document fields);
 * ``tickframe.sources``    declared schemas, readers, loaders and table writers;
 * ``tickframe.operators``  batch operators: moving averages and other series
   windows, aggregations, data-quality checks, change-feed folding and the
