@@ -236,7 +236,10 @@ def layout(
     if keyed is None:
         return SeriesLayout(df, key, time_col, False)
     rows = keyed.withColumn("_chunk", chunk_id(time_col, F.col("_width")))
-    chunks = rows.select(*KEY_COLUMNS, "_chunk").distinct()
+    # Series without a width are one chunk and need no halo: only the rows of
+    # split series take part in the chunk table and the edge extraction.
+    split = rows.where(F.col("_width").isNotNull())
+    chunks = split.select(*KEY_COLUMNS, "_chunk").distinct()
     chunks = chunks.withColumn("_ci", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy("_chunk")))
     targets = chunks.select(*KEY_COLUMNS, F.col("_ci").alias("_ti"), F.col("_chunk").alias("_target"))
 
@@ -251,16 +254,16 @@ def layout(
     if before:
         # dense_rank keeps exact copies together; "<= before" is planned as a
         # per-task group limit ahead of the exchange.
-        tail = rows.withColumn("_r", F.dense_rank().over(within.orderBy(*_reverse_series_order(time_col))))
+        tail = split.withColumn("_r", F.dense_rank().over(within.orderBy(*_reverse_series_order(time_col))))
         pieces.append(halo(tail.where(F.col("_r") <= before).drop("_r"), list(range(1, before + 1))))
     if after:
-        head = rows.withColumn("_r", F.dense_rank().over(within.orderBy(*series_order(time_col))))
+        head = split.withColumn("_r", F.dense_rank().over(within.orderBy(*series_order(time_col))))
         pieces.append(halo(head.where(F.col("_r") <= after).drop("_r"), list(range(-after, 0))))
     if time_range_seconds:
         micros = epoch_micros(time_col)
         width = F.col("_width") * 1_000_000
         bucket_end = micros - F.pmod(micros, width) + width
-        recent = rows.where(F.col("_width").isNotNull() & (micros >= bucket_end - time_range_seconds * 1_000_000))
+        recent = split.where(micros >= bucket_end - time_range_seconds * 1_000_000)
         pieces.append(halo(recent, [1]))
     frame = reduce(lambda a, b: a.unionByName(b), [p.select(*pieces[0].columns) for p in pieces])
     return SeriesLayout(frame, key, time_col, True)
