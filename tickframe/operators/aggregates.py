@@ -113,6 +113,21 @@ def daily_bars(clean: DataFrame) -> DataFrame:
     return ohlc_bars(clean, utc_day(TIME), "trade_day")
 
 
+def daily_coverage(valid: DataFrame) -> DataFrame:
+    """Minutes with at least one tick, per symbol and UTC day, and the share
+    of the day's 1,440 minutes they cover: how complete each symbol's feed is.
+
+    Copies of a tick fall in the same minute, so no de-duplication is needed;
+    the distinct (symbol, minute) pairs are reduced on the map side first.
+    """
+    minutes = valid.select(SYMBOL, floor_to_seconds(TIME, 60).alias("_minute")).distinct()
+    return (
+        minutes.groupBy(SYMBOL, utc_day("_minute").alias("trade_day"))
+        .agg(F.count(F.lit(1)).alias("active_minutes"))
+        .withColumn("coverage", F.col("active_minutes") / F.lit(1440.0))
+    )
+
+
 def daily_close_change(clean: DataFrame) -> DataFrame:
     """Daily close per symbol and its change against the previous trading day.
 

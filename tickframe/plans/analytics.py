@@ -95,6 +95,11 @@ def daily_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     return agg.daily_bars(series.clean_ticks(_ticks(spark, folder)))
 
 
+def coverage_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes with ticks per symbol and UTC day, and the share of the day they cover."""
+    return agg.daily_coverage(series.valid_ticks(_ticks(spark, folder)))
+
+
 def daily_close_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Daily close per symbol and its change against the previous trading day.
 
