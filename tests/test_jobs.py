@@ -400,3 +400,19 @@ def test_dedupe_inside_the_window_equals_drop_duplicates(spark, folder, chunk_se
     got = rows(inside)
     assert len(got) == ticks.select("_id").distinct().count()
     assert got == rows(separate)
+
+
+def test_company_maxima_stream_over_several_batches(spark, folder):
+    changes = read_table(spark, folder, "tick_changes")
+    base = work_dir(spark, "test_company_max")
+    source, result, ckpt = f"{base}/feed", f"{base}/result", f"{base}/checkpoint"
+    changes.repartition(3).write.parquet(source)
+    query = streams.start_company_max_price(spark, source, result, ckpt, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    got = spark.read.schema("_id string, maxprice double, bucket long").parquet(result).drop("bucket").toPandas()
+    expected = duckdb_frame(Path(folder), reference_sql("stream_company_max_price"))
+    assert len(got) == len(expected)
+    assert dict(zip(got["_id"].fillna("<null>"), got["maxprice"])) == dict(
+        zip(expected["_id"].fillna("<null>"), expected["maxprice"])
+    )
