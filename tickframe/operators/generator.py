@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import format_utc
-from tickframe.operators.joins import broadcast_if_small
+from tickframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 KINDS = ("adjective", "noun", "ending")
 OPEN_CENTS_MIN = 100
@@ -61,9 +61,12 @@ def build_securities(spark: SparkSession, words: DataFrame, n: int = 10, seed: i
         if size == 0:
             raise ValueError(f"no {kind} entries in the word list")
         pick = F.pmod(draw(seed, kind, F.col("security_id")), F.lit(size))
-        table = broadcast_if_small(
-            lines.where(F.col("kind") == kind).select(F.col("idx").alias(f"_{kind}_idx"), F.col("word").alias(kind))
+        table = lines.where(F.col("kind") == kind).select(
+            F.col("idx").alias(f"_{kind}_idx"), F.col("word").alias(kind)
         )
+        # The exact count above bounds the list: broadcast it when small.
+        if size <= BROADCAST_ROW_LIMIT:
+            table = F.broadcast(table)
         securities = securities.withColumn(f"_{kind}_idx", pick).join(table, f"_{kind}_idx").drop(f"_{kind}_idx")
     return securities.select(
         "security_id",
