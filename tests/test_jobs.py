@@ -416,3 +416,22 @@ def test_company_maxima_stream_over_several_batches(spark, folder):
     assert dict(zip(got["_id"].fillna("<null>"), got["maxprice"])) == dict(
         zip(expected["_id"].fillna("<null>"), expected["maxprice"])
     )
+
+
+def test_state_table_refuses_foreign_paths(spark, folder):
+    foreign = work_dir(spark, "test_foreign_state")
+    spark.createDataFrame([("not ours",)], "value string").write.text(foreign)
+    with pytest.raises(ValueError):
+        DocumentState(spark, foreign).merge(read_table(spark, folder, "tick_changes").limit(10))
+    assert spark.read.text(foreign).count() == 1
+
+
+def test_versioned_table_keeps_earlier_versions(spark):
+    from tickframe.sources.sinks import VersionedTable
+
+    table = VersionedTable(spark, work_dir(spark, "test_versions"))
+    first = table.commit(spark.range(3), "a")
+    second = table.commit(spark.range(5), "b")
+    assert (first, second) == (0, 1)
+    assert table.read().count() == 5 and table.read(version=0).count() == 3
+    assert table.applied("a") and not table.applied("c")
