@@ -435,3 +435,15 @@ def test_versioned_table_keeps_earlier_versions(spark):
     assert (first, second) == (0, 1)
     assert table.read().count() == 5 and table.read(version=0).count() == 3
     assert table.applied("a") and not table.applied("c")
+
+
+def test_read_collection_from_json_lines(spark, folder):
+    from tickframe.sources.tables import TICK_SCHEMA, read_collection
+
+    ticks = read_table(spark, folder, "ticks")
+    path = work_dir(spark, "test_json_collection")
+    ticks.write.json(path)
+    back = read_collection(spark, path, fmt="json")
+    assert back.schema == TICK_SCHEMA
+    got = sorted(tuple(r) for r in back.fillna("").collect())
+    assert got == sorted(tuple(r) for r in ticks.fillna("").collect())
