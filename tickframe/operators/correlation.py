@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 SYMBOL = "company_symbol"
 BLOCK_SIZE = 64
+# Memory aimed at for one dense (minutes x symbols) block matrix.
+BLOCK_MATRIX_BYTES = 64 * 1024 * 1024
 
 
 def minute_returns(bars: DataFrame) -> DataFrame:
@@ -99,16 +101,24 @@ def _pair_stats(min_n: int):
     return stats
 
 
-def pairwise_return_correlation(returns: DataFrame, min_n: int = 30, block_size: int = BLOCK_SIZE) -> DataFrame:
+def pairwise_return_correlation(
+    returns: DataFrame, min_n: int = 30, block_size: int | None = None
+) -> DataFrame:
     """Pearson correlation of the returns of every pair of symbols ``a < b``.
 
     ``n`` counts the minutes where both have a return; pairs with ``n`` below
-    ``min_n`` or a constant series are left out.
+    ``min_n`` or a constant series are left out.  Without ``block_size`` the
+    blocks are sized from the number of distinct minutes so that one dense
+    block matrix stays near :data:`BLOCK_MATRIX_BYTES` (at most
+    :data:`BLOCK_SIZE` symbols, at least 8).
     """
     # Returns (one row per symbol and minute) are far smaller than ticks and
     # are read twice, to size the blocks and to fill them: checkpoint them.
     returns = returns.checkpoint(eager=True)
     n_symbols = returns.select(SYMBOL).distinct().count()
+    if block_size is None:
+        n_minutes = max(1, returns.select("minute_start").distinct().count())
+        block_size = int(min(BLOCK_SIZE, max(8, BLOCK_MATRIX_BYTES // (8 * n_minutes))))
     n_blocks = max(1, math.ceil(n_symbols / block_size))
     blocked = returns.withColumn("_block", F.pmod(F.xxhash64(SYMBOL), F.lit(n_blocks)).cast("int"))
     others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
