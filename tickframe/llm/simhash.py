@@ -282,3 +282,18 @@ def near_duplicates(
     return marks.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The document with the smallest id of every component, unchanged.
+
+    Rows that repeat an id count as one document, of which one row stays.  Rows
+    with a null id cannot be told apart and all stay.  Options are those of
+    :func:`near_duplicates`."""
+    found = staged(near_duplicates(docs, id_column, text_column, **options), "near-duplicates")
+    copies = staged(found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy")).distinct(), "copies")
+    kept = docs.join(copies, docs[id_column] == copies["_copy"], "left_anti")
+    if found.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
+        return kept
+    named, unnamed = kept.where(F.col(id_column).isNotNull()), kept.where(F.col(id_column).isNull())
+    return named.dropDuplicates([id_column]).unionByName(unnamed)
