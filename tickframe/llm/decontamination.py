@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.staging import map_texts
+
 SPAN = 10
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
@@ -195,7 +197,7 @@ def benchmark_overlap(
         return run
 
     for index in item_blocks(items, item_id_column, item_text_column, block_bytes):
-        result = result.mapInArrow(search(index), schema)
+        result = map_texts(result, search(index), schema)
     return result.drop("text")
 
 
@@ -218,5 +220,5 @@ def without_benchmark_passages(
         return run
 
     for index in item_blocks(items, item_id_column, item_text_column, block_bytes):
-        docs = docs.mapInArrow(clean(index), docs.schema)
+        docs = map_texts(docs, clean(index), docs.schema)
     return docs

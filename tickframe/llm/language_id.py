@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickframe.llm.staging import staged
+from tickframe.llm.staging import map_texts, staged
 
 # Documents of each declared language that the trigram model is fitted on.
 SAMPLE_PER_LANGUAGE = 1_000
@@ -74,7 +74,7 @@ def fit_trigrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
         at = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals.ravel()[at])], names=["cell", "n"])
 
-    counted = labelled.select("language", "text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    counted = map_texts(labelled.select("language", "text"), count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     found = counted.toPandas()  # at most one row for each language and cell
     counts = np.full(len(languages) * CELLS, 0.5)
     counts[found["cell"].to_numpy(np.int64)] += found["n"].to_numpy()
@@ -125,7 +125,7 @@ def text_likelihoods(evidence: DataFrame, model: np.ndarray) -> DataFrame:
             )
 
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in kept)
-    return evidence.mapInArrow(score, f"{schema}, likelihood array<double>, letters long")
+    return map_texts(evidence, score, f"{schema}, likelihood array<double>, letters long")
 
 
 def _normalised(counts: Column) -> Column:

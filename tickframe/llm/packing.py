@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickframe.llm.numbering import ROWS_PER_CHUNK, numbered
-from tickframe.llm.staging import staged
+from tickframe.llm.staging import map_texts, staged
 
 SEQUENCE_TOKENS = 2048
 
@@ -201,7 +201,7 @@ def pack_documents(
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     pieces = staged(
-        chosen.mapInArrow(cut, schema).withColumn("class", F.ceil(F.col("length") / CLASS_TOKENS).cast("int")),
+        map_texts(chosen, cut, schema).withColumn("class", F.ceil(F.col("length") / CLASS_TOKENS).cast("int")),
         "token-pieces",
     )
     histogram = {row["class"]: row["n"] for row in pieces.groupBy("class").agg(F.count("*").alias("n")).collect()}

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.staging import map_texts
+
 # Pages compared in one run of neighbours, and the most runs there are.
 SLICE_PAGES = 2_000
 MOST_SLICES = 20_000
@@ -261,8 +263,8 @@ def page_texts(
 
     kinds = dict(chosen.dtypes)
     ids = f"page_id {kinds['page_id']}, url string"
-    parsed = chosen.mapInArrow(
-        parse, f"slice int, key string, {ids}, lines array<struct<text:string,kind:tinyint>>, guest boolean"
+    parsed = map_texts(
+        chosen, parse, f"slice int, key string, {ids}, lines array<struct<text:string,kind:tinyint>>, guest boolean"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,4 +304,4 @@ def page_texts(
             yield packed(part)
 
     ordered = parsed.repartition("slice").sortWithinPartitions("slice", "key", "guest", "page_id")
-    return ordered.mapInArrow(compare, f"{ids}, text string").withColumn("n_chars", F.length("text").cast("long"))
+    return map_texts(ordered, compare, f"{ids}, text string").withColumn("n_chars", F.length("text").cast("long"))

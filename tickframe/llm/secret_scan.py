@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.staging import staged
+from tickframe.llm.staging import map_texts, staged
 
 # Labelled findings the forest is fitted on, by label.
 TRAINING_FINDINGS = 10_000
@@ -128,7 +128,7 @@ def candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
             )
 
     schema = f"doc_id {kinds['doc_id']}, text_key long, start long, length long, features array<double>, label int"
-    return docs.select("doc_id", "text_key", "text").mapInArrow(scan, schema)
+    return map_texts(docs.select("doc_id", "text_key", "text"), scan, schema)
 
 
 def judged(findings: DataFrame, labelled: DataFrame, training_findings: int = TRAINING_FINDINGS) -> DataFrame:
@@ -197,4 +197,4 @@ def without_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     key = F.xxhash64(F.col(text_column).cast("string"))
     joined = docs.join(spans, key == spans["_text_key"], "left").drop("_text_key")
-    return joined.mapInArrow(mask, docs.schema)
+    return map_texts(joined, mask, docs.schema)

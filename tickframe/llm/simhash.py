@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.staging import staged
+from tickframe.llm.staging import map_texts, staged
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -92,7 +92,7 @@ def with_fingerprints(
             )
 
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return chosen.mapInArrow(compute, "doc_id long, fingerprint long")
+    return map_texts(chosen, compute, "doc_id long, fingerprint long")
 
 
 def bit_statistics(marks: DataFrame) -> tuple[int, np.ndarray]:

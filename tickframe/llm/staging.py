@@ -20,3 +20,19 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Documents handed to a Python worker at a time.  Texts may be long, and a batch is
+# held by Spark and by the worker at once.
+TEXTS_PER_BATCH = 1_000
+
+
+def map_texts(df: DataFrame, function, schema) -> DataFrame:
+    """``df.mapInArrow`` with batches small enough for long texts.
+
+    The batch size is a setting of the session; it is only ever lowered."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+    return df.mapInArrow(function, schema)
