@@ -56,7 +56,7 @@ def telling_words(rows: DataFrame, categories: list[str], per_category: int) ->
     counts = staged(seen.groupBy("term").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).where("n >= 5"), "word-counts")
     chosen: set[str] = set()
     for category in categories:
-        n, positive = float(totals["n"]), float(totals[category] or 0)
+        n, positive = float(max(totals["n"], 1)), float(totals[category] or 0)
         expected = F.col("n") * positive / n
         spread = expected * (1 - positive / n) * (1 - F.col("n") / n) + 1e-9
         strength = (F.col(category) - expected) * (F.col(category) - expected) / spread
