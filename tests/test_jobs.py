@@ -197,12 +197,13 @@ def test_build_ticks_walks_by_at_most_a_tenth_of_a_percent(spark, folder):
 
 
 def test_generated_stock_data(spark, folder):
-    out = market.generated_stock_data(spark, folder).toPandas()
+    out = market.generated_stock_data(spark, folder, n=700, steps=5).toPandas()
+    assert len(out) == 700 * 5  # securities without a free symbol included
     assert list(out.columns) == ["_id", "company_symbol", "company_name", "price", "tx_time"]
     assert out["_id"].is_unique
     per_symbol = out.groupby("company_symbol")["company_name"].nunique()
     assert (per_symbol == 1).all()
-    assert out["company_symbol"].notna().all()
+    assert (out.groupby("tx_time").size() == 700).all() and out["tx_time"].nunique() == 5
 
 
 def test_minute_bars_stream_never_exceeds_the_exact_bars(spark, folder):

@@ -44,19 +44,24 @@ def number_or_null(raw: Column) -> Column:
     return F.when(numeric, text.try_cast("double"))
 
 
+# The JSON reader accepts single quotes and NaN unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_document(doc: Column) -> Column:
     """Struct of the raw document fields plus the corrupt-record marker."""
-    return F.from_json(doc, RAW_DOC_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(doc, RAW_DOC_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT})
+
+
+def is_one_object(doc: Column) -> Column:
+    """Whether a line is one valid JSON object and nothing else.
+
+    The JSON reader stops after the first complete value.  The line is therefore
+    read as a field of a larger object whose last field must still be found."""
+    wrapped = F.from_json(F.concat(F.lit('{"line":'), doc, F.lit(',"end of line":1}')), "line string, `end of line` int", STRICT)
+    return F.coalesce(doc.rlike(r"\A\s*\{") & (wrapped["end of line"] == 1), F.lit(False))
 
 
 def is_malformed(doc: Column, parsed: Column) -> Column:
-    """Blank lines, invalid JSON and JSON that is not an object."""
-    # The JSON reader stops after the first complete value, so text after the
-    # closing brace is checked here: a document line must end with it.
-    return (
-        doc.isNull()
-        | (F.trim(doc) == "")
-        | ~doc.rlike(r"\}\s*\z")
-        | parsed.isNull()
-        | parsed[CORRUPT].isNotNull()
-    )
+    """Blank lines, invalid JSON and JSON that is not one object."""
+    return ~is_one_object(doc) | parsed.isNull() | parsed[CORRUPT].isNotNull()

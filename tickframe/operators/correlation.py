@@ -86,7 +86,8 @@ def _pair_stats(min_n: int):
             cov = sxy - sx * sy / n
             corr = cov / np.sqrt(var_x * var_y)
         rel = 1e-15
-        ok = (n >= min_n) & (var_x > rel * qa) & (var_y > rel * qb)
+        # A series that is flat over the common minutes leaves rounding noise only.
+        ok = (n >= min_n) & (var_x > np.maximum(rel * qa, 1e-12 * sxx)) & (var_y > np.maximum(rel * qb, 1e-12 * syy))
         rows = []
         for i, j in zip(*np.nonzero(ok)):
             s1, s2 = cols_a[i], cols_b[j]

@@ -229,7 +229,7 @@ def build_ticks(
     seed: int = 0,
     volatility: int = 1,
 ) -> DataFrame:
-    """Random-walk ticks: one row per security with a symbol and step 1..``steps``.
+    """Random-walk ticks: one row per security and step 1..``steps``.
 
     A move is a seeded integer ppm uniform in ``-1000 v .. 1000 v``; prices are
     compounded from ``open_cents`` as in :func:`compound_moves` and the opening
@@ -240,9 +240,7 @@ def build_ticks(
         raise ValueError("steps must be positive")
     width = int(round(1000 * volatility))
     chunks, step_values = _steps(steps)
-    listed = securities.where(F.col("company_symbol").isNotNull()).select(
-        "security_id", "company_symbol", "company_name", "open_cents"
-    )
+    listed = securities.select("security_id", "company_symbol", "company_name", "open_cents")
     expanded = (
         listed.withColumn("_chunk", chunks)
         .withColumn("step", step_values)

@@ -609,26 +609,35 @@ def _ema_partitions(alpha: float):
     return scan
 
 
-# Rows of history a chunk starts its exponential average from: the weight
-# of anything older, (1 - alpha) ** 400 for span 10, is below 1e-34.
-EMA_WARMUP_ROWS = 400
+def _ema_chunks(alpha: float):
+    """Each chunk's share of the average over sorted, chunk-clustered rows:
+    ``_own`` as if nothing came before the chunk, and ``_weight``, how much the
+    average before it still counts."""
 
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk, own, weight, place = None, 0.0, 1.0, 0
+        for pdf in batches:
+            out = []
+            for *key, price in zip(*(pdf[c] for c in [*KEY_COLUMNS, "_target", "price"])):
+                if key != chunk:
+                    chunk, own, weight, place = key, 0.0, 1.0, 0
+                own = alpha * price + (1.0 - alpha) * own
+                weight *= 1.0 - alpha
+                place += 1
+                out.append((own, weight, place))
+            yield pdf.assign(**{name: [o[i] for o in out] for i, name in enumerate(("_own", "_weight", "_place"))})
 
-def _ema_chunk(alpha: float):
-    """EMA of one chunk group: warm up over its halo rows, emit its own rows."""
+    return scan
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([TIME, "_id"], kind="mergesort")
-        prices = pdf["price"].tolist()
-        out = []
-        ema = None
-        for p in prices:
-            ema = p if ema is None else alpha * p + (1.0 - alpha) * ema
-            out.append(ema)
-        pdf = pdf.assign(ema=out)
-        return pdf[pdf["_core"]][["_id", SYMBOL, TIME, "price", "ema"]]
 
-    return run
+def _ema_carry(ends: pd.DataFrame) -> pd.DataFrame:
+    """The average before each chunk of a series; the series starts at its first price."""
+    ends = ends.sort_values("_target")
+    before, carries = ends["_first"].iloc[0], []
+    for own, weight in zip(ends["_own"], ends["_weight"]):
+        carries.append(before)
+        before = own + weight * before
+    return ends[[*KEY_COLUMNS, "_target"]].assign(_before=carries)
 
 
 def exponential_moving_average(valid: DataFrame, span: int = 10, chunk_seconds: int | None = None) -> DataFrame:
@@ -639,17 +648,32 @@ def exponential_moving_average(valid: DataFrame, span: int = 10, chunk_seconds:
 
     Ordinary series: the recurrence runs in Arrow batches over partitions
     clustered by symbol and sorted by time, carrying its state across batches.
-    Hot series: each chunk runs the recurrence from :data:`EMA_WARMUP_ROWS`
-    halo rows before it (or from the series start when that is nearer), which
-    equals the sequential result to double precision, so chunks run in
-    parallel.
+    Hot series: each chunk runs the recurrence on its own, and the average
+    before it is carried along the small table of chunk ends, so chunks run in
+    parallel and no history is cut off.
     """
     alpha = 2.0 / (span + 1)
     schema = "_id string, company_symbol string, tx_ts timestamp, price double, ema double"
-    lay = ordered_series(valid, before=EMA_WARMUP_ROWS, chunk_seconds=chunk_seconds)
+    lay = ordered_series(valid, chunk_seconds=chunk_seconds)
     if lay.chunked:
-        rows = lay.frame.select("_id", SYMBOL, TIME, "price", *KEY_COLUMNS, "_target", "_core")
-        return rows.groupBy(*KEY_COLUMNS, "_target").applyInPandas(_ema_chunk(alpha), schema)
+        rows = lay.frame.select("_id", SYMBOL, TIME, "price", *KEY_COLUMNS, "_target")
+        key = [*KEY_COLUMNS, "_target"]
+        kinds = dict(rows.dtypes)
+        key_schema = ", ".join(f"{c} {kinds[c]}" for c in key)
+        parts = rows.repartition(*key).sortWithinPartitions(*key, TIME, "_id").mapInPandas(
+            _ema_chunks(alpha),
+            f"_id string, company_symbol string, tx_ts timestamp, price double, {key_schema}, "
+            "_own double, _weight double, _place long",
+        )
+        ends = parts.groupBy(*key).agg(
+            F.max_by("_own", "_place").alias("_own"),
+            F.max_by("_weight", "_place").alias("_weight"),
+            F.min_by("price", "_place").alias("_first"),
+        )
+        carried = ends.groupBy(*KEY_COLUMNS).applyInPandas(_ema_carry, f"{key_schema}, _before double")
+        return parts.join(carried, key).select(
+            "_id", SYMBOL, TIME, "price", (F.col("_own") + F.col("_weight") * F.col("_before")).alias("ema")
+        )
     cols = ["_id", SYMBOL, TIME, "price"]
     ordered = (
         valid.select(*cols)

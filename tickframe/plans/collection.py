@@ -79,7 +79,7 @@ def validated_ticks(spark: SparkSession, folder: str) -> DataFrame:
     checked = quality.validate_ticks(_ticks(spark, folder))
     table = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("table", table).write.partitionBy("table").parquet(out)
-    return spark.read.parquet(out).drop("table").select(
+    return spark.read.schema(checked.schema).parquet(out).select(
         "_id", "company_symbol", "company_name", "price", "tx_ts", "reason"
     )
 
@@ -93,7 +93,7 @@ def parsed_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "parse_tick_documents")
     parsed = documents.parse_tick_documents(read_table(spark, folder, "tick_docs"), keep_text=True)
     parsed.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select(
+    return spark.read.schema(parsed.schema).parquet(out).select(
         "line_no", "status", "_id", "company_symbol", "company_name", "price", "tx_time"
     )
 

@@ -20,14 +20,9 @@ TICK_STEPS = 360
 GENERATED_STEPS = 60
 
 
-def _securities_per_word_list(words: DataFrame) -> int:
-    return words.count()
-
-
-def invented_securities(spark: SparkSession, folder: str) -> DataFrame:
-    """Securities drawn from the word lists, one per word-list line."""
-    words = read_table(spark, folder, "name_words")
-    return generator.build_securities(spark, words, _securities_per_word_list(words), SEED)
+def invented_securities(spark: SparkSession, folder: str, n: int = 10, seed: int = SEED) -> DataFrame:
+    """``n`` securities drawn from the word lists."""
+    return generator.build_securities(spark, read_table(spark, folder, "name_words"), n, seed)
 
 
 def listed_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +35,12 @@ def price_paths(spark: SparkSession, folder: str) -> DataFrame:
     return generator.compound_prices(read_table(spark, folder, "price_moves"), read_table(spark, folder, "securities"))
 
 
-def random_walk_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """A seeded random-walk tick table over the listed securities."""
-    return generator.build_ticks(read_table(spark, folder, "securities"), TICK_STEPS, START, SEED)
+def random_walk_ticks(
+    spark: SparkSession, folder: str, steps: int = TICK_STEPS, start_seconds: int = START, seed: int = SEED
+) -> DataFrame:
+    """A seeded random-walk tick table over the securities that have a symbol."""
+    listed = read_table(spark, folder, "securities").where("company_symbol IS NOT NULL")
+    return generator.build_ticks(listed, steps, start_seconds, seed)
 
 
 def ticks_from_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +48,16 @@ def ticks_from_moves(spark: SparkSession, folder: str) -> DataFrame:
     return generator.moves_to_ticks(read_table(spark, folder, "price_moves"), read_table(spark, folder, "securities"), START)
 
 
-def generated_stock_data(spark: SparkSession, folder: str) -> DataFrame:
+def generated_stock_data(
+    spark: SparkSession,
+    folder: str,
+    n: int = 10,
+    steps: int = GENERATED_STEPS,
+    start_seconds: int = START,
+    seed: int = SEED,
+) -> DataFrame:
     """Invent securities, give them symbols, write a random-walk tick table and read it back."""
-    words = read_table(spark, folder, "name_words")
     out = work_dir(spark, "generate_stock_data")
-    ticks = generator.generate_stock_data(spark, words, _securities_per_word_list(words), GENERATED_STEPS, START, SEED)
-    ticks.write.parquet(out)
+    words = read_table(spark, folder, "name_words")
+    generator.generate_stock_data(spark, words, n, steps, start_seconds, seed).write.parquet(out)
     return spark.read.schema("_id string, company_symbol string, company_name string, price double, tx_time string").parquet(out)

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe.functions.documents import (
+    STRICT,
     is_malformed,
+    is_one_object,
     number_or_null,
     parse_document,
     unwrap_date,
@@ -64,12 +67,26 @@ def infer_document_schema(spark: SparkSession, lines: DataFrame, staging_path: s
     ``bigint``, any fraction ``double``, mixed kinds ``string``, objects
     ``struct`` with fields sorted by name.
     """
-    lines.select("doc").where(F.trim("doc") != "").write.text(staging_path)
-    schema = (
-        spark.read.option("samplingRatio", "1.0")
-        .option("mode", "DROPMALFORMED")
-        .json(staging_path)
-        .schema
-    )
-    rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    # A line break is white space between the parts of a document.
+    documents = lines.where(is_one_object(F.col("doc"))).select(F.regexp_replace("doc", r"[\r\n]+", " ").alias("doc"))
+    documents.write.text(staging_path)
+    name = "spark.sql.caseSensitive"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        schema = spark.read.options(samplingRatio="1.0", **STRICT).json(staging_path).schema
+    finally:
+        spark.conf.set(name, before)
+    rows = [(f.name, _plain_type(f.dataType).simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "field string, data_type string")
+
+
+def _plain_type(kind: T.DataType) -> T.DataType:
+    """Whole numbers too long for a long are read as decimals; they count as ``bigint``."""
+    if isinstance(kind, T.DecimalType):
+        return T.LongType() if kind.scale == 0 else T.DoubleType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_plain_type(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _plain_type(f.dataType)) for f in kind.fields])
+    return kind
