@@ -88,13 +88,21 @@ def top_leaderboard(maxima: DataFrame, n: int = 20) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*leaderboard_order())).cast("long"))
 
 
-def ohlc_bars(clean: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
-    """Open, high, low and close price and tick count per symbol and bucket.
+def ticks_by_minute(valid: DataFrame) -> DataFrame:
+    """Valid ticks with their UTC minute (``minute_start``), one row per ``_id``.
 
-    ``clean`` must hold one row per ``_id`` (see ``clean_ticks``).
+    Copies of a tick share symbol and time, so they are dropped inside their
+    minute: one exchange on (symbol, minute) serves this and the groupings by
+    minute that follow, and a hot symbol is spread over its minutes.
     """
+    ticks = valid.select(SYMBOL, floor_to_seconds(TIME, 60).alias("minute_start"), "_id", "price", TIME)
+    return ticks.repartition(SYMBOL, "minute_start").dropDuplicates([SYMBOL, "minute_start", "_id"])
+
+
+def minute_bars(valid: DataFrame) -> DataFrame:
+    """Open, high, low and close price and tick count per symbol and UTC minute."""
     order = _series_order()
-    return clean.groupBy(SYMBOL, bucket.alias(bucket_name)).agg(
+    return ticks_by_minute(valid).groupBy(SYMBOL, "minute_start").agg(
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -103,14 +111,15 @@ def ohlc_bars(clean: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
     )
 
 
-def minute_bars(clean: DataFrame) -> DataFrame:
-    """Price bars per symbol and UTC minute."""
-    return ohlc_bars(clean, floor_to_seconds(TIME, 60), "minute_start")
-
-
-def daily_bars(clean: DataFrame) -> DataFrame:
-    """Price bars per symbol and UTC day."""
-    return ohlc_bars(clean, utc_day(TIME), "trade_day")
+def daily_bars(valid: DataFrame) -> DataFrame:
+    """Price bars per symbol and UTC day, from the day's minute bars."""
+    return minute_bars(valid).groupBy(SYMBOL, utc_day("minute_start").alias("trade_day")).agg(
+        F.min_by("open_price", "minute_start").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "minute_start").alias("close_price"),
+        F.sum("ticks").alias("ticks"),
+    )
 
 
 def daily_coverage(valid: DataFrame) -> DataFrame:
@@ -172,17 +181,27 @@ def price_trend_slope(clean: DataFrame) -> DataFrame:
     )
 
 
-def symbol_activity_summary(clean: DataFrame) -> DataFrame:
-    """One row per symbol: count, first and last time, price range, mean and last price."""
-    return clean.groupBy(SYMBOL).agg(
+def symbol_activity_summary(valid: DataFrame) -> DataFrame:
+    """One row per symbol: count, first and last time, price range, mean and
+    last price, from partial results per minute."""
+    minutes = ticks_by_minute(valid).groupBy(SYMBOL, "minute_start").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.min(TIME).alias("first_ts"),
         F.max(TIME).alias("last_ts"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
+        F.sum("price").alias("sum_price"),
         F.max_by("price", _series_order()).alias("last_price"),
     )
+    return minutes.groupBy(SYMBOL).agg(
+        F.sum("ticks").alias("ticks"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        (F.sum("sum_price") / F.sum("ticks")).alias("avg_price"),
+        F.max_by("last_price", "minute_start").alias("last_price"),
+    )
 
 
 def latest_price(clean: DataFrame) -> DataFrame:

@@ -87,12 +87,12 @@ def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """OHLC bars per symbol and UTC minute."""
-    return agg.minute_bars(series.clean_ticks(_ticks(spark, folder)))
+    return agg.minute_bars(series.valid_ticks(_ticks(spark, folder)))
 
 
 def daily_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """OHLC bars per symbol and UTC day."""
-    return agg.daily_bars(series.clean_ticks(_ticks(spark, folder)))
+    return agg.daily_bars(series.valid_ticks(_ticks(spark, folder)))
 
 
 def coverage_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def price_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, time span, price range, mean and last price per symbol."""
-    return agg.symbol_activity_summary(series.clean_ticks(_ticks(spark, folder)))
+    return agg.symbol_activity_summary(series.valid_ticks(_ticks(spark, folder)))
 
 
 def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,5 +210,5 @@ def frozen_runs(spark: SparkSession, folder: str, chunk_seconds: int | None = No
 
 def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of minute returns for every pair of symbols with 30+ common minutes."""
-    bars = agg.minute_bars(series.clean_ticks(_ticks(spark, folder)))
+    bars = agg.minute_bars(series.valid_ticks(_ticks(spark, folder)))
     return pairwise_return_correlation(minute_returns(bars), 30)

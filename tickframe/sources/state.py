@@ -60,7 +60,9 @@ class DocumentState:
 
         The merged rows of those days are checkpointed to the shared
         checkpoint folder, which cuts the plan's read of the table, and then
-        replace exactly those day partitions.
+        replace exactly those day partitions.  Rows are range-partitioned on
+        (day, ``_id``), so a task writes one or two days instead of a file for
+        every day.
         """
         claim_table(self.spark, self.path)
         touched = [r[0] for r in latest_events(events).select(id_day(F.col("_id"))).distinct().collect()]
@@ -75,7 +77,8 @@ class DocumentState:
             merged = merge_state(stored.where(in_touched).select(*STATE_COLUMNS), events)
         staged = merged.select(*STATE_COLUMNS).withColumn("id_day", id_day(F.col("_id"))).checkpoint(eager=True)
         (
-            staged.write.mode("overwrite")
+            staged.repartitionByRange("id_day", "_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("id_day")
             .parquet(self.path)
