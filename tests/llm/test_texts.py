@@ -53,6 +53,17 @@ def test_page_text_drops_template_lines(spark):
         assert got[11]["text"] == got[12]["text"] == "" and got[13]["text"] == "cut"
 
 
+def test_layout_names_do_not_discard_the_article():
+    def text(html):
+        return page_text.main_text(page_text.text_lines(html), None)
+
+    story = "<article class='post has-sidebar'><p>Story</p><div class='comments-area'><article>Nice</article></div></article>"
+    assert text(f"<div class='content-sidebar-wrap'>{story}</div><div class='site-footer'>f</div>") == "Story"
+    assert text(f"<form id='page'><div class='sidebar'>Links{story}</div></form>") == "Story"
+    assert text("<div class='widget'><main>Story</main></div>") == "Story"
+    assert text(f"{story}<div class='comments'><article>Me too</article></div>") == "Story"
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
     rows = [(conv, i, *turn, 1) for conv, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for i, turn in enumerate(turns[:n])]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -45,40 +46,67 @@ _INLINE = frozenset(
 )
 # Elements that never hold an article's text.
 _APART = frozenset(
-    "nav footer aside form dialog menu button select datalist object svg math canvas audio video template noscript "
+    "nav footer aside dialog menu button select datalist object svg math canvas audio video template noscript "
     "head fieldset".split()
 )
 _APART_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-# Words in a class or id that mark an element as set apart from the article.
+# Words for parts of a page that are set apart from the article.
 _APART_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
     "replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that may stand beside them in a class or id without changing what it names.
+_NEUTRAL_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container form global group icons inner item items links "
+    "list main outer page panel post posts primary secondary section signup site slot text thread top unit wrap wrapper".split()
+)
 
 APART, PLAIN, MAIN, ARTICLE = range(4)
+# Inside an element that only its name sets apart, and inside an article there.
+NAMED, NAMED_ARTICLE = -1, -2
+
+
+@lru_cache(maxsize=1 << 14)
+def _sets_apart(name: str) -> bool:
+    """Whether a whole class or id names a part set apart: ``site-footer`` does,
+    ``has-sidebar`` and ``content-sidebar-wrap`` do not."""
+    words = {word for word in _WORD.findall(name) if not word.isdigit()}
+    return not words.isdisjoint(_APART_NAMES) and words <= _APART_NAMES | _NEUTRAL_NAMES
 
 
 def _kind(name: str, attributes: str, outer: int) -> int:
     """Where the text of an element belongs, given where its parent's does."""
-    if outer == APART or name in _APART or (name == "header" and outer != ARTICLE):
+    in_article = outer in (ARTICLE, NAMED_ARTICLE)
+    if outer == APART or name in _APART or (name == "header" and not in_article):
         return APART
+    named = name == "form"
     if attributes.strip():
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-        names = set(_WORD.findall(f"{found.get('class', '')} {found.get('id', '')}".lower()))
         role = found.get("role", "").lower()
-        if names & _APART_NAMES or role in _APART_ROLES or "hidden" in found:
-            return APART if name not in ("html", "body") else outer
+        if name not in ("html", "body"):
+            if "hidden" in found:
+                return APART
+            names = f"{found.get('class', '')} {found.get('id', '')}".lower().split()
+            named = named or role in _APART_ROLES or any(map(_sets_apart, names))
         if role in ("main", "article"):
             name = role
-    return max(outer, {"article": ARTICLE, "main": MAIN}.get(name, outer))
+    if in_article:
+        return APART if named and name != "main" else outer
+    if name == "main":
+        return MAIN
+    if name == "article":
+        return NAMED_ARTICLE if named or outer == NAMED else ARTICLE
+    return NAMED if named else outer
 
 
 def text_lines(html: str | None) -> list[tuple[str, int]]:
     """Blocks of text of a page in order, each with the kind of its element.
 
     Character references are decoded and white space inside a block becomes one
-    space; scripts, styles, comments and tags are gone."""
+    space; scripts, styles, comments and tags are gone.  An article inside an
+    element that only its name sets apart is a comment or a teaser if the page has
+    an article or main part elsewhere, and the page's article if not."""
     lines: list[tuple[str, int]] = []
     text: list[str] = []
     stack: list[tuple[str, int]] = []  # open elements and what their text is
@@ -120,7 +148,9 @@ def text_lines(html: str | None) -> list[tuple[str, int]]:
             kind = now
     text.append(html[at:])
     close_block()
-    return lines
+    named_article = APART if any(kind >= MAIN for _, kind in lines) else ARTICLE
+    known = {NAMED: APART, NAMED_ARTICLE: named_article}
+    return [(line, known.get(kind, kind)) for line, kind in lines]
 
 
 def _lengths(a: list, b: list) -> tuple[list[int], int]:
