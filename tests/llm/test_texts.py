@@ -55,7 +55,7 @@ def test_page_text_drops_template_lines(spark):
 
 def test_layout_names_do_not_discard_the_article():
     def text(html):
-        return page_text.main_text(page_text.text_lines(html), None)
+        return page_text.main_text(page_text.Page(page_text.text_lines(html)), [])
 
     story = "<article class='post has-sidebar'><p>Story</p><div class='comments-area'><article>Nice</article></div></article>"
     assert text(f"<div class='content-sidebar-wrap'>{story}</div><div class='site-footer'>f</div>") == "Story"
@@ -64,6 +64,22 @@ def test_layout_names_do_not_discard_the_article():
     assert text(f"{story}<div class='comments'><article>Me too</article></div>") == "Story"
 
 
+def test_copies_at_neighbouring_urls_keep_their_text(spark):
+    rng = random.Random(3)
+
+    def page(story, date="1 May"):
+        return f"<div>Site menu</div><div>{story}</div><div>Changed {date}</div><div>All rights</div>"
+
+    stories = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(4)]
+    pages = [("a", page(stories[0])), ("b1", page(stories[1])), ("b2", page(stories[1], "2 May")), ("b3", f"<div>{stories[1]}</div>")]
+    pages += [(f"c{i}", page(stories[2])) for i in range(5)] + [("d", page(stories[3], "3 May")), ("e", None)]
+    rows = [(i, f"http://h.example/{path}", html) for i, (path, html) in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, (path, _) in enumerate(pages[:-1]):
+        assert stories["abcd".index(path[0])] in got[i]
+        assert "Site menu" not in got[i] and "All rights" not in got[i]
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
     rows = [(conv, i, *turn, 1) for conv, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for i, turn in enumerate(turns[:n])]

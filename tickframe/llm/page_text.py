@@ -1,16 +1,18 @@
 """Main text of web pages by comparing neighbouring pages of a site.
 
-Pages of a host are ordered by URL path and each is paired with the nearest one.
-Their text lines are aligned by longest common subsequence; what both pages share
-comes from the site's template and is deleted.  Markup has the last word where it
-speaks: lines inside an article are its text even if another page quotes them,
-and lines inside menus, forms, adverts or comments are not, even if unique.
+Pages of a host are ordered by URL path and each is compared with the nearest one
+that is not a copy of it.  Their text lines are aligned by longest common
+subsequence; what both pages share comes from the site's template and is deleted.
+Markup has the last word where it speaks: lines inside an article are its text
+even if another page quotes them, and lines inside menus, forms, adverts or
+comments are not, even if unique.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import Counter, deque
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -25,6 +27,15 @@ from tickframe.llm.staging import map_texts
 SLICE_PAGES = 2_000
 MOST_SLICES = 20_000
 
+# Different pages looked at on either side of a page, and the pages that may wait
+# for those after them when there are enough before.
+VIEW = 4
+MOST_WAITING = 200
+
+# Copies of a page differ in so many words, or in one for so many letters of text.
+COPY_WORDS = 5
+COPY_LETTERS = 300
+
 # Alignments of more lines than this are split in two, which bounds their memory.
 ALIGN_ROWS = 2_048
 
@@ -216,20 +227,75 @@ def _align(a: list, b: list) -> list[int]:
     return found[::-1]
 
 
-def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | None) -> str:
-    """Text of a page without what it shares with its neighbour.
+class Page:
+    """Text lines of a page, and those not set apart for a quick comparison."""
+
+    def __init__(self, lines: list[tuple[str, int]]) -> None:
+        self.lines = lines
+        self.open = {line for line, kind in lines if kind != APART}
+        self.size = sum(map(len, self.open))
+
+
+def is_copy(a: Page, b: Page) -> bool:
+    """Whether two pages have the same text but for a few words, such as a date,
+    or but for lines that one of them lacks, as in a version for printing."""
+    if a.lines == b.lines:
+        return True
+    if 2 * sum(map(len, a.open & b.open)) < max(a.size, b.size):
+        return False
+    own_a, own_b = (Counter(" ".join(own).split()) for own in (a.open - b.open, b.open - a.open))
+    own = min((own_a - own_b).total(), (own_b - own_a).total())
+    return own <= max(COPY_WORDS, min(a.size, b.size) // COPY_LETTERS)
+
+
+def main_text(page: Page, others: list[Page]) -> str:
+    """Text of a page without what it shares with other pages of its host, which
+    come nearest first and are no copies of it.
 
     If the page marks an article, that is its text; otherwise its main part, or
-    all lines that are not set apart.  A neighbour with the same text is a copy
-    of the page and says nothing about the template."""
-    shared: set[int] = set()
-    if neighbour is not None and neighbour != lines:
-        shared = shared_lines([line for line, _ in lines], [line for line, _ in neighbour])
-    best = max((kind for _, kind in lines), default=APART)
+    all lines that are not set apart."""
+    best = max((kind for _, kind in page.lines), default=APART)
     if best == APART:
         return ""
-    kept = [line for i, (line, kind) in enumerate(lines) if kind == best and (kind == ARTICLE or i not in shared)]
-    return " ".join(kept)
+    shared: set[int] = set()
+    if best != ARTICLE:
+        lines = [line for line, _ in page.lines]
+        found = (shared_lines(lines, [line for line, _ in other.lines]) for other in others)
+        shared = next(filter(None, found), shared)
+    return " ".join(line for i, (line, kind) in enumerate(page.lines) if kind == best and i not in shared)
+
+
+def with_neighbours(pages: Iterator[tuple[str, dict, Page]]) -> Iterator[tuple[dict, Page, list[Page]]]:
+    """Each row with its page and the nearest different pages of its host.
+
+    Pages come as host, row and page in URL order.  Of each group of copies the
+    first one stands for all, so a run of copies is compared with the pages
+    before and after it."""
+    host, made = None, 0
+    different: deque[tuple[int, Page]] = deque(maxlen=2 * VIEW + 1)
+    waiting: deque[tuple[int, dict, Page]] = deque()
+
+    def first() -> tuple[dict, Page, list[Page]]:
+        at, row, page = waiting.popleft()
+        near = sorted(different, key=lambda x: (abs(x[0] - at), -x[0]))
+        return row, page, [other for _, other in near if other is not page and not is_copy(page, other)]
+
+    for now, row, page in pages:
+        if now != host:
+            while waiting:
+                yield first()
+            different.clear()
+            host = now
+        same = next((other for _, other in different if other.lines == page.lines), None)
+        page = same or page
+        if page.open and not same and not any(is_copy(page, other) for _, other in different):
+            made += 1
+            different.append((made, page))
+        waiting.append((made, row, page))
+        while waiting and (made - waiting[0][0] >= VIEW or (len(waiting) > MOST_WAITING and len(different) > VIEW)):
+            yield first()
+    while waiting:
+        yield first()
 
 
 def url_key(url: Column) -> Column:
@@ -239,17 +305,18 @@ def url_key(url: Column) -> Column:
     return F.concat(host, F.lit("\u0001"), F.regexp_replace(F.regexp_extract(place, r"/.*$", 0), r"\.[a-z]{3,5}$", ""))
 
 
-def split_points(keys: DataFrame, slice_pages: int) -> list[str]:
-    """Keys that cut the URL order into slices of about equal size.
+def split_points(keys: DataFrame, slice_pages: int) -> tuple[list[str], list[str]]:
+    """Keys that cut the URL order into slices of about equal size, and keys
+    spread over each slice, four for each.
 
     They are read off the pages with the smallest key hashes, a fixed sample
     that has 16 pages for each slice."""
     slices = min(MOST_SLICES, keys.count() // slice_pages + 1)
     if slices == 1:
-        return []
+        return [], []
     sample = keys.distinct().orderBy(F.xxhash64("key"), "key").limit(16 * slices)
     found = sorted(row["key"] for row in sample.collect())
-    return found[16::16]
+    return found[16::16], found[::4]
 
 
 def page_texts(
@@ -262,8 +329,8 @@ def page_texts(
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     The URL order is cut into slices that are worked on in parallel, so a host
-    with a large share of all pages takes many tasks; the first page of a slice
-    is also sent to the slice before it, where it is a neighbour.  Null and empty
+    with a large share of all pages takes many tasks; a few pages of each slice
+    are also sent to the slices beside it, where they are neighbours.  Null and empty
     pages have an empty text; pages without a URL are neighbours of one another;
     repeated rows each return a row.
     """
@@ -271,7 +338,7 @@ def page_texts(
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
         F.col(html_column).cast("string").alias("html"), url_key(F.col(url_column)).alias("key"),
     )
-    points = split_points(chosen.select("key"), slice_pages)
+    points, spread = split_points(chosen.select("key"), slice_pages)
     line = pa.list_(pa.struct([("text", pa.string()), ("kind", pa.int8())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,16 +346,18 @@ def page_texts(
             keys = batch.column(3).to_pylist()
             lines = [[{"text": t, "kind": k} for t, k in text_lines(html.as_py())] for html in batch.column(2)]
             places = [bisect_right(points, key) for key in keys]
-            guests = [i for i, (key, at) in enumerate(zip(keys, places, strict=True)) if at and points[at - 1] == key]
+            known = [bisect_left(spread, key) for key in keys]
+            sampled = [i for i, at in enumerate(known) if at < len(spread) and spread[at] == keys[i]]
+            guests = [(i, at) for i in sampled for at in (places[i] - 1, places[i] + 1) if 0 <= at <= len(points)]
             full = pa.RecordBatch.from_arrays(
                 [pa.array(places, pa.int32()), *[batch.column(c) for c in (3, 0, 1)], pa.array(lines, line), pa.array([False] * len(keys))],
                 names=["slice", "key", "page_id", "url", "lines", "guest"],
             )
             yield full
             if guests:
-                sent = full.take(pa.array(guests))
-                before = pa.array([places[i] - 1 for i in guests], pa.int32())
-                columns = [before, *sent.columns[1:5], pa.array([True] * len(guests))]
+                sent = full.take(pa.array([i for i, _ in guests]))
+                beside = pa.array([at for _, at in guests], pa.int32())
+                columns = [beside, *sent.columns[1:5], pa.array([True] * len(guests))]
                 yield pa.RecordBatch.from_arrays(columns, names=full.schema.names)
 
     kinds = dict(chosen.dtypes)
@@ -298,24 +367,17 @@ def page_texts(
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = current = None  # (slice and host, row, lines)
-
-        def result(follower: tuple | None) -> tuple:
-            near = next((x for x in (follower, previous) if x and x[0] == current[0] and x[2] != current[2]), None)
-            return current[1]["page_id"], current[1]["url"], main_text(current[2], near and near[2])
-
-        def rows() -> Iterator[tuple]:
-            nonlocal previous, current
+        def pages() -> Iterator[tuple[str, dict, Page]]:
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                    lines = [(x["text"], x["kind"]) for x in row.pop("lines")]
-                    follower = ((row["slice"], row["key"].split("\u0001")[0]), row, lines)
-                    if current and not current[1]["guest"]:
-                        yield result(follower)
-                    previous, current = current, follower
-            if current and not current[1]["guest"]:
-                yield result(None)
+                    page = Page([(x["text"], x["kind"]) for x in row.pop("lines")])
+                    yield f"{row['slice']} {row['key'].split('\u0001')[0]}", row, page
+
+        def rows() -> Iterator[tuple]:
+            for row, page, others in with_neighbours(pages()):
+                if not row["guest"]:
+                    yield row["page_id"], row["url"], main_text(page, others)
 
         def packed(part: list[tuple]) -> pa.RecordBatch:
             ids, urls, texts = zip(*part, strict=True)
