@@ -80,6 +80,18 @@ def test_copies_at_neighbouring_urls_keep_their_text(spark):
         assert "Site menu" not in got[i] and "All rights" not in got[i]
 
 
+def test_template_lines_inside_articles_are_dropped(spark):
+    def page(i):
+        quote = "<p>Quoted once</p>" if i in (2, 3) else ""
+        return f"<article><h1>Title {i}</h1><p>Story number{i} tells of thing{i}, place{i}, name{i}, time{i} and end{i}</p>{quote}<p>Share this page</p></article>"
+
+    rows = [(i, f"http://h.example/{i}", page(i)) for i in range(7)]
+    got = {r["page_id"]: r["text"] for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(7):
+        assert f"Title {i} Story number{i}" in got[i] and "Share this page" not in got[i]
+        assert ("Quoted once" in got[i]) == (i in (2, 3))
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
     rows = [(conv, i, *turn, 1) for conv, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for i, turn in enumerate(turns[:n])]

@@ -3,9 +3,9 @@
 Pages of a host are ordered by URL path and each is compared with the nearest one
 that is not a copy of it.  Their text lines are aligned by longest common
 subsequence; what both pages share comes from the site's template and is deleted.
-Markup has the last word where it speaks: lines inside an article are its text
-even if another page quotes them, and lines inside menus, forms, adverts or
-comments are not, even if unique.
+Lines inside an article may be quoted elsewhere, so they are deleted only if most
+articles nearby share them, as they do share bars and subscription notes.  Lines
+inside menus, forms, adverts or comments are never text, even if unique.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ MOST_WAITING = 200
 COPY_WORDS = 5
 COPY_LETTERS = 300
 
+# Articles that have to share a line before it counts as part of the template.
+ARTICLE_WITNESSES = 3
+
 # Alignments of more lines than this are split in two, which bounds their memory.
 ALIGN_ROWS = 2_048
 
@@ -253,12 +256,20 @@ def main_text(page: Page, others: list[Page]) -> str:
     come nearest first and are no copies of it.
 
     If the page marks an article, that is its text; otherwise its main part, or
-    all lines that are not set apart."""
+    all lines that are not set apart.  A single page may quote an article, so its
+    lines go only if the articles of several different pages share them, and most
+    of those in view."""
     best = max((kind for _, kind in page.lines), default=APART)
     if best == APART:
         return ""
     shared: set[int] = set()
-    if best != ARTICLE:
+    if best == ARTICLE:
+        places = [i for i, (_, kind) in enumerate(page.lines) if kind == ARTICLE]
+        lines = [page.lines[i][0] for i in places]
+        articles = [a for other in others if (a := [line for line, kind in other.lines if kind == ARTICLE])]
+        votes = Counter(i for article in articles for i in shared_lines(lines, article))
+        shared = {places[i] for i, n in votes.items() if n >= ARTICLE_WITNESSES and 2 * n > len(articles)}
+    else:
         lines = [line for line, _ in page.lines]
         found = (shared_lines(lines, [line for line, _ in other.lines]) for other in others)
         shared = next(filter(None, found), shared)
