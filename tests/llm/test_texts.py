@@ -132,6 +132,19 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert secret_scan.find_secrets(docs.where("false")).count() == 0
 
 
+def test_short_and_plain_credentials_are_masked(spark):
+    # Made-up credentials.
+    values = ["hunter2", "correcthorsebatterystaple", "QwErTyUiOpAsDfGhJkLz", "p@ss,w0rd!x"]
+    names = ["password=", "secret=", 'api_key="', "db_password_prod: "]
+    rows = [(i, f"see {name}{value}{name[-1] if name[-1] == chr(34) else ''} here") for i, (name, value) in enumerate(zip(names, values, strict=True))]
+    rows += [(10 + i, f"password=k{i}x9f8e7d6c5b{i} and order 4{i:015d}") for i in range(20)]
+    rows += [(50, "The secret: patience and a token of thanks"), (51, "author: somebody, tokens: 512")]
+    got = {r["doc_id"]: r["text"] for r in secret_scan.without_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, value in enumerate(values):
+        assert "[secret]" in got[i] and value not in got[i] and got[i].endswith(" here")
+    assert (got[50], got[51]) == (rows[-2][1], rows[-1][1])
+
+
 def test_toxicity_on_documents_held_out(spark):
     rng = random.Random(8)
     clean = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(8) for j in range(8)]

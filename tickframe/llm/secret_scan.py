@@ -1,7 +1,8 @@
 """Secrets left in texts, with a random forest that removes false alarms.
 
 Every run of letters, digits and key signs that is long enough and has a digit, or
-an issuer's mark, is a candidate.  Most are harmless: card and order numbers, checksums, file names.
+an issuer's mark, is a candidate, and so is every value assigned to the name of a
+credential, however short or plain.  Most are harmless: card and order numbers, checksums, file names.
 A random forest tells them apart by their length, the changes between kinds of
 characters, how much of them dictionary words cover, whether they are part of a
 path, and the words next to them.  It learns from labelled findings; without
@@ -38,11 +39,22 @@ MASK = "[secret]"
 _CANDIDATE = re.compile(
     r"(?<![A-Za-z0-9+/_\-])(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9+/_\-])|[A-Za-z+/_\-]*+[0-9][A-Za-z0-9+/_\-]*+={0,2})"
 )
+# A value assigned to a credential's name: in quotes, or up to a space or the next assignment.
+_ASSIGNMENT = re.compile(
+    r"(?=[pstabc])(?:pass(?:w|phrase|code)|pwd|secret(?!ar)|token(?!s\b|i[sz])|(?:api|access|private)[_\- ]?key|auth(?!or(?!i))|credential|bearer)"
+    r"[\w\-]{0,40}[\"']?[ \t]{0,8}(?:=>|[:=]{1,3})[ \t]{0,8}(?:(?:bearer|basic)[ \t]+)?"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:(?![,;][ \t]*[\w\-]+[\"']?[ \t]*[:=])[^\s\"'&<>])+))",
+    re.I,
+)
+_CLOSING = ".,;:!?)]}"
+# Values that only stand for a credential, and words of a sentence after a colon.
+_STAND_IN = re.compile(r"none|null|nil|true|false|undefined|\*+|x{3,}|\$\w+|\$?\{+[^{}]*\}*|[a-z_]\w*(?:\.[a-z_]\w*)*\([^()]*", re.I)
+_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]*")
+_SENTENCE = re.compile(r"[.,;:!?]?[ \t]+[^\W\d_]")
 _LETTERS = re.compile(r"[A-Za-z]{4,}")
 # Names that credentials are assigned to, and names of harmless long values.
 _CREDENTIAL = re.compile(r"passw|passwd|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential|bearer", re.I)
 _HARMLESS = re.compile(r"sha\d*|md5|commit|checksum|digest|etag|uuid|guid|order|invoice|phone|tel|isbn|card|version|build", re.I)
-_ASSIGNED = re.compile(r"(?:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|auth)[\"']?\s*[:=]\s*[\"']?\Z", re.I)
 _NAMED = re.compile(r"(?:sha\d+|md5|commit|checksum|digest|etag|uuid|guid|order|invoice|isbn)[\"']?\s*[:=# ]\s*[\"']?\Z", re.I)
 # Key formats with the issuer's mark: cloud access keys, code-host and chat tokens.
 _ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}")
@@ -84,15 +96,42 @@ def features(value: str, before: str, after: str, dictionary: frozenset[str]) ->
     ]
 
 
-def plain_verdict(value: str, before: str) -> int | None:
-    """1 for a sure secret, 0 for a sure false alarm, null where it is open."""
-    if _ISSUED.fullmatch(value) or _ASSIGNED.search(before):
+def plain_verdict(value: str, before: str, after: str, assigned: bool) -> int | None:
+    """1 for a sure secret, 0 for a sure false alarm, null where it is open.
+
+    ``assigned`` says that the value is assigned to a credential's name."""
+    if _ISSUED.fullmatch(value):
         return 1
+    if assigned:
+        if _STAND_IN.fullmatch(value):
+            return 0
+        said = before.endswith((": ", ":\t")) and _WORD.fullmatch(value)
+        return 1 if not said else 0 if _SENTENCE.match(after) else None
     if not re.search("[A-Za-z]", value) or _UUID.fullmatch(value) or _NAMED.search(before):
         return 0
     return None
 
 
+def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of every candidate in order, and whether it is assigned to a
+    credential's name."""
+    assigned = []
+    for match in _ASSIGNMENT.finditer(text):
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = start + len(match[3].rstrip(_CLOSING))
+        if end > start:
+            assigned.append((start, end, True))
+    spans, at = [], 0
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        while at < len(assigned) and assigned[at][1] <= start:
+            at += 1
+        if end - start >= SHORTEST and (at == len(assigned) or end <= assigned[at][0]):
+            spans.append((start, end, False))
+    return sorted(spans + assigned)
+
+
 def dictionary_of(docs: DataFrame, documents: int = DICTIONARY_DOCUMENTS, words: int = DICTIONARY_WORDS) -> frozenset[str]:
     """Frequent words of at least four letters in a fixed sample of documents."""
     drawn = docs.select("text_key").distinct().orderBy("text_key").limit(documents)
@@ -111,12 +150,11 @@ def candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
             at, found = [], []
             for row, text in enumerate(batch.column("text")):
                 text = text.as_py() or ""
-                for match in _CANDIDATE.finditer(text):
-                    start, end = match.span()
-                    if end - start >= SHORTEST:
-                        before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-                        at.append(row)
-                        found.append((start, end - start, features(match[0], before, after, dictionary), plain_verdict(match[0], before)))
+                for start, end, assigned in candidate_spans(text):
+                    value, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+                    at.append(row)
+                    verdict = plain_verdict(value, before, after, assigned)
+                    found.append((start, end - start, features(value, before, after, dictionary), verdict))
             starts, lengths, numbers, verdicts = zip(*found, strict=True) if found else ([], [], [], [])
             rows = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -164,13 +202,18 @@ def find_secrets(
     text), ``start`` and ``length`` in characters, ``probability`` and ``secret``.
 
     ``labelled`` may bring findings judged by people (``features`` and a 0/1
-    ``label``).  Null and empty texts have no candidates; repeated rows return
+    ``label``).  Without them, plain findings keep their verdict and the forest
+    learns from them to judge the others.  Null and empty texts have no candidates; repeated rows return
     their findings again.
     """
     chosen = _keyed(docs, id_column, text_column)
     findings = staged(candidates(chosen, dictionary_of(chosen)), "secret-candidates")
     known = findings.where(F.col("label").isNotNull()) if labelled is None else labelled
-    return judged(findings, known).select("doc_id", "text_key", "start", "length", "probability", "secret")
+    found = judged(findings, known)
+    if labelled is None:
+        found = found.withColumn("probability", F.coalesce(F.col("label").cast("double"), "probability"))
+        found = found.withColumn("secret", F.col("probability") >= 0.5)
+    return found.select("doc_id", "text_key", "start", "length", "probability", "secret")
 
 
 def without_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
