@@ -145,6 +145,13 @@ def test_short_and_plain_credentials_are_masked(spark):
     assert (got[50], got[51]) == (rows[-2][1], rows[-1][1])
 
 
+def test_dictionary_covers_all_documents(spark):
+    texts = spark.range(6_000).selectExpr("id AS doc_id", "xxhash64(id) AS text_key", "concat('common ', id) AS text")
+    last = texts.orderBy(texts["text_key"].desc()).limit(5).selectExpr("doc_id", "text_key", "'seldom heard' AS text")
+    rest = texts.join(last.select("doc_id"), "doc_id", "left_anti")
+    assert secret_scan.dictionary_of(rest.unionByName(last)) == {"common", "seldom", "heard"}
+
+
 def test_toxicity_on_documents_held_out(spark):
     rng = random.Random(8)
     clean = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(8) for j in range(8)]

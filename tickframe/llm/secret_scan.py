@@ -28,9 +28,8 @@ from tickframe.llm.staging import map_texts, staged
 # Labelled findings the forest is fitted on, by label.
 TRAINING_FINDINGS = 10_000
 
-# Documents the dictionary is drawn from, and its size.
-DICTIONARY_DOCUMENTS = 5_000
-DICTIONARY_WORDS = 20_000
+# Size of the dictionary, which is sent to every task.
+DICTIONARY_WORDS = 100_000
 
 SHORTEST = 12
 CONTEXT = 40
@@ -132,12 +131,12 @@ def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
     return sorted(spans + assigned)
 
 
-def dictionary_of(docs: DataFrame, documents: int = DICTIONARY_DOCUMENTS, words: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """Frequent words of at least four letters in a fixed sample of documents."""
-    drawn = docs.select("text_key").distinct().orderBy("text_key").limit(documents)
+def dictionary_of(docs: DataFrame, words: int = DICTIONARY_WORDS) -> frozenset[str]:
+    """The words of at least four letters that most documents have."""
     split = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{4,12}"), F.lit(0))))
-    counts = docs.join(F.broadcast(drawn), "text_key").select(split.alias("word")).groupBy("word").count().where("count > 2")
-    return frozenset(row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(words).collect())
+    counts = docs.select(split.alias("word")).groupBy("word").count().where("count > 2")
+    frequent = staged(counts.orderBy(F.desc("count"), "word").limit(words), "dictionary")
+    return frozenset(row["word"] for row in frequent.collect())
 
 
 def candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
