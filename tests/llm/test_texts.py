@@ -117,6 +117,16 @@ def test_languages_are_told_apart(spark):
     assert language_id.document_languages(docs.where("false")).count() == 0
 
 
+def test_small_and_unknown_languages(spark):
+    rng = random.Random(5)
+    sets = {"en": ["the", "house", "with", "thing"], "fi": ["talo", "yksi", "kaksi", "joka"], "cy": ["ddraig", "llwyd", "cwmwl", "ynys"]}
+    langs = ["en"] * 5_000 + ["fi"] * 22 + ["cy"] * 3
+    rows = [(i, " ".join(rng.choices(sets[lang], k=20)), lang, "crawl") for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r for r in language_id.document_languages(docs).collect()}
+    assert all((got[i]["language"], got[i]["accepted"]) == ((lang, True) if lang != "cy" else (None, False)) for i, _, lang, _ in rows)
+
+
 def test_secrets_are_masked_and_numbers_stay(spark):
     rng = random.Random(6)
     hexa = lambda n: "".join(rng.choices("0123456789abcdef", k=n))

@@ -7,6 +7,10 @@ counted over all documents: for every declared code, suffix and host, how often
 the text spoke for which language.  A host's counts are smoothed towards its
 suffix's, and those towards the whole collection's, so a small host leans on the
 others.  Bayes' rule adds the logarithms.
+
+A text may also be in none of the languages.  That outcome has a likelihood of its
+own, from a background model in which all trigrams are about equally likely, those
+of the average language a little more than others.
 """
 
 from __future__ import annotations
@@ -24,9 +28,13 @@ from tickframe.llm.staging import map_texts, staged
 # Documents of each declared language that the trigram model is fitted on.
 SAMPLE_PER_LANGUAGE = 1_000
 
-# A declared code is a language of the collection from this share of documents
-# on, so there are at most 200.
-LANGUAGE_SHARE = 0.005
+# Documents that have to declare a code before it counts as a language; with fewer,
+# its trigrams say little.
+LEAST_DOCUMENTS = 20
+
+# Power of the average language's shares in the background model.  Nearer to 1, texts
+# that mix known languages fit it better than any of these.
+BACKGROUND_POWER = 0.1
 
 # Documents whose most likely language is less probable are not accepted.
 LEAST_PROBABILITY = 0.5
@@ -61,7 +69,8 @@ def trigram_cells(text: str | None) -> Iterator[np.ndarray]:
 
 
 def fit_trigrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-probability of each trigram cell under each language.
+    """Log-probability of each trigram cell under each language, and in a last row
+    under the background model.
 
     ``labelled`` has ``language`` (one of ``languages``) and ``text``."""
 
@@ -76,17 +85,20 @@ def fit_trigrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
 
     counted = map_texts(labelled.select("language", "text"), count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     found = counted.toPandas()  # at most one row for each language and cell
-    counts = np.full(len(languages) * CELLS, 0.5)
+    counts = np.zeros(len(languages) * CELLS)
     counts[found["cell"].to_numpy(np.int64)] += found["n"].to_numpy()
     counts = counts.reshape(len(languages), CELLS)
-    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    # Unseen cells share as much as there are seen ones, so small samples are not drowned.
+    counts += np.maximum(np.count_nonzero(counts, axis=1, keepdims=True), 1) / CELLS
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    background = shares.mean(axis=0) ** BACKGROUND_POWER
+    return np.log(np.vstack([shares, background / background.sum()])).astype(np.float32)
 
 
 def declared_languages(codes: DataFrame) -> list[str]:
     """Two- or three-letter codes that enough documents declare."""
     counts = codes.groupBy("declared").agg(F.count("*").alias("n"))
-    total = codes.count()
-    known = counts.where(F.col("declared").rlike("^[a-z]{2,3}$") & (F.col("n") >= LANGUAGE_SHARE * total))
+    known = counts.where(F.col("declared").rlike("^[a-z]{2,3}$") & (F.col("n") >= LEAST_DOCUMENTS))
     return sorted(row["declared"] for row in known.collect())
 
 
@@ -99,7 +111,7 @@ def language_sample(evidence: DataFrame, languages: list[str], per_language: int
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
         .select("doc_id", F.col("declared").alias("language"))
     )
-    # At most per_language rows for each of at most 1 / LANGUAGE_SHARE languages.
+    # At most per_language rows for each language.
     return evidence.join(F.broadcast(drawn), "doc_id").select("language", "text")
 
 
@@ -143,10 +155,12 @@ def _votes(scored: DataFrame, keys: list[str], languages: int) -> DataFrame:
 
 
 def fused_languages(scored: DataFrame, languages: list[str], least_probability: float) -> DataFrame:
-    """Posterior of each document's languages from all evidence."""
+    """Posterior of each document's languages from all evidence.
+
+    The last likelihood is that of a text in none of ``languages``."""
     best = F.array_max("likelihood")
     scored = staged(scored.withColumn("vote", F.array_position("likelihood", best) - 1), "language-evidence")
-    size = len(languages)
+    size = len(languages) + 1
     row = _votes(scored, [], size).first()
     votes = np.array([v or 0.0 for v in row["votes"]]) + 1.0
     overall = F.array(*[F.lit(float(v)) for v in votes / votes.sum()])
@@ -168,8 +182,8 @@ def fused_languages(scored: DataFrame, languages: list[str], least_probability:
         .withColumn("highest", F.array_max("total"))
         .withColumn("probability", 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("highest"))))
     )
-    names = F.array(*[F.lit(name) for name in languages])
-    spoken = F.col("letters") > 0
+    names = F.array(*[F.lit(name) for name in languages], F.lit(None).cast("string"))
+    spoken = (F.col("letters") > 0) & (F.array_position("total", F.col("highest")) < size)
     return fused.select(
         "doc_id",
         F.when(spoken, F.element_at(names, F.array_position("total", F.col("highest")).cast("int"))).alias("language"),
@@ -192,7 +206,8 @@ def document_languages(
     ``declared_column`` holds the language a page's markup declares (``de-AT``
     counts as ``de``), ``address_column`` its URL, host or other origin.  The
     languages told apart are those that enough documents declare.  Null and empty
-    texts, and texts without letters, have no language and are not accepted; a
+    texts, texts without letters and those that fit none of the languages have no
+    language and are not accepted; a
     null declaration or address is no evidence.  Where no document declares a
     language, none is accepted.  Repeated rows each return a row.
     """
