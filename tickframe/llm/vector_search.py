@@ -179,14 +179,15 @@ def top_inner_products(
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.  A query
     never finds rows with its own id, nor rows with another number of components.
     Rows with a null id and vectors that are null, empty or hold a null or
-    non-finite component take no part.
+    non-finite component take no part.  Rows repeated with the same id and vector
+    count once in either table, so no neighbour takes two ranks.
     """
 
     def prepared(df: DataFrame) -> DataFrame:
         vector = F.col(vector_column)
         return df.where(F.col(id_column).isNotNull() & usable(vector)).select(
             F.col(id_column).cast("long").alias("vec_id"), quantised(vector).alias("vector")
-        )
+        ).distinct()
 
     index = staged(build_index(prepared(vectors), block_rows), "vector-index")
     asked = staged(prepared(queries), "vector-queries")
