@@ -9,8 +9,10 @@ from tickframe.llm import (
     conversations,
     decontamination,
     language_id,
+    lexical_search,
     packing,
     page_text,
+    phrases,
     secret_scan,
     sharding,
     simhash,
@@ -89,3 +91,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def collocations_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_for_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
