@@ -51,31 +51,58 @@ _SIGNS = bytes(
 )
 
 
-class Words(dict):
-    """Numbers of the words a task has met, from 1; the end of a piece is 0."""
+def split_words(texts: list[bytes]) -> pa.Array:
+    """The words of all texts in order, with an end mark between pieces."""
+    signs = np.frombuffer(_END.join(texts).translate(_SIGNS), np.uint8)
+    written = signs != 32
+    ends = signs == 255
+    starts = written.copy()
+    starts[1:] &= ~written[:-1] | ends[1:] | ends[:-1]
+    letters = signs[written]
+    offsets = np.append(np.flatnonzero(starts[written]), len(letters)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word, from its first and last eight bytes and its length.
+
+    Equal words have equal hashes everywhere; different words may share one."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    letters = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    eight = np.ndarray(len(letters) + 1, "<u8", np.append(letters, np.zeros(8, np.uint8)), strides=(1,))
+    start, end = offsets[:-1], offsets[1:]
+    size = end - start
+    head = eight[start] & _FIRST_BYTES[np.minimum(size, 8)]
+    tail = eight[np.maximum(start, end - 8)] & _FIRST_BYTES[np.minimum(size, 8)]
+    return _mixed(_mixed(size.astype(np.uint64), head), tail)
+
 
-    def __init__(self):
-        super().__init__({_END: 0})
-        self.hashes = np.zeros(1, np.uint64)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def _mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(29)) ^ more) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+class Words(dict):
+    """Numbers of the words a task has counted, from 0."""
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
-    def hashes_of(self, numbers: np.ndarray) -> np.ndarray:
-        fresh = list(self)[len(self.hashes) :] if len(self) > len(self.hashes) else []
-        if fresh:
-            found = np.fromiter(map(xxhash.xxh3_64_intdigest, fresh), np.uint64, len(fresh))
-            self.hashes = np.concatenate([self.hashes, found])
-        return self.hashes[numbers]
+    def numbers_of(self, words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        known = np.fromiter(map(self.__getitem__, coded.dictionary.to_pylist()), np.int32, len(coded.dictionary))
+        return known[coded.indices.to_numpy()] if len(known) else np.empty(0, np.int32)
 
 
 def marks_of(group: str, parts: list[np.ndarray]) -> np.ndarray:
     """Place in the bitmap of each phrase, given the hashes of its words in order."""
     mixed = np.full(len(parts[0]), xxhash.xxh3_64_intdigest(group), np.uint64)
     for part in parts:
-        mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
+        mixed = _mixed(mixed, part)
     return mixed & np.uint64((1 << MARK_BITS) - 1)
 
 
@@ -93,19 +120,20 @@ def _summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
     """One row for each prefix (and part), with its next words and their counts."""
-    part = (words.hashes_of(rows[:, -1]) % np.uint64(parts)).astype(np.int32)
+    known = pa.array(list(words), pa.large_binary())
+    part = (word_hashes(known) % np.uint64(parts)).astype(np.int32)[rows[:, -1]]
     keys = [*(rows[:, i] for i in range(rows.shape[1] - 1)), part]
     order = np.lexsort(keys)
     keys, following, counts = [k[order] for k in keys], rows[order, -1], counts[order]
     starts = np.flatnonzero(reduce(np.logical_or, [np.concatenate([[True], k[1:] != k[:-1]]) for k in keys]))
-    texts = pa.array(list(words)[1:], pa.binary()).cast(pa.string())
-    prefix = [texts.take(pa.array(k[starts] - 1)) for k in keys[1:-1]]
+    texts = known.cast(pa.large_string()).cast(pa.string())
+    prefix = [texts.take(pa.array(k[starts])) for k in keys[1:-1]]
     joined = pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(starts), pa.string())
     offsets = pa.array(np.append(starts, len(order)), pa.int32())
     return pa.RecordBatch.from_arrays(
         [
             pa.array(groups, pa.string()).take(pa.array(keys[0][starts])), joined, pa.array(keys[-1][starts], pa.int32()),
-            pa.ListArray.from_arrays(offsets, texts.take(pa.array(following - 1))),
+            pa.ListArray.from_arrays(offsets, texts.take(pa.array(following))),
             pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
         ],
         names=["lang", "prefix", "part", "next", "n"],
@@ -115,14 +143,21 @@ def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarr
 def _counter(length: int, bitmap: np.ndarray | None) -> Callable:
     """Task that counts phrases of ``length`` words whose shorter ones are marked."""
 
-    def phrases(group: str, numbers: np.ndarray, words: Words) -> np.ndarray:
-        count = max(0, len(numbers) - length + 1)
-        kept = np.logical_and.reduce([numbers[k : k + count] > 0 for k in range(length)])
+    def phrases(group: str, found: pa.Array, words: Words) -> np.ndarray:
+        """The phrases that may be frequent, as rows of word numbers."""
+        ends = np.frombuffer(found.buffers()[2], np.uint8)[np.frombuffer(found.buffers()[1], np.int64)[:-1]] == 255
+        count = max(0, len(found) - length + 1)
+        kept = ~np.logical_or.reduce([ends[k : k + count] for k in range(length)])
         if bitmap is not None and count:
-            hashes = words.hashes_of(numbers)
+            hashes = word_hashes(found)
             shorter = _marked(bitmap, marks_of(group, [hashes[k : k + count + 1] for k in range(length - 1)]))
             kept &= shorter[:-1] & shorter[1:]
         at = np.flatnonzero(kept)
+        used = np.zeros(len(found), bool)
+        for k in range(length):
+            used[at + k] = True
+        numbers = np.zeros(len(found), np.int32)
+        numbers[used] = words.numbers_of(found.filter(pa.array(used)))
         return np.column_stack([numbers[at + k] for k in range(length)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +168,7 @@ def _counter(length: int, bitmap: np.ndarray | None) -> Callable:
             for group, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 texts.setdefault(group, []).append(text)
             for group, found in texts.items():
-                tokens = _END.join(found).translate(_SIGNS).replace(_END, b" \xff ").split()
-                numbers = np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens))
-                rows = phrases(group, numbers, words)
+                rows = phrases(group, split_words(found), words)
                 code = np.full((len(rows), 1), groups.setdefault(group, len(groups)), np.int32)
                 waiting.append(np.hstack([code, rows]))
                 size += len(rows)
@@ -172,15 +205,16 @@ def phrase_counts(texts: DataFrame, length: int, bitmap: np.ndarray | None = Non
     return merged.select("lang", phrase.alias("phrase"), "a")
 
 
-def phrase_bitmap(frequent: DataFrame) -> np.ndarray:
-    """Bitmap of fixed size with the marks of all ``frequent`` phrases."""
+def phrase_bitmap(frequent: DataFrame, length: int) -> np.ndarray:
+    """Bitmap of fixed size with the marks of all ``frequent`` phrases of ``length`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = np.empty(batch.num_rows, np.int64)
-            for i, (group, phrase) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-                hashes = [np.array([xxhash.xxh3_64_intdigest(w)], np.uint64) for w in phrase.encode().split(b" ")]
-                places[i] = marks_of(group, hashes)[0]
+            groups, places = np.array(batch.column(0).to_pylist()), np.empty(batch.num_rows, np.int64)
+            for group in set(groups.tolist()):
+                mine = batch.column(1).filter(pa.array(groups == group)).cast(pa.binary())
+                hashes = word_hashes(split_words([b" ".join(mine.to_pylist())])).reshape(len(mine), length)
+                places[groups == group] = marks_of(group, list(hashes.T))
             yield pa.RecordBatch.from_arrays([pa.array(places)], names=["place"])
 
     places = frequent.select("lang", "phrase").mapInArrow(run, "place long")
@@ -237,7 +271,7 @@ def collocations(
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     lengths = [words.where(F.col("a") >= least_count)]
     for length in range(2, most_words + 1):
-        counts = phrase_counts(texts, length, phrase_bitmap(lengths[-1])).where(F.col("a") >= least_count)
+        counts = phrase_counts(texts, length, phrase_bitmap(lengths[-1], length - 1)).where(F.col("a") >= least_count)
         lengths.append(staged(counts, f"phrase-counts-{length}"))
         if lengths[-1].isEmpty():
             break
