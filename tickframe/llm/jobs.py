@@ -12,6 +12,7 @@ from tickframe.llm import (
     lexical_search,
     packing,
     page_text,
+    personal_data,
     phrases,
     secret_scan,
     sharding,
@@ -101,3 +102,16 @@ def collocations_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document; the counts and the checksum cover what fixed
+    rules find, ``spans`` everything."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
