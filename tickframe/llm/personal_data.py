@@ -217,9 +217,9 @@ def find_personal_data(
     odds = sum((F.coalesce(table[F.concat(F.lit(f"{name}="), F.col(name).cast("string"))], F.lit(0.0)) for name in FEATURES), F.lit(weights[""]))
     likely = ~F.col("rule") & (odds >= math.log(least_probability / (1 - least_probability)))
     # A looser find is free if the fixed ones that start before its end also end before its start.
-    order = Window.partitionBy("row").orderBy("start")
-    reached = F.max(F.when(F.col("base"), F.col("end"))).over(order.rangeBetween(Window.unboundedPreceding, 0))
-    coming = F.min(F.when(F.col("base"), F.col("start"))).over(order.rangeBetween(0, Window.unboundedFollowing))
+    row = Window.partitionBy("row")
+    reached = F.max(F.when(F.col("base"), F.col("end"))).over(row.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    coming = F.min(F.when(F.col("base"), F.col("start"))).over(row.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0))
     free = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(coming, F.col("end")) >= F.col("end"))
     kept = spans.where(F.col("base") | likely).withColumn("free", free).where("base or free")
     kind_order = F.array_position(F.lit(KINDS), F.col("kind"))
