@@ -39,9 +39,10 @@ MARK_BITS = 26
 # Phrases counted by a task before it passes its stripes on.
 ROWS_HELD = 2_000_000
 
-# A few short prefixes are followed by very many words.  Their stripes are cut into
-# so many parts by the next word, by the number of words in the prefix.
-PARTS = {0: 256, 1: 16}
+# The stripe of the words themselves, and those of very common words, are too long for
+# one task.  They are cut into so many parts by the next word.
+PARTS = 256
+COMMON_SHARE, COMMON_COUNT = 1_000, 100_000  # at least a thousandth of all words, and so many
 
 _END = b"\xff"  # never part of UTF-8 text
 
@@ -118,10 +119,12 @@ def _summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.column_stack([grouped[name].to_numpy() for name in names]), grouped["n_sum"].to_numpy()
 
 
-def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarray, common: frozenset[bytes]) -> pa.RecordBatch:
     """One row for each prefix (and part), with its next words and their counts."""
     known = pa.array(list(words), pa.large_binary())
-    part = (word_hashes(known) % np.uint64(parts)).astype(np.int32)[rows[:, -1]]
+    part = (word_hashes(known) % np.uint64(PARTS)).astype(np.int32)[rows[:, -1]]
+    if rows.shape[1] > 2:
+        part[~np.fromiter((word in common for word in words), bool, len(words))[rows[:, 1]]] = 0
     keys = [*(rows[:, i] for i in range(rows.shape[1] - 1)), part]
     order = np.lexsort(keys)
     keys, following, counts = [k[order] for k in keys], rows[order, -1], counts[order]
@@ -140,7 +143,7 @@ def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarr
     )
 
 
-def _counter(length: int, bitmap: np.ndarray | None) -> Callable:
+def _counter(length: int, bitmap: np.ndarray | None, common: frozenset[bytes] = frozenset()) -> Callable:
     """Task that counts phrases of ``length`` words whose shorter ones are marked."""
 
     def phrases(group: str, found: pa.Array, words: Words) -> np.ndarray:
@@ -175,10 +178,10 @@ def _counter(length: int, bitmap: np.ndarray | None) -> Callable:
             if size >= ROWS_HELD:
                 held, waiting, size = _joined(held, waiting), [], 0
                 if len(held[1]) >= ROWS_HELD // 2 or len(words) >= ROWS_HELD:
-                    yield _stripes(list(groups), words, *held, PARTS.get(length - 1, 1))
+                    yield _stripes(list(groups), words, *held, common)
                     words, held = Words(), None
         if size or held:
-            yield _stripes(list(groups), words, *_joined(held, waiting), PARTS.get(length - 1, 1))
+            yield _stripes(list(groups), words, *_joined(held, waiting), common)
 
     return run
 
@@ -191,13 +194,16 @@ def _joined(held: tuple[np.ndarray, np.ndarray] | None, waiting: list[np.ndarray
     return _summed(rows, counts)
 
 
-def phrase_counts(texts: DataFrame, length: int, bitmap: np.ndarray | None = None) -> DataFrame:
+def phrase_counts(
+    texts: DataFrame, length: int, bitmap: np.ndarray | None = None, common: frozenset[bytes] = frozenset()
+) -> DataFrame:
     """``lang``, ``phrase`` and ``a``, the occurrences of phrases of ``length`` words.
 
-    ``texts`` has ``lang`` and ``text`` without nulls.  One shuffle moves the stripes;
+    ``texts`` has ``lang`` and ``text`` without nulls; stripes of phrases that begin with
+    a ``common`` word travel in parts.  One shuffle moves the stripes;
     they are merged where they arrive."""
     schema = "lang string, prefix string, part int, next array<string>, n array<long>"
-    stripes = map_texts(texts.select("lang", "text"), _counter(length, bitmap), schema)
+    stripes = map_texts(texts.select("lang", "text"), _counter(length, bitmap, common), schema)
     key = ["lang", "prefix", "part"]
     opened = stripes.repartition(*key).select(*key, F.explode(F.arrays_zip("next", "n")).alias("_e"))
     merged = opened.groupBy(*key, F.col("_e.next").alias("next")).agg(F.sum("_e.n").alias("a"))
@@ -269,9 +275,11 @@ def collocations(
     )
     words = staged(phrase_counts(texts, 1), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    share = (F.col("a") * COMMON_SHARE >= F.col("n")) & (F.col("a") >= COMMON_COUNT)
+    common = frozenset(row["phrase"].encode() for row in words.join(F.broadcast(totals), "lang").where(share).collect())
     lengths = [words.where(F.col("a") >= least_count)]
     for length in range(2, most_words + 1):
-        counts = phrase_counts(texts, length, phrase_bitmap(lengths[-1], length - 1)).where(F.col("a") >= least_count)
+        counts = phrase_counts(texts, length, phrase_bitmap(lengths[-1], length - 1), common).where(F.col("a") >= least_count)
         lengths.append(staged(counts, f"phrase-counts-{length}"))
         if lengths[-1].isEmpty():
             break
