@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -14,6 +15,7 @@ TABLES = [
     "tick_docs",
     "tick_changes",
     "tick_updates",
+    "tick_volumes",
     "price_moves",
     "securities",
     "name_words",
@@ -41,7 +43,7 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(v)

@@ -7,8 +7,8 @@ from tickframe.operators.series import exponential_moving_average
 from tickframe.sources.documents import infer_document_schema, parse_tick_documents
 from tickframe.session import work_dir
 
-BAD = ["", " ", None, "{'price': 1}", '{"price": NaN}', '{"price":1}{"price":2}', '{"price":1}}', "[1]", '[{"price":1}]', "3", '{"price":', '{"a":1} x']
-GOOD = ['{"price": 1}', ' {"price": "2", "note": "}{"} ', "{}", '{"Price": 5, "price": 2.5}', '{"long":123456789012345678901,\n"x":{"b":1,"a":[true]}}']
+BAD = ["", " ", None, "{'price': 1}", '{"price": NaN}', '{"price":1}{"price":2}', '{"price":1}}', "[1]", '[{"price":1}]', "3", '{"price":', '{"a":1} x', '{"_id":"a"},"b":{"c":2}', '{"_id":"a"},{"b":2}', '{"a":1},"end of line"] [', '{"a":1},"end of line":1} {']
+GOOD = ['{"price": 1}', ' {"price": "2", "note": "}{"} ', "{}", '{"Price": 5, "price": 2.5}', '{"long":123456789012345678901,\n"x":{"b":1,"a":[true]}}', '{"empty": {}, "huge": -123456789012345678901234567890123456789012, "text": ": 12345678901234567890123 ,"}']
 
 
 def test_only_whole_objects_are_documents(spark):
@@ -22,6 +22,7 @@ def test_schema_of_odd_documents(spark):
     got = dict(infer_document_schema(spark, lines, work_dir(spark, "schema")).collect())
     assert got == {
         "Price": "bigint", "price": "string", "note": "string", "long": "bigint", "x": "struct<a:array<boolean>,b:bigint>",
+        "empty": "struct<>", "huge": "bigint", "text": "string",
     }
 
 

@@ -57,9 +57,13 @@ def is_one_object(doc: Column) -> Column:
     """Whether a line is one valid JSON object and nothing else.
 
     The JSON reader stops after the first complete value.  The line is therefore
-    read as a field of a larger object whose last field must still be found."""
-    wrapped = F.from_json(F.concat(F.lit('{"line":'), doc, F.lit(',"end of line":1}')), "line string, `end of line` int", STRICT)
-    return F.coalesce(doc.rlike(r"\A\s*\{") & (wrapped["end of line"] == 1), F.lit(False))
+    read as a field of a larger object and as an element of a list, whose last parts
+    must still be found.  Text after the document can pass as more fields or as more
+    elements, but never as both."""
+    field = F.from_json(F.concat(F.lit('{"line":'), doc, F.lit(',"end of line":1}')), "line string, `end of line` int", STRICT)
+    element = F.from_json(F.concat(F.lit("["), doc, F.lit(',"end of line"]')), "array<string>", STRICT)
+    whole = (field["end of line"] == 1) & (F.size(element) == 2) & (element[1] == "end of line")
+    return F.coalesce(doc.rlike(r"\A\s*\{") & whole, F.lit(False))
 
 
 def is_malformed(doc: Column, parsed: Column) -> Column:

@@ -8,10 +8,11 @@ it touches and the document after the change.  Redelivered events repeat an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_to_seconds, parse_tx_time, seconds_between
+from tickframe.operators.series import layout
 from tickframe.sources.tables import TICK_FIELDS
 
 INSERT = "insert"
@@ -126,3 +127,29 @@ def late_inserts(inserts: DataFrame, seconds: int = 60) -> DataFrame:
         .where(F.col("lag_seconds") > seconds)
         .select("event_seq", "_id", "company_symbol", "tx_ts", "cluster_time", "lag_seconds")
     )
+
+
+def document_versions(changes: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
+    """History of every document: one row per event that is not a delete, valid from
+    its commit until that of the document's next event.
+
+    The events of a document are a series by commit time and ``event_seq``, so one
+    that changes all the time is split like any other hot series.
+    """
+    events = unique_events(changes).select(
+        F.lpad(F.col("event_seq").cast("string"), 20, "0").alias("_id"), "event_seq", "cluster_time", "operationType", "document_key",
+        *[F.col(f"fullDocument.{f}").alias(f) for f in TICK_FIELDS if f != "_id"],
+    )
+    lay = layout(events, after=1, key="document_key", time_col="cluster_time", chunk_seconds=chunk_seconds)
+    rows = lay.finish(lay.frame.withColumn("valid_to", F.lead("cluster_time").over(lay.window())))
+    return rows.where(F.col("operationType") != DELETE).select(
+        "event_seq", F.col("document_key").alias("_id"), "company_symbol", "company_name", "price", "tx_time",
+        F.col("cluster_time").alias("valid_from"), "valid_to",
+    )
+
+
+def documents_as_of(versions: DataFrame, moment: Column) -> DataFrame:
+    """The documents as they stood at ``moment``, from their history: changes
+    committed by then are in, a delete or change at that very moment too."""
+    valid = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return versions.where(valid).select(*TICK_FIELDS)

@@ -124,3 +124,43 @@ def reconcile(dump: DataFrame, ticks: DataFrame) -> DataFrame:
         .when(F.col("equal") == 0, F.lit("differs"))
     )
     return by_id.select("_id", status.alias("status")).where(F.col("status").isNotNull())
+
+
+UNRESOLVED = "unresolved"
+
+
+def _plain(name: str):
+    """Text without outer spaces in upper case; empty text matches nothing."""
+    text = F.upper(F.trim(name))
+    return F.when(text != "", text)
+
+
+def _listed_by(securities: DataFrame, column: str, prefix: str) -> DataFrame:
+    """For every plain ``column``: how many securities have it, and one of them."""
+    record = F.struct("security_id", SYMBOL, "company_name")
+    found = securities.groupBy(_plain(column).alias(f"{prefix}_key")).agg(F.count("*").alias(f"{prefix}_n"), F.min(record).alias(prefix))
+    return broadcast_if_small(found.where(F.col(f"{prefix}_key").isNotNull()))
+
+
+def repair_identity(ticks: DataFrame, securities: DataFrame) -> DataFrame:
+    """Give every tick (one per ``_id``) the symbol and name of its security.
+
+    The security is found by symbol, or by name where no security has the symbol;
+    outer spaces and case do not matter.  A tick that fits several securities, or
+    none, keeps its own texts and is ``unresolved``.
+    """
+    by_symbol, by_name = _listed_by(securities, SYMBOL, "_s"), _listed_by(securities, "company_name", "_c")
+    docs = dedupe_ticks(ticks).withColumn("_s_key", _plain(SYMBOL)).withColumn("_c_key", _plain("company_name"))
+    matched = docs.join(by_symbol, "_s_key", "left").join(by_name, "_c_key", "left")
+    security = F.when(F.col("_s_n") == 1, F.col("_s")).when(F.col("_s_n").isNull() & (F.col("_c_n") == 1), F.col("_c"))
+    matched = matched.withColumn("_x", security)
+    unresolved = F.col("_x").isNull()
+    same = F.col(SYMBOL).eqNullSafe(F.col(f"_x.{SYMBOL}")) & F.col("company_name").eqNullSafe(F.col("_x.company_name"))
+    return matched.select(
+        "_id",
+        "_x.security_id",
+        *[F.when(unresolved, F.col(c)).otherwise(F.col(f"_x.{c}")).alias(c) for c in (SYMBOL, "company_name")],
+        "price",
+        "tx_time",
+        F.when(unresolved, F.lit(UNRESOLVED)).when(same, F.lit("unchanged")).otherwise(F.lit("repaired")).alias("status"),
+    )

@@ -8,10 +8,13 @@ defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import aggregates as agg
-from tickframe.operators import series
+from tickframe.operators import forecast as forecasting
+from tickframe.operators import series, trading
 from tickframe.operators.correlation import minute_returns, pairwise_return_correlation
+from tickframe.session import work_dir
 from tickframe.sources.tables import read_table
 
 SERIES_COLUMNS = ["_id", "company_symbol", "tx_ts", "price"]
@@ -212,3 +215,46 @@ def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of minute returns for every pair of symbols with 30+ common minutes."""
     bars = agg.minute_bars(series.valid_ticks(_ticks(spark, folder)))
     return pairwise_return_correlation(minute_returns(bars), 30)
+
+
+def market_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-weighted index over all symbols, minute by minute."""
+    return trading.market_index(trading.priced_ticks(_ticks(spark, folder)))
+
+
+def daily_vwap(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted average price and volume per symbol and day."""
+    return trading.volume_weighted_prices(trading.priced_ticks(_ticks(spark, folder)), read_table(spark, folder, "tick_volumes"))
+
+
+def bars_by_volume(spark: SparkSession, folder: str, bar_volume: int = trading.BAR_VOLUME, chunk_seconds: int | None = None) -> DataFrame:
+    """Price bars that close whenever ``bar_volume`` shares have traded."""
+    volumes = read_table(spark, folder, "tick_volumes")
+    return trading.volume_bars(trading.priced_ticks(_ticks(spark, folder)), volumes, bar_volume, chunk_seconds)
+
+
+def crossover_backtest(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
+    """Growth of each symbol under the crossover rule and when simply held."""
+    return trading.backtest_crossover(trading.priced_ticks(_ticks(spark, folder)), chunk_seconds=chunk_seconds)
+
+
+def next_price_forecasts(spark: SparkSession, folder: str, learn_until: str = "2026-03-23T00:00:00Z") -> DataFrame:
+    """Forecast every price from ``learn_until`` on with a model of the ticks before.
+
+    The model is saved and the saved one forecasts.  The errors of the forecast and
+    of repeating the last price are written next to it, as ``errors``, over
+    symbols with at least 2,000 ticks to learn from."""
+    out = work_dir(spark, "forecast_next_price")
+    cut = F.to_timestamp(F.lit(learn_until))
+    forecasting.steps(trading.priced_ticks(_ticks(spark, folder))).write.parquet(f"{out}/steps")
+    steps = spark.read.parquet(f"{out}/steps")
+    known = steps.where(F.col(series.TIME) < cut)
+    forecasting.learned_moves(known).coalesce(1).write.parquet(f"{out}/model")
+    model = spark.read.schema(forecasting.MODEL_SCHEMA).parquet(f"{out}/model")
+    later = forecasting.forecast(steps.where(F.col(series.TIME) >= cut), model)
+    later.select("_id", series.SYMBOL, series.TIME, "price", "prev_price", "forecast").write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    busy = known.groupBy(series.SYMBOL).count().where("count >= 1999")  # the first tick has no step
+    errors = forecasting.forecast_errors(forecasts, busy)
+    spark.createDataFrame([(errors["forecast"], errors["last_price"])], "forecast double, last_price double").coalesce(1).write.json(f"{out}/errors")
+    return forecasts

@@ -207,3 +207,22 @@ def enrich_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     batch = documents.loaded_ticks(read_table(spark, folder, "tick_docs")).where(F.col("_id").isNotNull())
     apply_enrichment_batch(table, batch, "tick_docs")
     return table.read(schema=ENRICHED_SCHEMA)
+
+
+def repaired_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Give ticks the symbol and name of their security and write them to a new place.
+
+    One pass writes both tables: ``<out>/table=repaired`` and, for ticks that stay
+    unclear, ``<out>/table=quarantine``."""
+    out = work_dir(spark, "repair_tick_identity")
+    repaired = quality.repair_identity(_ticks(spark, folder), read_table(spark, folder, "securities"))
+    table = F.when(F.col("status") == quality.UNRESOLVED, F.lit("quarantine")).otherwise(F.lit("repaired"))
+    repaired.withColumn("table", table).write.partitionBy("table").parquet(out)
+    return spark.read.schema(repaired.schema).parquet(out).select(*repaired.columns)
+
+
+def dumped_collection(spark: SparkSession, folder: str, fmt: str = "text", options: dict[str, str] | None = None) -> DataFrame:
+    """Dump the collection as JSON documents and read the dump back."""
+    out = f"{work_dir(spark, 'dump_collection')}/dump"
+    documents.dump_collection(quality.dedupe_ticks(_ticks(spark, folder)), out, fmt, options)
+    return documents.read_dump(spark, out, fmt, options)

@@ -112,3 +112,14 @@ def ingested_ticks(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "ingest_tick_stream")
     _drain(feeds.start_tick_ingest(spark, stream_source(folder, "ticks"), f"{base}/collection", f"{base}/checkpoint"))
     return spark.read.schema(TICK_SCHEMA).parquet(f"{base}/collection")
+
+
+def version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of every document the feed touches and read it back.
+
+    The table is sorted by ``valid_from`` across files, so looking at an early
+    moment skips the files that begin later."""
+    out = f"{work_dir(spark, 'document_versions')}/history"
+    versions = ops.document_versions(_changes(spark, folder))
+    versions.repartitionByRange("valid_from").write.parquet(out)
+    return spark.read.schema(versions.schema).parquet(out)

@@ -65,11 +65,14 @@ def infer_document_schema(spark: SparkSession, lines: DataFrame, staging_path: s
     distributed job over every document.  Malformed lines are dropped from the
     inference.  Types merge as the JSON reader merges them: whole numbers give
     ``bigint``, any fraction ``double``, mixed kinds ``string``, objects
-    ``struct`` with fields sorted by name.
+    ``struct`` with fields sorted by name.  Two things the reader leaves out are
+    added: fields that only ever hold an empty object, and whole numbers of any
+    length, which are cut to the digits of a long before it sees them.
     """
     # A line break is white space between the parts of a document.
     documents = lines.where(is_one_object(F.col("doc"))).select(F.regexp_replace("doc", r"[\r\n]+", " ").alias("doc"))
-    documents.write.text(staging_path)
+    number = r"([:,\[]\s*-?\d{18})\d+(?=\s*[,}\]])"
+    documents.select(F.regexp_replace("doc", number, "$1").alias("doc")).write.text(staging_path)
     name = "spark.sql.caseSensitive"
     before = spark.conf.get(name)
     spark.conf.set(name, "true")
@@ -78,7 +81,9 @@ def infer_document_schema(spark: SparkSession, lines: DataFrame, staging_path: s
     finally:
         spark.conf.set(name, before)
     rows = [(f.name, _plain_type(f.dataType).simpleString()) for f in schema.fields]
-    return spark.createDataFrame(rows, "field string, data_type string")
+    names = spark.read.text(staging_path).select(F.explode(F.json_object_keys("value")).alias("field")).distinct()
+    known = spark.createDataFrame(rows, "field string, data_type string")
+    return names.join(F.broadcast(known), "field", "left").select("field", F.coalesce("data_type", F.lit("struct<>")).alias("data_type"))
 
 
 def _plain_type(kind: T.DataType) -> T.DataType:
@@ -90,3 +95,30 @@ def _plain_type(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.StructType):
         return T.StructType([T.StructField(f.name, _plain_type(f.dataType)) for f in kind.fields])
     return kind
+
+
+def as_documents(ticks: DataFrame) -> DataFrame:
+    """Each tick as one JSON document on a single line: ``_id`` and ``doc``.
+
+    Nulls are written out, as is the object id.  Numbers read back as the same
+    double; JSON has none for infinities and NaN, which become null.  Line breaks
+    of every kind are escaped, so no reader splits a document.
+    """
+    price = F.when(F.abs("price") < float("inf"), F.col("price"))
+    fields = [F.struct(F.col("_id").alias("$oid")).alias("_id"), "company_symbol", "company_name", price.alias("price"), "tx_time"]
+    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    for sign in ("\u0085", "\u2028", "\u2029"):
+        doc = F.replace(doc, F.lit(sign), F.lit(f"\\u{ord(sign):04x}"))
+    return ticks.select("_id", doc.alias("doc"))
+
+
+def dump_collection(ticks: DataFrame, path: str | None, fmt: str = "text", options: dict[str, str] | None = None) -> None:
+    """Write the documents of a collection through the connector ``fmt``; the text
+    format gives JSON Lines.  An existing dump is never written over."""
+    ticks.transform(as_documents).select("doc").write.format(fmt).options(**(options or {})).save(path)
+
+
+def read_dump(spark: SparkSession, path: str | None, fmt: str = "text", options: dict[str, str] | None = None) -> DataFrame:
+    """``_id`` and text of every document of a dump."""
+    lines = spark.read.format(fmt).options(**(options or {})).load(path).toDF("doc")
+    return lines.select(unwrap_object_id(parse_document(F.col("doc"))["_id"]).alias("_id"), "doc")

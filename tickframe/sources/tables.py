@@ -59,6 +59,10 @@ PRICE_MOVE_SCHEMA = T.StructType(
     ]
 )
 
+TICK_VOLUME_SCHEMA = T.StructType(
+    [T.StructField("_id", T.StringType()), T.StructField("quantity", T.LongType())]
+)
+
 SECURITY_SCHEMA = T.StructType(
     [
         T.StructField("security_id", T.LongType()),
@@ -85,6 +89,7 @@ SCHEMAS = {
     "tick_docs": TICK_DOC_SCHEMA,
     "tick_changes": CHANGE_SCHEMA,
     "tick_updates": UPDATE_SCHEMA,
+    "tick_volumes": TICK_VOLUME_SCHEMA,
     "price_moves": PRICE_MOVE_SCHEMA,
     "securities": SECURITY_SCHEMA,
     "name_words": NAME_WORD_SCHEMA,
