@@ -65,7 +65,11 @@ def merge_state(state: DataFrame, events: DataFrame) -> DataFrame:
     key, whichever of the stored row and the new events has the greatest
     sequence number, so applying the same events again changes nothing.
     """
-    new = latest_events(events)
+    return merge_latest(state, latest_events(events))
+
+
+def merge_latest(state: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`merge_state` with events that are already reduced to one per key."""
     both = state.select(new.columns).unionByName(new)
     pick = F.max_by(F.struct(*[F.col(c) for c in new.columns if c != "_id"]), F.col("last_seq"))
     return both.groupBy("_id").agg(pick.alias("_s")).select("_id", "_s.*")

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.operators.changes import current_documents, latest_events, merge_state
+from tickframe.operators.changes import current_documents, latest_events, merge_latest
 from tickframe.sources.sinks import claim_table
 
 STATE_SCHEMA = (
@@ -55,8 +55,36 @@ class DocumentState:
         stored = self.read()
         return None if stored is None else current_documents(stored)
 
+    def start(self, documents: DataFrame) -> None:
+        """Begin with documents that no event has touched yet, one row per ``_id``."""
+        before_all = F.lit(-(1 << 63)).cast("long")
+        self.merge_latest(documents.withColumn("last_seq", before_all).withColumn("deleted", F.lit(False)))
+
+    def _touched(self, latest: DataFrame) -> DataFrame | None:
+        """Stored rows of the insert days that the events of ``latest`` touch."""
+        stored = self.read()
+        if stored is None:
+            return None
+        touched = [r[0] for r in latest.select(id_day(F.col("_id"))).distinct().collect()]
+        days = F.col("id_day").isin([d for d in touched if d is not None])
+        return stored.where(days | F.col("id_day").isNull() if None in touched else days)
+
+    def pending(self, latest: DataFrame) -> DataFrame:
+        """The rows of :func:`latest_events` that would change the table, each with
+        ``stored``, the document it holds now (null if none)."""
+        stored = self._touched(latest)
+        if stored is None:
+            return latest.withColumn("stored", F.lit(None).cast("struct<company_symbol:string,tx_time:string>"))
+        document = F.when(~F.col("deleted"), F.struct("company_symbol", "tx_time"))
+        known = stored.select("_id", F.col("last_seq").alias("_seen"), document.alias("stored"))
+        return latest.join(known, "_id", "left").where("_seen is null or _seen < last_seq").drop("_seen")
+
     def merge(self, events: DataFrame) -> None:
-        """Fold change events into the table, rewriting only the days they touch.
+        """Fold change events into the table, rewriting only the days they touch."""
+        self.merge_latest(latest_events(events))
+
+    def merge_latest(self, latest: DataFrame) -> None:
+        """:meth:`merge` with one event per document.
 
         The merged rows of those days are checkpointed to the shared
         checkpoint folder, which cuts the plan's read of the table, and then
@@ -65,16 +93,8 @@ class DocumentState:
         every day.
         """
         claim_table(self.spark, self.path)
-        touched = [r[0] for r in latest_events(events).select(id_day(F.col("_id"))).distinct().collect()]
-        stored = self.read()
-        if stored is None:
-            merged = latest_events(events)
-        else:
-            days = [d for d in touched if d is not None]
-            in_touched = F.col("id_day").isin(days) if days else F.lit(False)
-            if None in touched:
-                in_touched = in_touched | F.col("id_day").isNull()
-            merged = merge_state(stored.where(in_touched).select(*STATE_COLUMNS), events)
+        stored = self._touched(latest)
+        merged = latest if stored is None else merge_latest(stored.select(*STATE_COLUMNS), latest.select(*STATE_COLUMNS))
         staged = merged.select(*STATE_COLUMNS).withColumn("id_day", id_day(F.col("_id"))).checkpoint(eager=True)
         (
             staged.repartitionByRange("id_day", "_id")
