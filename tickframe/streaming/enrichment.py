@@ -67,12 +67,10 @@ class EnrichedCollection:
         left = changes.where("stored is not null").select(
             "_id", F.col("stored.company_symbol").alias("company_symbol"), parse_tx_time("stored.tx_time").alias("tx_time")
         )
-        parts = [
-            part.select(*columns, F.lit(new or gone).alias("_new"), F.lit(gone).alias("_gone"))
-            for part, new, gone in ((current, False, False), (placed, True, False))
-        ]
-        together = parts[0].unionByName(parts[1]).unionByName(
-            left.withColumn("_new", F.lit(True)).withColumn("_gone", F.lit(True)), allowMissingColumns=True
+        together = (
+            current.select(*columns, F.lit(False).alias("_new"), F.lit(False).alias("_gone"))
+            .unionByName(placed.select(*columns, F.lit(True).alias("_new"), F.lit(False).alias("_gone")))
+            .unionByName(left.select("*", F.lit(True).alias("_new"), F.lit(True).alias("_gone")), allowMissingColumns=True)
         )
         order = self._order()
         day, previous = utc_day("tx_time"), F.lag(F.struct(utc_day("tx_time").alias("day"))).over(order)
