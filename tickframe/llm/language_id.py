@@ -95,19 +95,27 @@ def fit_trigrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
     return np.log(np.vstack([shares, background / background.sum()])).astype(np.float32)
 
 
-def declared_languages(codes: DataFrame) -> list[str]:
-    """Two- or three-letter codes that enough documents declare."""
+def declared_languages(codes: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> dict[str, int]:
+    """Two- or three-letter codes that enough documents declare, with their number."""
     counts = codes.groupBy("declared").agg(F.count("*").alias("n"))
-    known = counts.where(F.col("declared").rlike("^[a-z]{2,3}$") & (F.col("n") >= LEAST_DOCUMENTS))
-    return sorted(row["declared"] for row in known.collect())
+    known = counts.where(F.col("declared").rlike("^[a-z]{2,3}$") & (F.col("n") >= least_documents))
+    return {row["declared"]: row["n"] for row in known.orderBy("declared").collect()}
 
 
-def language_sample(evidence: DataFrame, languages: list[str], per_language: int) -> DataFrame:
-    """A fixed sample of documents by declared language."""
+def language_sample(evidence: DataFrame, languages: dict[str, int], per_language: int) -> DataFrame:
+    """A fixed sample of documents by declared language: those with the smallest draws.
+
+    Draws spread evenly, so of a large language only those below a bound that leaves
+    several times the sample are ranked at all."""
     order = Window.partitionBy("declared").orderBy("draw", "doc_id")
+    draw = F.xxhash64("doc_id", F.lit("language"))
+    low = F.lit(False)
+    for code, n in languages.items():
+        bound = int(2**64 * min(1.0, (4 * per_language + 100) / n)) - 2**63 - 1
+        low = low | ((F.col("declared") == code) & (draw <= bound))
     drawn = (
-        evidence.where(F.col("declared").isin(languages) & F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "declared", F.xxhash64("doc_id", F.lit("language")).alias("draw"))
+        evidence.where(low & F.col("text").rlike(r"\p{L}"))
+        .select("doc_id", "declared", draw.alias("draw"))
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
         .select("doc_id", F.col("declared").alias("language"))
     )
@@ -200,16 +208,18 @@ def document_languages(
     address_column: str = "source",
     per_language: int = SAMPLE_PER_LANGUAGE,
     least_probability: float = LEAST_PROBABILITY,
+    least_documents: int = LEAST_DOCUMENTS,
 ) -> DataFrame:
     """``doc_id``, ``language``, ``probability`` and ``accepted`` of every document.
 
     ``declared_column`` holds the language a page's markup declares (``de-AT``
     counts as ``de``), ``address_column`` its URL, host or other origin.  The
-    languages told apart are those that enough documents declare.  Null and empty
+    languages told apart are those that ``least_documents`` declare.  Null and empty
     texts, texts without letters and those that fit none of the languages have no
     language and are not accepted; a
-    null declaration or address is no evidence.  Where no document declares a
-    language, none is accepted.  Repeated rows each return a row.
+    null declaration or address is no evidence.  Where no language is declared often
+    enough, there is nothing to reject a text by: all with letters are accepted,
+    without a language.  Repeated rows each return a row.
     """
     address = F.lower(F.coalesce(F.col(address_column).cast("string"), F.lit("")))
     host = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/@]*@)?([^/:?#]*)", 1)
@@ -220,13 +230,14 @@ def document_languages(
         host.alias("host"),
         F.regexp_extract(host, r"\.([a-z]+)$", 1).alias("suffix"),
     )
-    languages = declared_languages(evidence.select("declared"))
+    languages = declared_languages(evidence.select("declared"), least_documents)
     if not languages:
         return evidence.select(
-            "doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted")
+            "doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"),
+            F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("accepted"),
         )
-    model = fit_trigrams(language_sample(evidence, languages, per_language), languages)
-    return fused_languages(text_likelihoods(evidence, model), languages, least_probability)
+    model = fit_trigrams(language_sample(evidence, languages, per_language), list(languages))
+    return fused_languages(text_likelihoods(evidence, model), list(languages), least_probability)
 
 
 def with_known_language(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:

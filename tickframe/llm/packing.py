@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -53,9 +54,26 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+# A run of white space longer than the split pattern can step back over, before other text.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?=[\S\x1c-\x1f])")
+
+
+def _parts(text: str) -> Iterator[str]:
+    """The text cut where the split pattern cuts it in any case: before a very long run of
+    white space and before its last sign, which goes with the word behind it."""
+    start = 0
+    if len(text) > 100_000:
+        for run in _LONG_SPACE.finditer(text):
+            yield text[start : run.start()]
+            yield text[run.start() : run.end() - 1]
+            start = run.end() - 1
+    yield text[start:]
+
+
 def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a text and the closing id; a null text has the closing id only."""
-    return np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+    ids = [tokenizer.encode_to_numpy(part, allowed_special="all") for part in _parts(text or "")]
+    return np.append(np.concatenate(ids), END_ID).astype("<u4")
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

@@ -3,8 +3,8 @@
 Pages of a host are ordered by URL path and each is compared with the nearest one
 that is not a copy of it.  Their text lines are aligned by longest common
 subsequence; what both pages share comes from the site's template and is deleted.
-Lines inside an article may be quoted elsewhere, so they are deleted only if most
-articles nearby share them, as they do share bars and subscription notes.  Lines
+Lines inside an article may be quoted elsewhere, so only short ones are deleted, and
+only if most articles nearby share them, as they do share bars and notes.  Lines
 inside menus, forms, adverts or comments are never text, even if unique.
 """
 
@@ -14,12 +14,12 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterator
-from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickframe.llm.staging import map_texts
 
@@ -39,6 +39,10 @@ COPY_LETTERS = 300
 # Articles that have to share a line before it counts as part of the template.
 ARTICLE_WITNESSES = 3
 
+# Share bars and notes are short; a shared line of an article with more words is a quoted
+# passage and stays.
+MOST_TEMPLATE_WORDS = 12
+
 # Alignments of more lines than this are split in two, which bounds their memory.
 ALIGN_ROWS = 2_048
 
@@ -81,12 +85,18 @@ APART, PLAIN, MAIN, ARTICLE = range(4)
 NAMED, NAMED_ARTICLE = -1, -2
 
 
-@lru_cache(maxsize=1 << 14)
 def _sets_apart(name: str) -> bool:
     """Whether a whole class or id names a part set apart: ``site-footer`` does,
     ``has-sidebar`` and ``content-sidebar-wrap`` do not."""
-    words = {word for word in _WORD.findall(name) if not word.isdigit()}
-    return not words.isdisjoint(_APART_NAMES) and words <= _APART_NAMES | _NEUTRAL_NAMES
+    if name not in _judged_names:
+        if len(_judged_names) > 1 << 14:
+            _judged_names.clear()
+        words = {word for word in _WORD.findall(name) if not word.isdigit()}
+        _judged_names[name] = not words.isdisjoint(_APART_NAMES) and words <= _APART_NAMES | _NEUTRAL_NAMES
+    return _judged_names[name]
+
+
+_judged_names: dict[str, bool] = {}
 
 
 def _kind(name: str, attributes: str, outer: int) -> int:
@@ -257,8 +267,8 @@ def main_text(page: Page, others: list[Page]) -> str:
 
     If the page marks an article, that is its text; otherwise its main part, or
     all lines that are not set apart.  A single page may quote an article, so its
-    lines go only if the articles of several different pages share them, and most
-    of those in view."""
+    lines go only if they are short and the articles of several different pages share
+    them, and most of those in view."""
     best = max((kind for _, kind in page.lines), default=APART)
     if best == APART:
         return ""
@@ -268,7 +278,10 @@ def main_text(page: Page, others: list[Page]) -> str:
         lines = [page.lines[i][0] for i in places]
         articles = [a for other in others if (a := [line for line, kind in other.lines if kind == ARTICLE])]
         votes = Counter(i for article in articles for i in shared_lines(lines, article))
-        shared = {places[i] for i, n in votes.items() if n >= ARTICLE_WITNESSES and 2 * n > len(articles)}
+        shared = {
+            places[i] for i, n in votes.items()
+            if n >= ARTICLE_WITNESSES and 2 * n > len(articles) and len(lines[i].split()) <= MOST_TEMPLATE_WORDS
+        }
     else:
         lines = [line for line, _ in page.lines]
         found = (shared_lines(lines, [line for line, _ in other.lines]) for other in others)
@@ -373,6 +386,7 @@ def page_texts(
 
     kinds = dict(chosen.dtypes)
     ids = f"page_id {kinds['page_id']}, url string"
+    id_type = to_arrow_type(chosen.schema["page_id"].dataType)
     parsed = map_texts(
         chosen, parse, f"slice int, key string, {ids}, lines array<struct<text:string,kind:tinyint>>, guest boolean"
     )
@@ -393,7 +407,7 @@ def page_texts(
         def packed(part: list[tuple]) -> pa.RecordBatch:
             ids, urls, texts = zip(*part, strict=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(urls, pa.string()), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
+                [pa.array(ids, id_type), pa.array(urls, pa.string()), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
 
         part, size = [], 0

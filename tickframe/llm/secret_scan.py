@@ -6,8 +6,8 @@ credential, however short or plain.  Most are harmless: card and order numbers,
 A random forest tells them apart by their length, the changes between kinds of
 characters, how much of them dictionary words cover, whether they are part of a
 path, and the words next to them.  It learns from labelled findings; without
-labels of its own the scan starts from candidates whose nature is plain from
-their format or from the name they are assigned to.
+labels of its own it learns from candidates whose nature is plain from their
+format or from the name they are assigned to, and then judges every candidate.
 """
 
 from __future__ import annotations
@@ -189,6 +189,16 @@ def judged(findings: DataFrame, labelled: DataFrame, training_findings: int = TR
     )
 
 
+def held_out_rates(labelled: DataFrame, every: int = 4) -> dict[str, float | None]:
+    """How a forest fitted on the other labelled findings judges one in ``every``: the
+    share of secrets it finds and that of harmless values it takes for secrets."""
+    held = F.pmod(F.xxhash64("features", F.lit("held out")), F.lit(every)) == 0
+    found = judged(labelled.where(held), labelled.where(~held))
+    rates = found.groupBy("label").agg(F.avg(F.col("secret").cast("double")).alias("share"))
+    shares = {row["label"]: row["share"] for row in rates.collect()}
+    return {"found": shares.get(1), "false_alarms": shares.get(0)}
+
+
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.col(text_column).cast("string")
     return docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -201,17 +211,13 @@ def find_secrets(
     text), ``start`` and ``length`` in characters, ``probability`` and ``secret``.
 
     ``labelled`` may bring findings judged by people (``features`` and a 0/1
-    ``label``).  Without them, plain findings keep their verdict and the forest
-    learns from them to judge the others.  Null and empty texts have no candidates; repeated rows return
+    ``label``).  Without them, the forest learns from plain findings.  Null and empty texts have no candidates; repeated rows return
     their findings again.
     """
     chosen = _keyed(docs, id_column, text_column)
     findings = staged(candidates(chosen, dictionary_of(chosen)), "secret-candidates")
     known = findings.where(F.col("label").isNotNull()) if labelled is None else labelled
     found = judged(findings, known)
-    if labelled is None:
-        found = found.withColumn("probability", F.coalesce(F.col("label").cast("double"), "probability"))
-        found = found.withColumn("secret", F.col("probability") >= 0.5)
     return found.select("doc_id", "text_key", "start", "length", "probability", "secret")
 
 

@@ -222,6 +222,8 @@ def link_forest(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, n
 def links(marks: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within the distance."""
     total, both = bit_statistics(marks)
+    if total < 2:
+        return marks.sparkSession.createDataFrame([], "a long, b long")
     probed = probes(marks, search_plan(total, both, max_distance))
     crowded = (
         probed.groupBy("part", "value").agg(F.count("*").alias("n")).where(F.col("n") > bucket_limit)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.session import checkpoint_root
@@ -22,17 +24,19 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-# Documents handed to a Python worker at a time.  Texts may be long, and a batch is
-# held by Spark and by the worker at once.
+# Documents handed to a function at a time.  Texts may be long, and what is made of
+# them is held next to them.
 TEXTS_PER_BATCH = 1_000
 
 
-def map_texts(df: DataFrame, function, schema) -> DataFrame:
+def map_texts(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` with batches small enough for long texts.
 
-    The batch size is a setting of the session; it is only ever lowered."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
-        conf.set(name, str(TEXTS_PER_BATCH))
-    return df.mapInArrow(function, schema)
+    Spark bounds its own batches by bytes; they are cut further inside the task, so
+    no setting of the session changes."""
+    size = TEXTS_PER_BATCH
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.slice(at, size) for batch in batches for at in range(0, batch.num_rows, size))
+
+    return df.mapInArrow(run, schema)

@@ -8,6 +8,7 @@ training, those probabilities come from models that have not seen the document
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.staging import staged
+from tickframe.session import checkpoint_root
 
 # Labelled documents the chain is fitted on.
 TRAINING_ROWS = 10_000
@@ -80,7 +82,12 @@ def _fit(rows: DataFrame, inputs: list[str], label: str) -> LogisticRegressionMo
         featuresCol="_inputs", labelCol=label, rawPredictionCol="_raw", probabilityCol="_probability",
         predictionCol="_prediction", regParam=0.0003, elasticNetParam=1.0, maxIter=25, standardization=False,
     )
-    return learner.fit(VectorAssembler(inputCols=inputs, outputCol="_inputs").transform(rows))
+    model = learner.fit(VectorAssembler(inputCols=inputs, outputCol="_inputs").transform(rows))
+    # A fitted model carries its training summary, and with it the whole session, into every
+    # task that applies it.  The saved model is free of both.
+    path = f"{checkpoint_root(rows.sparkSession)}/toxicity-model-{uuid.uuid4().hex}"
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def fit_chain(
