@@ -46,9 +46,9 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     rows = [(text(rng.randrange(60)), rng.choice(["en", "de", None, "und"])) for _ in range(200)]
     rows += [("New York City is big", "en")] * 30 + [(None, "en"), ("", None), ("...", "de"), ("word" * 50_000, "en"), (text(20_000), "fr")]
     table = spark.createDataFrame([(t, lang, 1, "x") for t, lang in rows], "text string, lang string, phrase int, a string").repartition(5)
-    for held, common in ((2_000_000, 100_000), (300, 50)):  # many partial stripes, and some in parts
+    for held, common in ((2_000_000, 1), (300, 100)):  # many partial stripes, and some in parts
         monkeypatch.setattr(phrases, "ROWS_HELD", held)
-        monkeypatch.setattr(phrases, "COMMON_COUNT", common)
+        monkeypatch.setattr(phrases, "COMMON_SHARE", common)
         got = phrases.collocations(table, least_count=8, best=50)
         assert sorted(tuple(r) for r in got.collect()) == plain_collocations(rows, 8, 5, 50)
 

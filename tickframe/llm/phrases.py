@@ -41,8 +41,9 @@ ROWS_HELD = 2_000_000
 
 # The stripe of the words themselves, and those of very common words, are too long for
 # one task.  They are cut into so many parts by the next word.
-PARTS = 256
-COMMON_SHARE, COMMON_COUNT = 1_000, 100_000  # at least a thousandth of all words, and so many
+WORD_PARTS = 256
+COMMON_PARTS = 16
+COMMON_SHARE = 100  # a word is common if it makes up at least a hundredth of a language
 
 _END = b"\xff"  # never part of UTF-8 text
 
@@ -120,9 +121,11 @@ def _summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarray, common: frozenset[bytes]) -> pa.RecordBatch:
-    """One row for each prefix (and part), with its next words and their counts."""
+    """One row for each prefix (and part), with its next words, joined by spaces, and
+    their counts."""
     known = pa.array(list(words), pa.large_binary())
-    part = (word_hashes(known) % np.uint64(PARTS)).astype(np.int32)[rows[:, -1]]
+    parts = COMMON_PARTS if rows.shape[1] > 2 else WORD_PARTS
+    part = (word_hashes(known) % np.uint64(parts)).astype(np.int32)[rows[:, -1]]
     if rows.shape[1] > 2:
         part[~np.fromiter((word in common for word in words), bool, len(words))[rows[:, 1]]] = 0
     keys = [*(rows[:, i] for i in range(rows.shape[1] - 1)), part]
@@ -136,8 +139,8 @@ def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarr
     return pa.RecordBatch.from_arrays(
         [
             pa.array(groups, pa.string()).take(pa.array(keys[0][starts])), joined, pa.array(keys[-1][starts], pa.int32()),
-            pa.ListArray.from_arrays(offsets, texts.take(pa.array(following))),
-            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(pa.array(following))), " "),
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
         ],
         names=["lang", "prefix", "part", "next", "n"],
     )
@@ -202,10 +205,10 @@ def phrase_counts(
     ``texts`` has ``lang`` and ``text`` without nulls; stripes of phrases that begin with
     a ``common`` word travel in parts.  One shuffle moves the stripes;
     they are merged where they arrive."""
-    schema = "lang string, prefix string, part int, next array<string>, n array<long>"
+    schema = "lang string, prefix string, part int, next string, n array<int>"
     stripes = map_texts(texts.select("lang", "text"), _counter(length, bitmap, common), schema)
     key = ["lang", "prefix", "part"]
-    opened = stripes.repartition(*key).select(*key, F.explode(F.arrays_zip("next", "n")).alias("_e"))
+    opened = stripes.repartition(*key).select(*key, F.explode(F.arrays_zip(F.split("next", " ").alias("next"), "n")).alias("_e"))
     merged = opened.groupBy(*key, F.col("_e.next").alias("next")).agg(F.sum("_e.n").alias("a"))
     phrase = F.col("next") if length == 1 else F.concat_ws(" ", "prefix", "next")
     return merged.select("lang", phrase.alias("phrase"), "a")
@@ -275,7 +278,7 @@ def collocations(
     )
     words = staged(phrase_counts(texts, 1), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    share = (F.col("a") * COMMON_SHARE >= F.col("n")) & (F.col("a") >= COMMON_COUNT)
+    share = F.col("a") * COMMON_SHARE >= F.col("n")
     common = frozenset(row["phrase"].encode() for row in words.join(F.broadcast(totals), "lang").where(share).collect())
     lengths = [words.where(F.col("a") >= least_count)]
     for length in range(2, most_words + 1):
