@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.times import format_utc
-from tickframe.operators import quality, series
+from tickframe.operators import buckets, quality, series
 from tickframe.session import work_dir
 from tickframe.sources import documents, sinks
 from tickframe.sources.tables import ENRICHED_SCHEMA, TICK_FIELDS, TICK_SCHEMA, read_table, table_path
@@ -226,3 +226,11 @@ def dumped_collection(spark: SparkSession, folder: str, fmt: str = "text", optio
     out = f"{work_dir(spark, 'dump_collection')}/dump"
     documents.dump_collection(quality.dedupe_ticks(_ticks(spark, folder)), out, fmt, options)
     return documents.read_dump(spark, out, fmt, options)
+
+
+def hourly_buckets(spark: SparkSession, folder: str, size: int = buckets.BUCKET_TICKS) -> DataFrame:
+    """Write the collection as one document per symbol and hour and read it back."""
+    out = f"{work_dir(spark, 'bucket_ticks')}/buckets"
+    packed = buckets.bucket_ticks(_ticks(spark, folder), size)
+    packed.write.parquet(out)
+    return spark.read.schema(packed.schema).parquet(out)
