@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import seconds_between
+from tickframe.functions.times import epoch_micros, seconds_between
 from tickframe.operators.joins import broadcast_if_small
-from tickframe.operators.series import with_parsed_time
+from tickframe.operators.series import layout, with_parsed_time
 from tickframe.sources.tables import TICK_FIELDS
 
 SYMBOL = "company_symbol"
@@ -164,3 +164,38 @@ def repair_identity(ticks: DataFrame, securities: DataFrame) -> DataFrame:
         "tx_time",
         F.when(unresolved, F.lit(UNRESOLVED)).when(same, F.lit("unchanged")).otherwise(F.lit("repaired")).alias("status"),
     )
+
+
+def repair_prices(ticks: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
+    """Replace missing and impossible prices (one tick per ``_id``) by what the
+    symbol's nearest good prices suggest.
+
+    The value lies on the straight line between the good prices before and after, at
+    the tick's time; with one of them only, it is that one.  A tick without a symbol,
+    a parsable time or any good price in its series gets null.  Series are split when
+    they are hot; the good prices next to a chunk come from the table of chunks.
+    """
+    good = (F.col("price") > 0) & (F.col("price") < float("inf"))
+    docs = with_parsed_time(dedupe_ticks(ticks)).withColumn("_good", F.coalesce(good, F.lit(False)))
+    placed = F.col(SYMBOL).isNotNull() & F.col("tx_ts").isNotNull()
+    known = F.when(F.col("_good"), F.struct(epoch_micros("tx_ts").alias("at"), "_id", "price"))
+    lay = layout(docs.where(placed).withColumn("_known", known), chunk_seconds=chunk_seconds)
+    # Both windows run forwards along their order; good prices grow with time.
+    so_far = lay.window().rowsBetween(Window.unboundedPreceding, 0)
+    to_come = Window.partitionBy(*lay.partition).orderBy(F.desc("tx_ts"), F.desc("_id")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = lay.core(lay.frame).withColumn("_a", F.max("_known").over(so_far)).withColumn("_b", F.min("_known").over(to_come))
+    if lay.chunked:
+        rows = lay.with_chunk_prefix(rows, "_known", "max", "_before")
+        rows = lay.with_chunk_prefix(rows, "_known", "min", "_after", later=True)
+        rows = rows.withColumn("_a", F.coalesce("_a", "_before")).withColumn("_b", F.coalesce("_b", "_after"))
+    a, b = F.col("_a"), F.col("_b")
+    share = (epoch_micros("tx_ts") - a["at"]) / (b["at"] - a["at"])
+    between = F.when(a["at"] == b["at"], a["price"]).otherwise(a["price"] + (b["price"] - a["price"]) * share)
+    guess = F.when(a.isNotNull() & b.isNotNull(), between).otherwise(F.coalesce(a["price"], b["price"]))
+    names = ["_id", SYMBOL, "company_name", "tx_time", "price", "_good"]
+    every = rows.select(*names, guess.alias("_guess")).unionByName(docs.where(~placed).select(*names, F.lit(None).cast("double").alias("_guess")))
+    status = F.when(F.col("_good"), F.lit("unchanged")).when(F.col("_guess").isNotNull(), F.lit("repaired")).otherwise(F.lit("unrepaired"))
+    return every.select(
+        "_id", SYMBOL, "company_name", "tx_time", F.col("price").alias("original_price"),
+        F.when(F.col("_good"), F.col("price")).otherwise(F.col("_guess")).alias("price"), status.alias("status"),
+    )

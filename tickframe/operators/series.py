@@ -127,16 +127,18 @@ class SeriesLayout:
     def finish(self, df: DataFrame) -> DataFrame:
         return self.core(df).drop(*HELPERS) if self.chunked else df
 
-    def with_chunk_prefix(self, core: DataFrame, column: str, combine: str, out: str) -> DataFrame:
-        """Add ``out``: ``combine`` ("sum" or "max") of ``column`` over all
-        earlier chunks of the row's series (null for the first chunk).
+    def with_chunk_prefix(self, core: DataFrame, column: str, combine: str, out: str, later: bool = False) -> DataFrame:
+        """Add ``out``: ``combine`` ("sum", "max" or "min") of ``column`` over all
+        earlier chunks of the row's series (null for the first chunk), or over all
+        ``later`` ones.
 
         The per-chunk table is small; joining it back on the window's own
         partitioning columns moves only that table.
         """
-        agg = F.sum if combine == "sum" else F.max
+        agg = {"sum": F.sum, "max": F.max, "min": F.min}[combine]
         per_chunk = core.groupBy(*KEY_COLUMNS, "_target").agg(agg(column).alias("_c"))
-        earlier = Window.partitionBy(*KEY_COLUMNS).orderBy("_target").rowsBetween(Window.unboundedPreceding, -1)
+        order = F.desc("_target") if later else F.asc("_target")
+        earlier = Window.partitionBy(*KEY_COLUMNS).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         prefix = per_chunk.select(*KEY_COLUMNS, "_target", agg("_c").over(earlier).alias(out))
         return core.join(prefix, [*KEY_COLUMNS, "_target"])
 

@@ -234,3 +234,11 @@ def hourly_buckets(spark: SparkSession, folder: str, size: int = buckets.BUCKET_
     packed = buckets.bucket_ticks(_ticks(spark, folder), size)
     packed.write.parquet(out)
     return spark.read.schema(packed.schema).parquet(out)
+
+
+def repaired_prices(spark: SparkSession, folder: str, chunk_seconds: int | None = None) -> DataFrame:
+    """Write the collection with repaired prices to a new place and read it back."""
+    out = f"{work_dir(spark, 'repair_prices')}/collection"
+    repaired = quality.repair_prices(_ticks(spark, folder), chunk_seconds)
+    repaired.write.parquet(out)
+    return spark.read.schema(repaired.schema).parquet(out)
