@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import aggregates as agg
 from tickframe.operators import forecast as forecasting
-from tickframe.operators import series, trading
+from tickframe.operators import hourly, series, trading
 from tickframe.operators.correlation import minute_returns, pairwise_return_correlation
 from tickframe.session import work_dir
 from tickframe.sources.tables import read_table
@@ -258,3 +258,18 @@ def next_price_forecasts(spark: SparkSession, folder: str, learn_until: str = "2
     errors = forecasting.forecast_errors(forecasts, busy)
     spark.createDataFrame([(errors["forecast"], errors["last_price"])], "forecast double, last_price double").coalesce(1).write.json(f"{out}/errors")
     return forecasts
+
+
+def betas(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each symbol swings with the market, hour by hour."""
+    return hourly.market_beta(hourly.hourly_returns(trading.priced_ticks(_ticks(spark, folder))))
+
+
+def price_outlooks(spark: SparkSession, folder: str, steps: int = 24, seed: int = 7) -> DataFrame:
+    """Low, middle and high price of each symbol after ``steps`` simulated hours."""
+    return hourly.simulate_outlook(hourly.hourly_returns(trading.priced_ticks(_ticks(spark, folder))), steps, seed)
+
+
+def symbol_groups(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Groups of symbols whose hourly returns move together."""
+    return hourly.cluster_symbols(hourly.hourly_returns(trading.priced_ticks(_ticks(spark, folder))), k)

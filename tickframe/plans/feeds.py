@@ -14,6 +14,7 @@ from tickframe.session import work_dir
 from tickframe.sources.state import DocumentState
 from tickframe.sources.tables import TICK_SCHEMA, read_table, table_path
 from tickframe.streaming import feeds
+from tickframe.streaming.alerts import PriceAlerts, start_alerts
 
 INSERT_SINK_SCHEMA = (
     "event_seq long, _id string, company_symbol string, company_name string, price double, tx_time string"
@@ -123,3 +124,12 @@ def version_history(spark: SparkSession, folder: str) -> DataFrame:
     versions = ops.document_versions(_changes(spark, folder))
     versions.repartitionByRange("valid_from").write.parquet(out)
     return spark.read.schema(versions.schema).parquet(out)
+
+
+def streamed_price_alerts(spark: SparkSession, folder: str, threshold: float = 43.0) -> DataFrame:
+    """Alerts for every symbol whose moving average passes ``threshold``, kept current
+    while the feed streams."""
+    base = work_dir(spark, "stream_price_alerts")
+    alerts = PriceAlerts(spark, f"{base}/alerts", threshold)
+    _drain(start_alerts(spark, stream_source(folder, "tick_changes"), alerts, f"{base}/checkpoint"))
+    return alerts.read()
