@@ -61,3 +61,17 @@ def test_a_batch_that_failed_half_way_can_be_applied_again(spark, monkeypatch):
     enriched.apply(batch)
     final = [ticks[0], ticks[2], ticks[3], ticks[5], moved]
     assert_same_rows(enriched.read(), enrich_ticks(spark.createDataFrame(final, TICK_SCHEMA)).toPandas())
+
+
+def test_a_new_latest_tick_reads_only_the_last_days(spark, monkeypatch):
+    days = [datetime(2026, 3, 2) + timedelta(days=d) for d in range(10)]
+    ticks = [(f"{i:024x}", "A", "N", float(i), f"{d.isoformat()}Z") for i, d in enumerate(days)]
+    enriched = EnrichedCollection(spark, work_dir(spark, "enrichment-test"))
+    enriched.start(spark.createDataFrame(ticks, TICK_SCHEMA))
+    read, seen = enriched.table.read, []
+    monkeypatch.setattr(enriched.table, "read", lambda days=None: seen.append(days) or read(days))
+    new = (f"{99:024x}", "A", "N", 5.0, f"{days[9].date()}T01:00:00Z")
+    enriched.apply(spark.createDataFrame([(1, days[9], "insert", new[0], new)], CHANGE_SCHEMA))
+    monkeypatch.undo()
+    assert sorted(seen[0]) == [d.date() for d in days[7:]]
+    assert_same_rows(enriched.read(), enrich_ticks(spark.createDataFrame([*ticks, new], TICK_SCHEMA)).toPandas())

@@ -715,11 +715,11 @@ def update_moving_average(
     chunks (one aggregate over the small chunk table decides) is applied by a
     single full pass instead, which is then cheaper than the bookkeeping.
     """
+    hot = [] if chunk_seconds else hot_series(current)
     if chunk_seconds:
         keyed_current = with_chunk_widths(current, chunk_seconds=chunk_seconds)
         keyed_added = with_chunk_widths(added, chunk_seconds=chunk_seconds)
     else:
-        hot = hot_series(current)
         widths = current.sparkSession.createDataFrame(hot, "_kn boolean, _kv string, _width long")
         keyed_current = _keyed(current).join(F.broadcast(widths), KEY_COLUMNS, "left")
         keyed_added = _keyed(added).join(F.broadcast(widths), KEY_COLUMNS, "left")
@@ -754,7 +754,9 @@ def update_moving_average(
     context_rows = keyed_current.join(context, chunk_cols, "left_semi").drop(out).unionByName(
         keyed_added, allowMissingColumns=True
     )
-    w = Window.partitionBy(*KEY_COLUMNS).orderBy(*series_order()).rowsBetween(-before, after)
-    recomputed = context_rows.withColumn(out, F.avg("price").over(w)).join(affected, chunk_cols, "left_semi")
+    # Many chunks of one hot series are spread over tasks again.
+    lay = layout(context_rows.withColumnRenamed("_chunk", "_part"), before, after, chunk_seconds=chunk_seconds, auto=bool(hot))
+    averaged = lay.core(lay.frame.withColumn(out, F.avg("price").over(lay.window().rowsBetween(-before, after))))
+    recomputed = averaged.drop("_chunk").withColumnRenamed("_part", "_chunk").join(affected, chunk_cols, "left_semi")
     columns = current.columns
     return kept.select(*columns).unionByName(recomputed.select(*columns))

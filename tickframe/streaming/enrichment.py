@@ -7,8 +7,6 @@ again, and only they are written, as a new layer of the table.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +38,8 @@ class EnrichedCollection:
     The average covers ``before`` rows, the row itself and ``after`` rows, by time
     (nulls first), then ``_id``.  Next to the table lies the state of every
     document, which tells where a changed document stood and whether an event is
-    news: older and repeated events change nothing.
+    news: older and repeated events change nothing.  A small table of the days on which
+    each series has ticks tells which days hold the neighbours of a change.
     """
 
     def __init__(self, spark: SparkSession, path: str, before: int = 1, after: int = 1):
@@ -48,74 +47,84 @@ class EnrichedCollection:
         self.state = DocumentState(spark, f"{path.rstrip('/')}/documents")
         schema = T.StructType([*ENRICHED_SCHEMA.fields, T.StructField(DAY, T.DateType())])
         self.table = LayeredTable(spark, f"{path.rstrip('/')}/enriched", schema, "_id", DAY)
+        listed = T.StructType([schema["company_symbol"], schema[DAY]])
+        self.days = LayeredTable(spark, f"{path.rstrip('/')}/days", listed, "company_symbol", DAY)
 
     def start(self, ticks: DataFrame) -> None:
         """Begin with the ticks that were there before the feed."""
         enriched = enrich_ticks(ticks, self.before, self.after, dedupe=True)
         self.table.replace(enriched.withColumn(DAY, utc_day("tx_time")))
+        self.days.replace(self.table.read().select("company_symbol", DAY).distinct())
         self.state.start(dedupe_ticks(ticks.select(*TICK_FIELDS)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ENRICHED_SCHEMA.fieldNames())
 
-    def _marked(self, rows: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
-        """Rows in series with the changes put in: changed documents at their new places
-        and, as ``_gone``, at their old ones.  ``_near`` says that a change lies inside
-        the row's frame, ``_sure`` that no unread day can hold a row of it."""
-        current = rows.join(changes.select("_id"), "_id", "left_anti")
-        placed = changes.where("not deleted").withColumn("tx_time", parse_tx_time("tx_time"))
-        left = changes.where("stored is not null").select(
-            "_id", F.col("stored.company_symbol").alias("company_symbol"), parse_tx_time("stored.tx_time").alias("tx_time")
-        )
-        together = (
-            current.select(*columns, F.lit(False).alias("_new"), F.lit(False).alias("_gone"))
-            .unionByName(placed.select(*columns, F.lit(True).alias("_new"), F.lit(False).alias("_gone")))
-            .unionByName(left.select("*", F.lit(True).alias("_new"), F.lit(True).alias("_gone")), allowMissingColumns=True)
-        )
-        order = self._order()
-        day, previous = utc_day("tx_time"), F.lag(F.struct(utc_day("tx_time").alias("day"))).over(order)
-        follows = F.coalesce(F.datediff(day, previous["day"]) <= 1, previous.isNotNull() & day.isNull())
-        linked = _in_series(together).withColumn("_follows", follows)
-        frame = order.rowsBetween(1 - self.before, self.after)
-        return linked.withColumn("_near", F.max("_new").over(order.rowsBetween(-self.before, self.after))).withColumn(
-            "_sure", F.min("_follows").over(frame) & (F.count("*").over(frame) == self.before + self.after)
+    def _near_days(self, changes: DataFrame) -> DataFrame:
+        """Days of each changed series that hold a change (``_hit``) or rows whose
+        averages, or the prices these need, lie near one."""
+        places = changes.where("not deleted").select("company_symbol", "tx_time").unionByName(
+            changes.where("stored is not null").select("stored.company_symbol", "stored.tx_time")
         )
-
-    def _order(self):
-        return Window.partitionBy(*SERIES).orderBy(F.col("tx_time").asc_nulls_first(), "_id", "_gone")
+        hit = _in_series(places.select("company_symbol", utc_day(parse_tx_time("tx_time")).alias(DAY)).distinct()).checkpoint(eager=True)
+        known = _in_series(self.days.read()).join(broadcast_if_small(hit.select(*SERIES).distinct()), SERIES, "left_semi")
+        both = known.withColumn("_hit", F.lit(False)).unionByName(hit.withColumn("_hit", F.lit(True)))
+        days = both.groupBy(*SERIES, "company_symbol", DAY).agg(F.max("_hit").alias("_hit"))
+        # A change may empty its own day.  Every other day holds a row, so as many of these
+        # as a change reaches rows are enough on either side.
+        order = Window.partitionBy(*SERIES).orderBy(F.col(DAY).asc_nulls_first())
+        counted = days.withColumn("_n", F.count_if(~F.col("_hit")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        at = F.when(F.col("_hit"), F.col("_n"))
+        last = F.max(at).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        following = F.min(at).over(order.rowsBetween(0, Window.unboundedFollowing))
+        reach = self.before + self.after
+        near = counted.withColumn("_near", F.col("_hit") | (F.col("_n") - last <= reach) | (following - F.col("_n") < reach))
+        return near.where("_near").select(*SERIES, "company_symbol", DAY, "_hit")
 
     def apply(self, events: DataFrame) -> None:
         """Bring the table up to date with a batch of change events.
 
-        The days around the changes are read first.  A series with too few rows there
-        to know all neighbours is read whole; busy series never are.  If the batch
-        fails half way, applying it again gives the same table.
+        Only the days that hold neighbours of a change are read, and of these only the
+        changed series.  If the batch fails half way, applying it again gives the same
+        table.
         """
         latest = latest_events(events).checkpoint(eager=True)
         changes = self.state.pending(latest).checkpoint(eager=True)
         if changes.isEmpty():
             return
-        places = changes.where("not deleted").select("company_symbol", "tx_time").unionByName(
-            changes.where("stored is not null").select("stored.company_symbol", "stored.tx_time")
+        near = self._near_days(changes).checkpoint(eager=True)
+        days = [r[0] for r in near.select(DAY).distinct().collect()]
+        wanted = broadcast_if_small(near.select(*[F.col(c).alias(f"_w{c}") for c in (*SERIES, DAY)]))
+        stored = _in_series(self.table.read(days))
+        same = [F.col(c).eqNullSafe(F.col(f"_w{c}")) for c in (*SERIES, DAY)]
+        rows = stored.join(wanted, same, "left_semi").join(changes.select("_id"), "_id", "left_anti")
+
+        # Changed documents at their new places and, as "_gone", at their old ones.
+        placed = changes.where("not deleted").withColumn("tx_time", parse_tx_time("tx_time"))
+        left = changes.where("stored is not null").select(
+            "_id", F.col("stored.company_symbol").alias("company_symbol"), parse_tx_time("stored.tx_time").alias("tx_time")
+        )
+        together = _in_series(
+            rows.select(*TICK_FIELDS, F.lit(False).alias("_new"), F.lit(False).alias("_gone"))
+            .unionByName(placed.select(*TICK_FIELDS, F.lit(True).alias("_new"), F.lit(False).alias("_gone")))
+            .unionByName(left.select("*", F.lit(True).alias("_new"), F.lit(True).alias("_gone")), allowMissingColumns=True)
         )
-        touched = broadcast_if_small(_in_series(places).select(*SERIES).distinct())
-        days = {r[0] for r in places.select(utc_day(parse_tx_time("tx_time"))).distinct().collect()}
-        around = [*{d + timedelta(days=k) for d in days if d for k in (-1, 0, 1)}, *({None} & days)]
-        near_rows = _in_series(self.table.read(around)).join(touched, SERIES, "left_semi")
-
-        marked = self._marked(near_rows, changes, ["_id", "company_symbol", "tx_time"])
-        sparse = marked.where("_near and not _sure").select(*SERIES).distinct().checkpoint(eager=True)
-        whole = _in_series(self.table.read()).join(sparse, SERIES, "left_semi")
-        rows = near_rows.join(sparse, SERIES, "left_anti").unionByName(whole)
-
-        marked = self._marked(rows, changes, TICK_FIELDS).where(~F.col("_gone"))
-        average = F.avg("price").over(self._order().rowsBetween(-self.before, self.after))
-        updated = marked.withColumn("movingAverage", average).where("_near").withColumn(DAY, utc_day("tx_time"))
+        order = Window.partitionBy(*SERIES).orderBy(F.col("tx_time").asc_nulls_first(), "_id", "_gone")
+        touched = F.max("_new").over(order.rowsBetween(-self.before, self.after))
+        marked = together.withColumn("_near", touched).where(~F.col("_gone")).withColumn(DAY, utc_day("tx_time"))
+        average = F.avg("price").over(order.rowsBetween(-self.before, self.after))
+        updated = marked.withColumn("movingAverage", average).where("_near")
         old_day, new_day = utc_day(parse_tx_time("stored.tx_time")), utc_day(parse_tx_time("tx_time"))
         moved = changes.where("stored is not null").where(F.col("deleted") | ~old_day.eqNullSafe(new_day))
         removed = moved.select("_id", old_day.alias(DAY), F.lit(True).alias("_gone"))
         names = [*ENRICHED_SCHEMA.fieldNames(), DAY, "_gone"]
+
+        held = marked.select("company_symbol", DAY, F.lit(False).alias("_gone"))
+        hit = near.where("_hit").select("company_symbol", DAY, F.lit(True).alias("_gone"))
+        listed = held.unionByName(hit).groupBy("company_symbol", DAY).agg(F.min("_gone").alias("_gone"), F.max("_gone").alias("_hit"))
+        listed = listed.where("_hit").drop("_hit").checkpoint(eager=True)
         self.table.change(updated.select(*names).unionByName(removed, allowMissingColumns=True))
+        self.days.change(listed)
         self.state.merge_latest(latest)
 
 
