@@ -176,24 +176,29 @@ def repair_prices(ticks: DataFrame, chunk_seconds: int | None = None) -> DataFra
     they are hot; the good prices next to a chunk come from the table of chunks.
     """
     good = (F.col("price") > 0) & (F.col("price") < float("inf"))
-    docs = with_parsed_time(dedupe_ticks(ticks)).withColumn("_good", F.coalesce(good, F.lit(False)))
+    docs = with_parsed_time(ticks).withColumn("_good", F.coalesce(good, F.lit(False)))
     placed = F.col(SYMBOL).isNotNull() & F.col("tx_ts").isNotNull()
     known = F.when(F.col("_good"), F.struct(epoch_micros("tx_ts").alias("at"), "_id", "price"))
     lay = layout(docs.where(placed).withColumn("_known", known), chunk_seconds=chunk_seconds)
-    # Both windows run forwards along their order; good prices grow with time.
-    so_far = lay.window().rowsBetween(Window.unboundedPreceding, 0)
-    to_come = Window.partitionBy(*lay.partition).orderBy(F.desc("tx_ts"), F.desc("_id")).rowsBetween(Window.unboundedPreceding, 0)
-    rows = lay.core(lay.frame).withColumn("_a", F.max("_known").over(so_far)).withColumn("_b", F.min("_known").over(to_come))
+    rows = lay.core(lay.frame)
     if lay.chunked:
         rows = lay.with_chunk_prefix(rows, "_known", "max", "_before")
         rows = lay.with_chunk_prefix(rows, "_known", "min", "_after", later=True)
+    # Both windows run forwards along their order; good prices grow with time.  Copies
+    # of a tick are neighbours and change neither, so they are dropped in the same pass.
+    so_far = lay.window().rowsBetween(Window.unboundedPreceding, 0)
+    to_come = Window.partitionBy(*lay.partition).orderBy(F.desc("tx_ts"), F.desc("_id")).rowsBetween(Window.unboundedPreceding, 0)
+    copy = F.coalesce(F.lag("_id").over(lay.window()) == F.col("_id"), F.lit(False))
+    rows = rows.withColumn("_a", F.max("_known").over(so_far)).withColumn("_copy", copy).where(~F.col("_copy"))
+    rows = rows.withColumn("_b", F.min("_known").over(to_come))
+    if lay.chunked:
         rows = rows.withColumn("_a", F.coalesce("_a", "_before")).withColumn("_b", F.coalesce("_b", "_after"))
     a, b = F.col("_a"), F.col("_b")
     share = (epoch_micros("tx_ts") - a["at"]) / (b["at"] - a["at"])
     between = F.when(a["at"] == b["at"], a["price"]).otherwise(a["price"] + (b["price"] - a["price"]) * share)
     guess = F.when(a.isNotNull() & b.isNotNull(), between).otherwise(F.coalesce(a["price"], b["price"]))
     names = ["_id", SYMBOL, "company_name", "tx_time", "price", "_good"]
-    every = rows.select(*names, guess.alias("_guess")).unionByName(docs.where(~placed).select(*names, F.lit(None).cast("double").alias("_guess")))
+    every = rows.select(*names, guess.alias("_guess")).unionByName(dedupe_ticks(docs.where(~placed)).select(*names, F.lit(None).cast("double").alias("_guess")))
     status = F.when(F.col("_good"), F.lit("unchanged")).when(F.col("_guess").isNotNull(), F.lit("repaired")).otherwise(F.lit("unrepaired"))
     return every.select(
         "_id", SYMBOL, "company_name", "tx_time", F.col("price").alias("original_price"),

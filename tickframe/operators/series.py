@@ -37,10 +37,11 @@ from tickframe.functions.times import epoch_micros, parse_tx_time, seconds_betwe
 SYMBOL = "company_symbol"
 TIME = "tx_ts"
 
-# A series with more rows than this is split into time chunks.
-HOT_SERIES_ROWS = 4_000_000
+# A series with more rows than this is split into time chunks.  Each window of a job
+# buffers its whole partition, so a row costs a task up to 500 bytes of memory.
+HOT_SERIES_ROWS = 1_000_000
 # Rows aimed at per chunk when a hot series is split.
-TARGET_CHUNK_ROWS = 1_000_000
+TARGET_CHUNK_ROWS = 500_000
 MIN_CHUNK_SECONDS = 60
 
 HELPERS = ["_kn", "_kv", "_width", "_chunk", "_target", "_core"]
