@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.operators import quality, series
+from tickframe.operators import forecast, quality, series
 
 
-@pytest.mark.parametrize("job", [quality.repair_prices, series.time_range_average, series.tick_sessions], ids=["repaired prices", "averages by time", "sessions"])
+@pytest.mark.parametrize("job", [quality.repair_prices, series.time_range_average, series.tick_sessions, forecast.steps], ids=["repaired prices", "averages by time", "sessions", "steps to learn from"])
 def test_a_series_of_more_than_a_million_ticks_is_split(spark, capsys, job):
     start = F.lit(1_772_409_600)
     ticks = spark.range(1_200_000).select(
