@@ -18,3 +18,18 @@ def test_a_series_of_more_than_a_million_ticks_is_split(spark, capsys, job):
     )
     job(ticks if job is quality.repair_prices else series.valid_ticks(ticks)).explain()
     assert "_target" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [series.tick_sessions], ids=["sessions"])
+def test_tasks_of_a_large_table_hold_a_bounded_number_of_ticks(spark, monkeypatch, job):
+    monkeypatch.setattr(series, "HOT_SERIES_ROWS", 1_000)
+    monkeypatch.setattr(series, "TASK_ROWS", 500)
+    ticks = spark.range(20_000).select(  # 200 symbols, each with a tick every ten minutes
+        F.lpad(F.hex("id"), 24, "0").alias("_id"),
+        F.concat(F.lit("S"), F.col("id") % 200).alias("company_symbol"),
+        F.lit("N").alias("company_name"),
+        F.lit(2.5).alias("price"),
+        F.timestamp_seconds(F.lit(1_772_409_600) + F.floor(F.col("id") / 200) * 600).alias("tx_ts"),
+    )
+    held = job(ticks).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held < 2_000

@@ -42,6 +42,10 @@ TIME = "tx_ts"
 HOT_SERIES_ROWS = 1_000_000
 # Rows aimed at per chunk when a hot series is split.
 TARGET_CHUNK_ROWS = 500_000
+# Rows aimed at per task.  Ticks shrink so much in a shuffle that tasks sized by bytes
+# could hold many millions.
+TASK_ROWS = 250_000
+MOST_TASKS = 20_000
 MIN_CHUNK_SECONDS = 60
 
 HELPERS = ["_kn", "_kv", "_width", "_chunk", "_target", "_core"]
@@ -162,6 +166,13 @@ def hot_series(
     same input decide once; a stale answer only changes speed, never results,
     because every layout gives the same rows.
     """
+    return _measured_series(df, key, time_col, hot_rows, target_rows)[0]
+
+
+def _measured_series(
+    df: DataFrame, key: str, time_col: str, hot_rows: int | None = None, target_rows: int | None = None
+) -> tuple[list[tuple[bool, str, int]], int]:
+    """:func:`hot_series` and the number of rows of all series."""
     hot_rows = HOT_SERIES_ROWS if hot_rows is None else hot_rows
     target_rows = TARGET_CHUNK_ROWS if target_rows is None else target_rows
     probe = df.select(key, time_col)
@@ -171,21 +182,23 @@ def hot_series(
     return _HOT_SERIES[memo_key]
 
 
-_HOT_SERIES: dict[tuple, list[tuple[bool, str, int]]] = {}
+_HOT_SERIES: dict[tuple, tuple[list[tuple[bool, str, int]], int]] = {}
 
 
-def _find_hot_series(df: DataFrame, key: str, time_col: str, hot_rows: int, target_rows: int) -> list:
+def _find_hot_series(df: DataFrame, key: str, time_col: str, hot_rows: int, target_rows: int) -> tuple[list, int]:
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(epoch_micros(time_col)).alias("lo"),
         F.max(epoch_micros(time_col)).alias("hi"),
     )
+    long_ones = F.collect_list(F.when(F.col("n") > hot_rows, F.struct(key, "n", "lo", "hi")))
+    found = per_key.agg(F.sum("n").alias("rows"), long_ones.alias("hot")).first()
     hot = []
-    for row in per_key.where(F.col("n") > hot_rows).collect():
+    for row in found["hot"]:
         span = 1.0 if row["lo"] is None else max(1.0, (row["hi"] - row["lo"]) / 1_000_000)
         width = max(MIN_CHUNK_SECONDS, int(span * target_rows / row["n"]))
         hot.append((row[key] is None, row[key] or "", width))
-    return hot
+    return hot, found["rows"] or 0
 
 
 def with_chunk_widths(
@@ -236,8 +249,9 @@ def layout(
     used.
     """
     keyed = with_chunk_widths(df, key, time_col, chunk_seconds, auto, max(time_range_seconds, 1))
+    rows_in_all = _measured_series(df, key, time_col)[1] if auto and not chunk_seconds else 0
     if keyed is None:
-        return SeriesLayout(df, key, time_col, False)
+        return SeriesLayout(_dealt(df, rows_in_all, key), key, time_col, False)
     rows = keyed.withColumn("_chunk", chunk_id(time_col, F.col("_width")))
     # Series without a width are one chunk and need no halo: only the rows of
     # split series take part in the chunk table and the edge extraction.
@@ -269,7 +283,15 @@ def layout(
         recent = split.where(micros >= bucket_end - time_range_seconds * 1_000_000)
         pieces.append(halo(recent, [1]))
     frame = reduce(lambda a, b: a.unionByName(b), [p.select(*pieces[0].columns) for p in pieces])
-    return SeriesLayout(frame, key, time_col, True)
+    return SeriesLayout(_dealt(frame, rows_in_all, *KEY_COLUMNS, "_target"), key, time_col, True)
+
+
+def _dealt(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """Deal a large table out by ``key`` to so many tasks that none holds too many rows."""
+    if rows <= HOT_SERIES_ROWS:
+        return df
+    tasks = min(MOST_TASKS, max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)))
+    return df.repartition(tasks, *key)
 
 
 def with_parsed_time(df: DataFrame, source: str = "tx_time", target: str = TIME) -> DataFrame:
