@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from tickframe.operators.series import enrich_ticks
 from tickframe.session import work_dir
 from tickframe.sources import layers
+from tickframe.sources.state import DocumentState
 from tickframe.sources.tables import CHANGE_SCHEMA, TICK_SCHEMA
 from tickframe.streaming.enrichment import EnrichedCollection, start_enrichment
 
@@ -75,3 +76,14 @@ def test_a_new_latest_tick_reads_only_the_last_days(spark, monkeypatch):
     monkeypatch.undo()
     assert sorted(seen[0]) == [d.date() for d in days[7:]]
     assert_same_rows(enriched.read(), enrich_ticks(spark.createDataFrame([*ticks, new], TICK_SCHEMA)).toPandas())
+
+
+def test_the_state_of_documents_is_moved_once_for_merging_and_writing(spark, monkeypatch, capsys):
+    ticks = spark.createDataFrame([(f"69a4{i % 3:02x}00{i:016x}", "A", "N", 1.0, "2026-03-02T00:00:00Z") for i in range(9)], TICK_SCHEMA)
+    state = DocumentState(spark, work_dir(spark, "state-test"))
+    checkpoint = type(ticks).checkpoint
+    monkeypatch.setattr(type(ticks), "checkpoint", lambda df, eager=True: df.explain() or checkpoint(df, eager))
+    state.start(ticks.unionByName(ticks.limit(4)).localCheckpoint())
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning" in plan
+    assert_same_rows(state.documents().drop("last_seq"), ticks.toPandas())

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.operators.changes import current_documents, latest_events, merge_latest
+from tickframe.operators.changes import current_documents, latest_events, newest
 from tickframe.sources.sinks import claim_table
 
 STATE_SCHEMA = (
@@ -56,7 +56,7 @@ class DocumentState:
         return None if stored is None else current_documents(stored)
 
     def start(self, documents: DataFrame) -> None:
-        """Begin with documents that no event has touched yet, one row per ``_id``."""
+        """Begin with documents that no event has touched yet; copies are dropped."""
         before_all = F.lit(-(1 << 63)).cast("long")
         self.merge_latest(documents.withColumn("last_seq", before_all).withColumn("deleted", F.lit(False)))
 
@@ -86,18 +86,19 @@ class DocumentState:
     def merge_latest(self, latest: DataFrame) -> None:
         """:meth:`merge` with one event per document.
 
-        The merged rows of those days are checkpointed to the shared
-        checkpoint folder, which cuts the plan's read of the table, and then
-        replace exactly those day partitions.  Rows are range-partitioned on
-        (day, ``_id``), so a task writes one or two days instead of a file for
-        every day.
+        Rows are range-partitioned on (day, ``_id``) once, for merging as well as for
+        writing, so a task writes one or two days instead of a file for every
+        day.  The merged rows are checkpointed to the shared checkpoint folder,
+        which cuts the plan's read of the table, and then replace exactly those
+        day partitions.
         """
         claim_table(self.spark, self.path)
-        stored = self._touched(latest)
-        merged = latest if stored is None else merge_latest(stored.select(*STATE_COLUMNS), latest.select(*STATE_COLUMNS))
-        staged = merged.select(*STATE_COLUMNS).withColumn("id_day", id_day(F.col("_id"))).checkpoint(eager=True)
+        stored, new = self._touched(latest), latest.select(*STATE_COLUMNS)
+        both = new if stored is None else stored.select(*STATE_COLUMNS).unionByName(new)
+        dealt = both.withColumn("id_day", id_day(F.col("_id"))).repartitionByRange("id_day", "_id")
+        merged = newest(dealt, "id_day", "_id").checkpoint(eager=True)
         (
-            staged.repartitionByRange("id_day", "_id")
+            merged
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("id_day")

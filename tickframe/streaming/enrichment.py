@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.functions.times import parse_tx_time, utc_day
 from tickframe.operators.changes import latest_events
 from tickframe.operators.joins import broadcast_if_small
-from tickframe.operators.quality import dedupe_ticks
 from tickframe.operators.series import enrich_ticks
 from tickframe.sources.layers import LayeredTable
 from tickframe.sources.state import DocumentState
@@ -55,7 +54,7 @@ class EnrichedCollection:
         enriched = enrich_ticks(ticks, self.before, self.after, dedupe=True)
         self.table.replace(enriched.withColumn(DAY, utc_day("tx_time")))
         self.days.replace(self.table.read().select("company_symbol", DAY).distinct())
-        self.state.start(dedupe_ticks(ticks.select(*TICK_FIELDS)))
+        self.state.start(ticks.select(*TICK_FIELDS))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ENRICHED_SCHEMA.fieldNames())
