@@ -20,7 +20,7 @@ def test_a_series_of_more_than_a_million_ticks_is_split(spark, capsys, job):
     assert "_target" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", [series.tick_sessions, series.time_range_average], ids=["sessions", "averages by time"])
+@pytest.mark.parametrize("job", [series.tick_sessions, series.time_range_average, forecast.steps], ids=["sessions", "averages by time", "steps to learn from"])
 def test_tasks_of_a_large_table_hold_a_bounded_number_of_ticks(spark, monkeypatch, job):
     monkeypatch.setattr(series, "HOT_SERIES_ROWS", 1_000)
     monkeypatch.setattr(series, "TASK_ROWS", 500)
