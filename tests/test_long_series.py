@@ -33,3 +33,9 @@ def test_tasks_of_a_large_table_hold_a_bounded_number_of_ticks(spark, monkeypatc
     )
     held = job(ticks).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert held < 2_000
+
+
+def test_averages_by_time_sort_a_series_once(spark, capsys):
+    ticks = spark.range(10).selectExpr("'A' company_symbol", "'N' company_name", "string(id) _id", "2.5D price", "timestamp_seconds(id) tx_ts")
+    series.time_range_average(ticks).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1

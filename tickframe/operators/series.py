@@ -484,16 +484,18 @@ def moving_average_crossover(
 def time_range_average(valid: DataFrame, seconds: int = 60, chunk_seconds: int | None = None) -> DataFrame:
     """Mean price and count of the symbol's ticks in ``[t - seconds, t]``.
 
-    A range frame on the time itself, so every tick at exactly ``t`` counts.
+    A range frame on the time itself, so every tick at exactly ``t`` counts.  Series
+    are in this order already, so they are sorted and held once.
     """
     lay = ordered_series(valid, time_range_seconds=seconds, chunk_seconds=chunk_seconds)
-    w = (
-        Window.partitionBy(*lay.partition)
-        .orderBy(epoch_micros(TIME))
-        .rangeBetween(-seconds * 1_000_000, 0)
+    # Only SQL takes an interval as the bound of a frame.
+    frame = (
+        f"(PARTITION BY {', '.join(lay.partition)} ORDER BY {TIME} "
+        f"RANGE BETWEEN INTERVAL {int(seconds)} SECONDS PRECEDING AND CURRENT ROW)"
+    )
+    return lay.finish(
+        lay.frame.withColumns({"avg_60s": F.expr(f"avg(price) OVER {frame}"), "n_60s": F.expr(f"count(price) OVER {frame}")})
     )
-    out = lay.frame.withColumn("avg_60s", F.avg("price").over(w)).withColumn("n_60s", F.count("price").over(w))
-    return lay.finish(out)
 
 
 def max_drawdown(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
