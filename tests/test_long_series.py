@@ -39,3 +39,15 @@ def test_averages_by_time_sort_a_series_once(spark, capsys):
     ticks = spark.range(10).selectExpr("'A' company_symbol", "'N' company_name", "string(id) _id", "2.5D price", "timestamp_seconds(id) tx_ts")
     series.time_range_average(ticks).explain()
     assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_tasks_that_read_a_large_table_do_not_sort_it(spark, monkeypatch, capsys):
+    monkeypatch.setattr(series, "HOT_SERIES_ROWS", 1_000)
+    ticks = spark.range(5_000).selectExpr("'A' company_symbol", "'N' company_name", "string(id) _id", "2.5D price", "timestamp_seconds(id) tx_ts")
+    series.layout(ticks, before=2, after=1).frame.explain()
+    plan = capsys.readouterr().out.splitlines()
+    reads = [at for at, line in enumerate(plan) if "Range (" in line]
+    assert len(reads) > 2
+    for at in reads:
+        above = next(k for k in range(at, -1, -1) if "Exchange" in plan[k])
+        assert not [line for line in plan[above:at] if "Sort [" in line]

@@ -268,13 +268,16 @@ def layout(
 
     within = Window.partitionBy(*KEY_COLUMNS, "_chunk")
     pieces = [rows.withColumn("_target", F.col("_chunk")).withColumn("_core", F.lit(True))]
+    # Ranking sorts all rows of a task, and a task reading files can get any number of
+    # them, so the rows of a large table are first dealt out evenly.
+    ranked = _dealt(split, rows_in_all, "_id", time_col)
     if before:
         # dense_rank keeps exact copies together; "<= before" is planned as a
         # per-task group limit ahead of the exchange.
-        tail = split.withColumn("_r", F.dense_rank().over(within.orderBy(*_reverse_series_order(time_col))))
+        tail = ranked.withColumn("_r", F.dense_rank().over(within.orderBy(*_reverse_series_order(time_col))))
         pieces.append(halo(tail.where(F.col("_r") <= before).drop("_r"), list(range(1, before + 1))))
     if after:
-        head = split.withColumn("_r", F.dense_rank().over(within.orderBy(*series_order(time_col))))
+        head = ranked.withColumn("_r", F.dense_rank().over(within.orderBy(*series_order(time_col))))
         pieces.append(halo(head.where(F.col("_r") <= after).drop("_r"), list(range(-after, 0))))
     if time_range_seconds:
         micros = epoch_micros(time_col)
