@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from tickframe.llm import phrases
 
 
@@ -46,7 +48,7 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     rows = [(text(rng.randrange(60)), rng.choice(["en", "de", None, "und"])) for _ in range(200)]
     rows += [("New York City is big", "en")] * 30 + [(None, "en"), ("", None), ("...", "de"), ("word" * 50_000, "en"), (text(20_000), "fr")]
     table = spark.createDataFrame([(t, lang, 1, "x") for t, lang in rows], "text string, lang string, phrase int, a string").repartition(5)
-    for held, common in ((2_000_000, 1), (300, 100)):  # many partial stripes, and some in parts
+    for held, common in ((2_000_000, 1), (300, 100)):  # many partial bundles, and common words spread
         monkeypatch.setattr(phrases, "ROWS_HELD", held)
         monkeypatch.setattr(phrases, "COMMON_SHARE", common)
         got = phrases.collocations(table, least_count=8, best=50)
@@ -63,3 +65,11 @@ def test_scores_of_huge_counts_are_exact(spark):
     parts = spark.createDataFrame([("en", "x", l), ("en", "y", r)], "lang string, phrase string, a long")
     totals = spark.createDataFrame([("en", n)], "lang string, n long")
     assert phrases.scored(one, parts, totals).first()["score"] == 1000 * a * n // (l * r)
+
+
+def test_rows_of_counts_do_not_multiply_with_first_words():
+    words = [f"w{i}" for i in range(20_000)]
+    batch = pa.record_batch({"lang": ["en"], "text": [" ".join(words)]})
+    made = pa.Table.from_batches(phrases._counter(2, None)(iter([batch])))
+    assert made.num_rows <= 256
+    assert sum(map(sum, made["n"].to_pylist())) == len(words) - 1

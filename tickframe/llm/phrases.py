@@ -1,10 +1,9 @@
 """Phrases that occur more often than their parts would by chance.
 
-Counts travel as stripes: a prefix keys a counter of the words that follow it, and
-the stripes of one prefix are merged word by word.  The merged stripes of one
-length hold everything the scores need: how often each prefix is extended by
-which word, the total of every shorter phrase, and for every phrase the largest
-count among the longer ones that contain it.
+Counts travel in bundles: a task deals the phrases it has counted into a fixed number
+of parts and passes on one row for each, so its rows do not multiply with the
+different words that phrases begin with.  The bundles of one part are merged phrase by
+phrase.
 
 The texts are passed through once for each phrase length.  A phrase can only be
 frequent if its first and its last words are, so each pass counts the
@@ -36,15 +35,18 @@ NO_LANGUAGE = "und"
 # Bits of the bitmap that marks frequent phrases (8 MB).
 MARK_BITS = 26
 
-# Phrases counted by a task before it passes its stripes on.
+# Phrases counted by a task before it passes its bundles on.
 ROWS_HELD = 2_000_000
 
-# The stripe of the words themselves, and those of very common words, are too long for
-# one task.  They are cut into so many parts by the next word.
-WORD_PARTS = 256
-COMMON_PARTS = 16
+# Phrases of a language are dealt into so many parts by their first word, which keeps
+# those that begin alike together and compresses well.  After a very common word the
+# second one counts too, as no part could hold them all.
+PARTS = 256
 COMMON_SHARE = 100  # a word is common if it makes up at least a hundredth of a language
 
+# Bundles written out at a time; their phrases are only then spelt out.
+BUNDLES_PER_BATCH = 64
+
 _END = b"\xff"  # never part of UTF-8 text
 
 # Lower-cases A-Z, turns signs that end a piece into the end mark and tabs into spaces.
@@ -120,30 +122,36 @@ def _summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.column_stack([grouped[name].to_numpy() for name in names]), grouped["n_sum"].to_numpy()
 
 
-def _stripes(groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarray, common: frozenset[bytes]) -> pa.RecordBatch:
-    """One row for each prefix (and part), with its next words, joined by spaces, and
+def _bundles(
+    groups: list[str], words: Words, rows: np.ndarray, counts: np.ndarray, common: frozenset[bytes]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each language and part, with its phrases, joined by line feeds, and
     their counts."""
     known = pa.array(list(words), pa.large_binary())
-    parts = COMMON_PARTS if rows.shape[1] > 2 else WORD_PARTS
-    part = (word_hashes(known) % np.uint64(parts)).astype(np.int32)[rows[:, -1]]
+    hashes = word_hashes(known)
+    dealt = hashes[rows[:, 1]]
     if rows.shape[1] > 2:
-        part[~np.fromiter((word in common for word in words), bool, len(words))[rows[:, 1]]] = 0
-    keys = [*(rows[:, i] for i in range(rows.shape[1] - 1)), part]
-    order = np.lexsort(keys)
-    keys, following, counts = [k[order] for k in keys], rows[order, -1], counts[order]
-    starts = np.flatnonzero(reduce(np.logical_or, [np.concatenate([[True], k[1:] != k[:-1]]) for k in keys]))
+        spread = np.fromiter((word in common for word in words), bool, len(words))[rows[:, 1]]
+        dealt[spread] = _mixed(dealt[spread], hashes[rows[spread, 2]])
+    part = (dealt % np.uint64(PARTS)).astype(np.int32)
+    order = np.lexsort([*rows.T[-2:0:-1], part, rows[:, 0]])
+    rows, part, counts = rows[order], part[order], counts[order]
+    changes = (part[1:] != part[:-1]) | (rows[1:, 0] != rows[:-1, 0])
+    edges = np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])
     texts = known.cast(pa.large_string()).cast(pa.string())
-    prefix = [texts.take(pa.array(k[starts])) for k in keys[1:-1]]
-    joined = pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(starts), pa.string())
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(groups, pa.string()).take(pa.array(keys[0][starts])), joined, pa.array(keys[-1][starts], pa.int32()),
-            pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(pa.array(following))), " "),
-            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
-        ],
-        names=["lang", "prefix", "part", "next", "n"],
-    )
+    for at in range(0, len(edges) - 1, BUNDLES_PER_BATCH):
+        here = edges[at : at + BUNDLES_PER_BATCH + 1]
+        starts, span = here[:-1], slice(here[0], here[-1])
+        spelt = pc.binary_join_element_wise(*(texts.take(pa.array(column)) for column in rows[span, 1:].T), " ")
+        offsets = pa.array(here - here[0], pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(groups, pa.string()).take(pa.array(rows[starts, 0])), pa.array(part[starts]),
+                pc.binary_join(pa.ListArray.from_arrays(offsets, spelt), "\n"),
+                pa.ListArray.from_arrays(offsets, pa.array(counts[span], pa.int32())),
+            ],
+            names=["lang", "part", "phrases", "n"],
+        )
 
 
 def _counter(length: int, bitmap: np.ndarray | None, common: frozenset[bytes] = frozenset()) -> Callable:
@@ -181,10 +189,10 @@ def _counter(length: int, bitmap: np.ndarray | None, common: frozenset[bytes] =
             if size >= ROWS_HELD:
                 held, waiting, size = _joined(held, waiting), [], 0
                 if len(held[1]) >= ROWS_HELD // 2 or len(words) >= ROWS_HELD:
-                    yield _stripes(list(groups), words, *held, common)
+                    yield from _bundles(list(groups), words, *held, common)
                     words, held = Words(), None
         if size or held:
-            yield _stripes(list(groups), words, *_joined(held, waiting), common)
+            yield from _bundles(list(groups), words, *_joined(held, waiting), common)
 
     return run
 
@@ -202,16 +210,16 @@ def phrase_counts(
 ) -> DataFrame:
     """``lang``, ``phrase`` and ``a``, the occurrences of phrases of ``length`` words.
 
-    ``texts`` has ``lang`` and ``text`` without nulls; stripes of phrases that begin with
-    a ``common`` word travel in parts.  One shuffle moves the stripes;
+    ``texts`` has ``lang`` and ``text`` without nulls; phrases that begin with a
+    ``common`` word are spread over all parts.  One shuffle moves the bundles;
     they are merged where they arrive."""
-    schema = "lang string, prefix string, part int, next string, n array<int>"
-    stripes = map_texts(texts.select("lang", "text"), _counter(length, bitmap, common), schema)
-    key = ["lang", "prefix", "part"]
-    opened = stripes.repartition(*key).select(*key, F.explode(F.arrays_zip(F.split("next", " ").alias("next"), "n")).alias("_e"))
-    merged = opened.groupBy(*key, F.col("_e.next").alias("next")).agg(F.sum("_e.n").alias("a"))
-    phrase = F.col("next") if length == 1 else F.concat_ws(" ", "prefix", "next")
-    return merged.select("lang", phrase.alias("phrase"), "a")
+    schema = "lang string, part int, phrases string, n array<int>"
+    bundles = map_texts(texts.select("lang", "text"), _counter(length, bitmap, common), schema)
+    key = ["lang", "part"]
+    phrase = F.split("phrases", "\n").alias("phrase")
+    opened = bundles.repartition(*key).select(*key, F.explode(F.arrays_zip(phrase, "n")).alias("_e"))
+    merged = opened.groupBy(*key, F.col("_e.phrase").alias("phrase")).agg(F.sum("_e.n").alias("a"))
+    return merged.select("lang", "phrase", "a")
 
 
 def phrase_bitmap(frequent: DataFrame, length: int) -> np.ndarray:
