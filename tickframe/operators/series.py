frozen_price_runs: find runs of whole and of split series apart

Symptom: Shuffled data grew faster than the ticks, 12 MB over 0.36 M ticks and 147 MB over 3.6 M; a table with one very long series read its ticks six times.
Evidence: Company names were shuffled and sorted though no run depends on them. Splitting one series shuffled all series twice and their runs once more, and every single tick was sorted again as a run of its own.
Fix: Names stay behind, ticks unlike both neighbours are dropped before runs are grouped, and only split series look up the tick before each chunk and are shuffled again. tick_sessions numbers its runs in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 682 s, shuffle 5.60 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 0.83 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 187 MB; at 6 GB of input CPU 6071 -> 2617 s, shuffle 30.46 -> 5.87 GB, spill 7.31 -> 0.00 GB, read 12.07 -> 4.97 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 1238 -> 728 s, shuffle 6.33 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 0.82 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 436 -> 236 MB.

@@ -24,7 +24,7 @@ prefix over the small per-chunk table.  Both layouts give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -54,19 +54,20 @@ KEY_COLUMNS = ["_kn", "_kv"]
 _NULL_TIME_BASE = -(1 << 52)
 
 
-def series_order(time_col: str = TIME) -> list[Column]:
+def series_order(time_col: str = TIME, named: bool = True) -> list[Column]:
     """Series order: time (nulls first), then ``_id``, then price and name.
 
     Price and name only matter for rows that share time and ``_id`` but
     differ (an appended document can reuse an id); they make the order total,
-    so rows that still tie are identical in every output column.
+    so rows that still tie are identical in every output column.  Rows without
+    names (not ``named``) need none for that.
     """
-    return [
+    order = [
         F.col(time_col).asc_nulls_first(),
         F.col("_id").asc_nulls_first(),
         F.col("price").asc_nulls_first(),
-        F.col("company_name").asc_nulls_first(),
     ]
+    return [*order, F.col("company_name").asc_nulls_first()] if named else order
 
 
 def _reverse_series_order(time_col: str = TIME) -> list[Column]:
@@ -123,7 +124,8 @@ class SeriesLayout:
         return [*KEY_COLUMNS, "_target"] if self.chunked else [self.key]
 
     def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy(*series_order(self.time_col))
+        named = "company_name" in self.frame.columns
+        return Window.partitionBy(*self.partition).orderBy(*series_order(self.time_col, named))
 
     def core(self, df: DataFrame) -> DataFrame:
         """Only the rows each chunk owns, helper columns kept."""
@@ -208,20 +210,22 @@ def with_chunk_widths(
     chunk_seconds: int | None = None,
     auto: bool = True,
     min_seconds: int = 1,
+    hot: list[tuple[bool, str, int]] | None = None,
 ) -> DataFrame | None:
     """Add ``_kn``, ``_kv`` (null-safe series key) and ``_width``, the chunk
     width of the row's series, or return None when nothing is to be chunked.
 
     With ``chunk_seconds`` every series gets that width.  Otherwise only hot
-    series (:func:`hot_series`) get one, through a broadcast of the small hot
-    list; all other series keep a null width, that is a single chunk.
+    series (:func:`hot_series`, unless given as ``hot``) get one, through a
+    broadcast of the small hot list; all other series keep a null width, that is
+    a single chunk.
     """
     keyed = df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
     if chunk_seconds:
         return keyed.withColumn("_width", F.lit(max(chunk_seconds, min_seconds)).cast("long"))
     if not auto:
         return None
-    hot = hot_series(df, key, time_col)
+    hot = hot_series(df, key, time_col) if hot is None else hot
     if not hot:
         return None
     widths = df.sparkSession.createDataFrame(hot, "_kn boolean, _kv string, _width long").withColumn(
@@ -239,6 +243,7 @@ def layout(
     time_col: str = TIME,
     chunk_seconds: int | None = None,
     auto: bool = True,
+    measured: tuple[list[tuple[bool, str, int]], int] | None = None,
 ) -> SeriesLayout:
     """Arrange ``df`` for windows reaching ``before`` rows back, ``after`` rows
     ahead or ``time_range_seconds`` back in time.
@@ -246,10 +251,13 @@ def layout(
     With ``chunk_seconds`` every series is split into chunks of that width.
     Without it (``auto``) only the hot series (:func:`hot_series`) are split,
     each with its own width, and when no series is hot the plain layout is
-    used.
+    used.  ``measured`` gives the hot series and the number of rows where they are
+    known already.
     """
-    keyed = with_chunk_widths(df, key, time_col, chunk_seconds, auto, max(time_range_seconds, 1))
-    rows_in_all = _measured_series(df, key, time_col)[1] if auto and not chunk_seconds else 0
+    if measured is None and auto and not chunk_seconds:
+        measured = _measured_series(df, key, time_col)
+    hot, rows_in_all = measured or (None, 0)
+    keyed = with_chunk_widths(df, key, time_col, chunk_seconds, auto, max(time_range_seconds, 1), hot)
     if keyed is None:
         return SeriesLayout(_dealt(df, rows_in_all, key), key, time_col, False)
     rows = keyed.withColumn("_chunk", chunk_id(time_col, F.col("_width")))
@@ -325,6 +333,7 @@ def ordered_series(
     after: int = 0,
     time_range_seconds: int = 0,
     chunk_seconds: int | None = None,
+    measured: tuple[list[tuple[bool, str, int]], int] | None = None,
 ) -> SeriesLayout:
     """Lay out valid ticks for series windows, one row per ``_id``.
 
@@ -334,7 +343,7 @@ def ordered_series(
     ``dropDuplicates`` would cost.  Later windows on :meth:`SeriesLayout.window`
     reuse the exchange and the sort.
     """
-    lay = layout(valid, before, after, time_range_seconds, chunk_seconds=chunk_seconds)
+    lay = layout(valid, before, after, time_range_seconds, chunk_seconds=chunk_seconds, measured=measured)
     w = lay.window()
     deduped = (
         lay.frame.withColumn("_same_as_prev", F.lag("_id").over(w) == F.col("_id"))
@@ -547,14 +556,46 @@ def tick_gaps(valid: DataFrame, seconds: int = 300, chunk_seconds: int | None =
     )
 
 
-def _numbered_runs(lay: SeriesLayout, starts_run: Column) -> DataFrame:
-    """Number the runs of each series: a run begins where ``starts_run`` holds.
+def _series_of_runs(valid: DataFrame, chunk_seconds: int | None) -> list[SeriesLayout]:
+    """Lay out series to find runs in; split series apart from all others.
+
+    The runs of a series that is not split are whole in its task, so only those of
+    split series are shuffled again.  Names take no part in runs and stay behind.
+    """
+    ticks = valid.select("_id", SYMBOL, TIME, "price")
+    if chunk_seconds:
+        return [ordered_series(ticks, chunk_seconds=chunk_seconds)]
+    hot, rows = _measured_series(valid, SYMBOL, TIME)
+    if not hot:
+        return [ordered_series(ticks, measured=(hot, rows))]
+    is_hot = F.coalesce(F.col(SYMBOL).isin([symbol for missing, symbol, _ in hot if not missing]), F.lit(any(missing for missing, *_ in hot)))
+    return [ordered_series(ticks.where(~is_hot), measured=([], rows)), ordered_series(ticks.where(is_hot), measured=(hot, rows))]
+
+
+def _numbered_runs(lay: SeriesLayout, value: str, starts_run: Callable[[Column, Column], Column], min_ticks: int = 1) -> DataFrame:
+    """Number the runs of each series: a run begins where ``starts_run`` holds for
+    the ``value`` of a tick and that of the tick before (null for the first tick).
 
     Run numbers count run starts from the beginning of the series; a chunk
-    adds the starts of all earlier chunks to its own running count.
+    adds the starts of all earlier chunks to its own running count, and its first
+    tick follows the last one of those.  With ``min_ticks`` above 1, runs of a
+    single tick may be left out.
     """
     w = lay.window()
-    flagged = lay.core(lay.frame.withColumn("_start", starts_run.cast("long")))
+    rows, before, after = lay.frame, F.lag(value).over(w), F.lead(value).over(w)
+    if lay.chunked:
+        # Chunks are read for their rows and for the prefixes.  With the same columns and
+        # filter each time, as joins on the chunk ask for, they are shuffled only once.
+        rows = rows.where(F.col("_target").isNotNull()).withColumn(SYMBOL, F.when(~F.col("_kn"), F.col("_kv")))
+        rows = rows.withColumn("_tick", F.struct(TIME, "_id", "price"))
+        rows = lay.with_chunk_prefix(rows, "_tick", "max", "_before_chunk").drop("_tick")
+        same = F.coalesce(F.lag("_id").over(w), F.col("_before_chunk._id")) == F.col("_id")
+        rows = rows.withColumn("_same_as_prev", same).where(~F.coalesce(F.col("_same_as_prev"), F.lit(False)))
+        before = F.coalesce(before, F.col(f"_before_chunk.{value}"))
+    starts = starts_run(F.col(value), before)
+    flagged = rows.withColumns({"_start": starts.cast("long"), "_alone": starts & after.isNotNull() & starts_run(after, F.col(value))})
+    if min_ticks > 1:
+        flagged = flagged.where(~F.col("_alone"))
     numbered = flagged.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     if lay.chunked:
         numbered = lay.with_chunk_prefix(numbered, "_start", "sum", "_before")
@@ -569,27 +610,37 @@ def _first_last(value: str) -> tuple[Column, Column]:
 
 def tick_sessions(valid: DataFrame, seconds: int = 300, chunk_seconds: int | None = None) -> DataFrame:
     """Split each series into sessions at silences longer than ``seconds``."""
-    lay = ordered_series(valid, before=1, chunk_seconds=chunk_seconds)
-    gap = seconds_between(F.col(TIME), F.lag(TIME).over(lay.window()))
-    runs = _numbered_runs(lay, F.coalesce(gap > seconds, F.lit(True)))
+
+    def starts_session(time: Column, before: Column) -> Column:
+        return F.coalesce(seconds_between(time, before) > seconds, F.lit(True))
+
     first_price, last_price = _first_last("price")
-    return runs.groupBy(SYMBOL, "_run").agg(
-        F.min(TIME).alias("session_start"),
-        F.max(TIME).alias("session_end"),
-        F.count(F.lit(1)).alias("ticks"),
-        first_price.alias("first_price"),
-        last_price.alias("last_price"),
-    ).drop("_run")
+    sessions = [
+        _numbered_runs(lay, TIME, starts_session)
+        .groupBy(SYMBOL, "_run")
+        .agg(
+            F.min(TIME).alias("session_start"),
+            F.max(TIME).alias("session_end"),
+            F.count(F.lit(1)).alias("ticks"),
+            first_price.alias("first_price"),
+            last_price.alias("last_price"),
+        )
+        .drop("_run")
+        for lay in _series_of_runs(valid, chunk_seconds)
+    ]
+    return reduce(DataFrame.unionByName, sessions)
 
 
 def frozen_price_runs(valid: DataFrame, min_ticks: int = 10, chunk_seconds: int | None = None) -> DataFrame:
     """Maximal runs of at least ``min_ticks`` consecutive ticks at one price."""
-    lay = ordered_series(valid, before=1, chunk_seconds=chunk_seconds)
-    changed = F.coalesce(F.lag("price").over(lay.window()) != F.col("price"), F.lit(True))
-    runs = _numbered_runs(lay, changed)
+
+    def changed(price: Column, before: Column) -> Column:
+        return F.coalesce(before != price, F.lit(True))
+
     first_id, last_id = _first_last("_id")
-    return (
-        runs.groupBy(SYMBOL, "_run")
+    runs = [
+        _numbered_runs(lay, "price", changed, min_ticks)
+        .groupBy(SYMBOL, "_run")
         .agg(
             first_id.alias("first_id"),
             last_id.alias("last_id"),
@@ -600,7 +651,9 @@ def frozen_price_runs(valid: DataFrame, min_ticks: int = 10, chunk_seconds: int
         )
         .where(F.col("ticks") >= min_ticks)
         .drop("_run")
-    )
+        for lay in _series_of_runs(valid, chunk_seconds)
+    ]
+    return reduce(DataFrame.unionByName, runs)
 
 
 def _ema_partitions(alpha: float):
