@@ -47,3 +47,8 @@ def test_split_series_have_the_runs_of_whole_ones(spark, job, symbol):
 def test_no_ticks_have_no_runs(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert series.frozen_price_runs(none).collect() == series.tick_sessions(none).collect() == []
+
+
+def test_sessions_sort_a_whole_series_once(spark, capsys):
+    series.tick_sessions(ticks_of_two_symbols(spark)).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1

tick_sessions: group sessions without sorting ticks again

Symptom: Over ten times the ticks, tick_sessions shuffled twelve times the data (12 and 147 MB), and most of its time went into its last stage.
Evidence: First and last price were looked up by time and id. A text in that order makes Spark sort all ticks once more before it groups them. Company names were shuffled as well, though no session depends on them.
Fix: In series that are not split, first and last price go by the place of the tick in its series, a number, so that ticks are grouped without a sort. Names stay behind since the change to frozen_price_runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 691 s, shuffle 4.04 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 0.83 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 5534 -> 2607 s, shuffle 15.97 -> 5.82 GB, spill 7.31 -> 0.00 GB, read 12.07 -> 4.97 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 1220 -> 699 s, shuffle 4.70 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 0.82 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -578,8 +578,8 @@ def _numbered_runs(lay: SeriesLayout, value: str, starts_run: Callable[[Column,
 
     Run numbers count run starts from the beginning of the series; a chunk
     adds the starts of all earlier chunks to its own running count, and its first
-    tick follows the last one of those.  With ``min_ticks`` above 1, runs of a
-    single tick may be left out.
+    tick follows the last one of those.  ``_place`` counts the ticks of the series or
+    chunk.  With ``min_ticks`` above 1, runs of a single tick may be left out.
     """
     w = lay.window()
     rows, before, after = lay.frame, F.lag(value).over(w), F.lead(value).over(w)
@@ -596,15 +596,18 @@ def _numbered_runs(lay: SeriesLayout, value: str, starts_run: Callable[[Column,
     flagged = rows.withColumns({"_start": starts.cast("long"), "_alone": starts & after.isNotNull() & starts_run(after, F.col(value))})
     if min_ticks > 1:
         flagged = flagged.where(~F.col("_alone"))
-    numbered = flagged.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = flagged.withColumns({"_run": F.sum("_start").over(so_far), "_place": F.row_number().over(w)})
     if lay.chunked:
         numbered = lay.with_chunk_prefix(numbered, "_start", "sum", "_before")
         numbered = numbered.withColumn("_run", F.col("_run") + F.coalesce(F.col("_before"), F.lit(0)))
     return numbered
 
 
-def _first_last(value: str) -> tuple[Column, Column]:
-    order = F.struct(F.col(TIME), F.col("_id"))
+def _first_last(value: str, place: str | None = None) -> tuple[Column, Column]:
+    """``value`` of the first and of the last tick.  By its ``place``, a number, ticks
+    are grouped without a sort, unless the value is a text."""
+    order = F.col(place) if place else F.struct(F.col(TIME), F.col("_id"))
     return F.min_by(value, order), F.max_by(value, order)
 
 
@@ -614,21 +617,18 @@ def tick_sessions(valid: DataFrame, seconds: int = 300, chunk_seconds: int | Non
     def starts_session(time: Column, before: Column) -> Column:
         return F.coalesce(seconds_between(time, before) > seconds, F.lit(True))
 
-    first_price, last_price = _first_last("price")
-    sessions = [
-        _numbered_runs(lay, TIME, starts_session)
-        .groupBy(SYMBOL, "_run")
-        .agg(
+    def sessions(lay: SeriesLayout) -> DataFrame:
+        # A session can go on in the next chunk, where places start again.
+        first_price, last_price = _first_last("price", None if lay.chunked else "_place")
+        return _numbered_runs(lay, TIME, starts_session).groupBy(SYMBOL, "_run").agg(
             F.min(TIME).alias("session_start"),
             F.max(TIME).alias("session_end"),
             F.count(F.lit(1)).alias("ticks"),
             first_price.alias("first_price"),
             last_price.alias("last_price"),
-        )
-        .drop("_run")
-        for lay in _series_of_runs(valid, chunk_seconds)
-    ]
-    return reduce(DataFrame.unionByName, sessions)
+        ).drop("_run")
+
+    return reduce(DataFrame.unionByName, [sessions(lay) for lay in _series_of_runs(valid, chunk_seconds)])
 
 
 def frozen_price_runs(valid: DataFrame, min_ticks: int = 10, chunk_seconds: int | None = None) -> DataFrame:
