@@ -95,8 +95,9 @@ def ticks_by_minute(valid: DataFrame) -> DataFrame:
     minute: one exchange on (symbol, minute) serves this and the groupings by
     minute that follow, and a hot symbol is spread over its minutes.
     """
-    ticks = valid.select(SYMBOL, floor_to_seconds(TIME, 60).alias("minute_start"), "_id", "price", TIME)
-    return ticks.repartition(SYMBOL, "minute_start").dropDuplicates([SYMBOL, "minute_start", "_id"])
+    minute = floor_to_seconds(TIME, 60)
+    ticks = valid.select(SYMBOL, "_id", "price", TIME).repartition(SYMBOL, minute)
+    return ticks.withColumn("minute_start", minute).dropDuplicates([SYMBOL, "minute_start", "_id"])
 
 
 def minute_bars(valid: DataFrame) -> DataFrame:
